@@ -37,3 +37,31 @@ cities_above_average = on_tables(business.cities_above_average)
 spend_segments = on_tables(business.spend_segments)
 order_span = on_tables(business.order_span)
 first_category = on_tables(business.first_category)
+
+from mercato.plans import orders as _orders  # noqa: E402
+
+order_delivery_metrics = on_tables(_orders.order_delivery_metrics)
+order_item_rollup = on_tables(_orders.order_item_rollup)
+order_categories = on_tables(_orders.order_categories)
+order_payment_rollup = on_tables(_orders.order_payment_rollup)
+order_review_rollup = on_tables(_orders.order_review_rollup)
+order_location_match = on_tables(_orders.order_location_match)
+order_history = on_tables(_orders.order_history)
+order_vs_customer_average = on_tables(_orders.order_vs_customer_average)
+repeat_seller_purchase = on_tables(_orders.repeat_seller_purchase)
+state_comparison = on_tables(_orders.state_comparison)
+order_business_categories = on_tables(_orders.order_business_categories)
+
+from mercato.plans import customers as _customers  # noqa: E402
+
+customer_order_metrics = on_tables(_customers.customer_order_metrics)
+purchase_cadence = on_tables(_customers.purchase_cadence)
+customer_value = on_tables(_customers.customer_value)
+customer_product_mix = on_tables(_customers.customer_product_mix)
+customer_payment_behavior = on_tables(_customers.customer_payment_behavior)
+customer_review_behavior = on_tables(_customers.customer_review_behavior)
+customer_delivery_experience = on_tables(_customers.customer_delivery_experience)
+customer_seller_affinity = on_tables(_customers.customer_seller_affinity)
+rfm_scores = on_tables(_customers.rfm_scores)
+rfm_segments = on_tables(_customers.rfm_segments)
+acquisition_cohort = on_tables(_customers.acquisition_cohort)
