@@ -65,3 +65,40 @@ customer_seller_affinity = on_tables(_customers.customer_seller_affinity)
 rfm_scores = on_tables(_customers.rfm_scores)
 rfm_segments = on_tables(_customers.rfm_segments)
 acquisition_cohort = on_tables(_customers.acquisition_cohort)
+
+from mercato.plans import products as _products  # noqa: E402
+
+product_sales = on_tables(_products.product_sales)
+product_seller_stats = on_tables(_products.product_seller_stats)
+product_customer_reach = on_tables(_products.product_customer_reach)
+product_reviews = on_tables(_products.product_reviews)
+product_pricing = on_tables(_products.product_pricing)
+product_price_trend = on_tables(_products.product_price_trend)
+product_monthly_trends = on_tables(_products.product_monthly_trends)
+product_category_standing = on_tables(_products.product_category_standing)
+product_loyalty = on_tables(_products.product_loyalty)
+product_relative_price = on_tables(_products.product_relative_price)
+product_delivery = on_tables(_products.product_delivery)
+category_names_english = on_tables(_products.category_names_english)
+
+from mercato.session import scratch_path  # noqa: E402
+
+
+def build_customer_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Build and store the customer summary in a fresh folder under the
+    checkpoint root; returns the stored table."""
+    return _customers.build_customer_summary(
+        load_marketplace(spark, base), scratch_path(spark, "customer_summary")
+    )
+
+
+def build_order_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Build and store the order summary; returns the stored table."""
+    return _orders.build_order_summary(load_marketplace(spark, base), scratch_path(spark, "order_summary"))
+
+
+def build_product_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Build and store the product summary; returns the stored table."""
+    return _products.build_product_summary(
+        load_marketplace(spark, base), scratch_path(spark, "product_summary")
+    )

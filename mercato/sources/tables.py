@@ -105,14 +105,18 @@ def drop_key_copies(df: DataFrame, keys: list[str], cluster_by: str) -> DataFram
 class Marketplace:
     """The marketplace tables of one data set, loaded lazily.
 
-    ``items`` and ``payments`` already have exact repeats removed; the raw
-    tables stay reachable through ``raw``.
+    Tables come from ``frames`` when given there, else from Parquet under
+    ``base``. ``items`` and ``payments`` already have exact repeats removed;
+    the stored tables stay reachable through :meth:`raw`.
     """
 
     spark: SparkSession
     base: str
+    frames: dict[str, DataFrame] | None = None
 
     def raw(self, name: str) -> DataFrame:
+        if self.frames is not None and name in self.frames:
+            return self.frames[name]
         return load_table(self.spark, self.base, name)
 
     @cached_property
@@ -158,19 +162,5 @@ def load_marketplace(spark: SparkSession, base: str) -> Marketplace:
 
 
 def from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Marketplace:
-    """A Marketplace over DataFrames already in hand (used for incremental batches)."""
-    m = Marketplace(spark, "")
-    for name, attr in [
-        ("customers", "customers"), ("sellers", "sellers"), ("products", "products"),
-        ("shop_orders", "orders"), ("order_reviews", "reviews"),
-        ("category_translation", "translation"), ("store_pages", "pages"),
-    ]:
-        if name in frames:
-            m.__dict__[attr] = frames[name]
-    if "order_items" in frames:
-        m.__dict__["items"] = drop_key_copies(frames["order_items"], KEYS["order_items"], "order_id")
-    if "order_payments" in frames:
-        m.__dict__["payments"] = drop_key_copies(
-            frames["order_payments"], KEYS["order_payments"], "order_id"
-        )
-    return m
+    """A Marketplace over DataFrames already in hand, keyed by table name."""
+    return Marketplace(spark, "", dict(frames))
