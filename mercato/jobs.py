@@ -102,3 +102,22 @@ def build_product_summary(spark: SparkSession, base: str) -> DataFrame:
     return _products.build_product_summary(
         load_marketplace(spark, base), scratch_path(spark, "product_summary")
     )
+
+from mercato.plans import delivery as _delivery  # noqa: E402
+
+delivery_base = on_tables(_delivery.delivery_base)
+delivery_labels = on_tables(_delivery.delivery_labels)
+delivery_features = on_tables(_delivery.delivery_features)
+delivery_feature_encoding = on_tables(_delivery.delivery_feature_encoding)
+linear_delivery_model = on_tables(_delivery.linear_delivery_model)
+forest_delivery_model = on_tables(_delivery.forest_delivery_model)
+knn_delivery_estimate = on_tables(_delivery.knn_delivery_estimate)
+approx_knn_delivery_estimate = on_tables(_delivery.approx_knn_delivery_estimate)
+regression_metrics = on_tables(_delivery.regression_metrics)
+compare_regressors = on_tables(_delivery.compare_regressors)
+actual_vs_predicted_grid = on_tables(_delivery.actual_vs_predicted_grid)
+
+
+def train_delivery_time(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the three delivery regressors, keep them under the checkpoint root, report hold-out error."""
+    return _delivery.train_delivery_time(load_marketplace(spark, base), scratch_path(spark, "delivery_models"))
