@@ -121,3 +121,15 @@ actual_vs_predicted_grid = on_tables(_delivery.actual_vs_predicted_grid)
 def train_delivery_time(spark: SparkSession, base: str) -> DataFrame:
     """Fit the three delivery regressors, keep them under the checkpoint root, report hold-out error."""
     return _delivery.train_delivery_time(load_marketplace(spark, base), scratch_path(spark, "delivery_models"))
+
+from mercato.plans import approx as _approx  # noqa: E402
+from mercato.plans import profiling as _profiling  # noqa: E402
+
+null_profile = on_tables(_profiling.null_profile)
+value_histogram = on_tables(_profiling.value_histogram)
+correlation_matrix = on_tables(_profiling.correlation_matrix)
+target_correlations = on_tables(_profiling.target_correlations)
+category_delivery_means = on_tables(_profiling.category_delivery_means)
+approx_product_top_seller = on_tables(_approx.approx_product_top_seller)
+approx_distinct_buyers_by_state = on_tables(_approx.approx_distinct_buyers_by_state)
+approx_delivery_time_quantiles = on_tables(_approx.approx_delivery_time_quantiles)
