@@ -133,3 +133,37 @@ category_delivery_means = on_tables(_profiling.category_delivery_means)
 approx_product_top_seller = on_tables(_approx.approx_product_top_seller)
 approx_distinct_buyers_by_state = on_tables(_approx.approx_distinct_buyers_by_state)
 approx_delivery_time_quantiles = on_tables(_approx.approx_delivery_time_quantiles)
+
+from mercato.plans import sentiment as _sentiment  # noqa: E402
+
+review_sentiment_labels = on_tables(_sentiment.review_sentiment_labels)
+preprocess_review_text = on_tables(_sentiment.preprocess_review_text)
+review_train_test_split = on_tables(_sentiment.review_train_test_split)
+review_vocabulary = on_tables(_sentiment.review_vocabulary)
+top_term_matrix = on_tables(_sentiment.top_term_matrix)
+review_tfidf = on_tables(_sentiment.review_tfidf)
+naive_bayes_sentiment = on_tables(_sentiment.naive_bayes_sentiment)
+logistic_sentiment = on_tables(_sentiment.logistic_sentiment)
+forest_sentiment = on_tables(_sentiment.forest_sentiment)
+classification_report = on_tables(_sentiment.classification_report)
+confusion_matrix = on_tables(_sentiment.confusion_matrix)
+top_coefficients = on_tables(_sentiment.top_coefficients)
+forest_importances = on_tables(_sentiment.forest_importances)
+compare_classifiers = on_tables(_sentiment.compare_classifiers)
+negative_review_terms = on_tables(_sentiment.negative_review_terms)
+review_sample = on_tables(_sentiment.review_sample)
+value_shares = on_tables(_sentiment.value_shares)
+
+
+def train_review_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the three sentiment classifiers, keep them under the checkpoint root, report quality."""
+    return _sentiment.train_review_sentiment(load_marketplace(spark, base), scratch_path(spark, "sentiment_models"))
+
+
+def predict_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Train and save the logistic pipeline, then load it and score every review with a message."""
+    m = load_marketplace(spark, base)
+    model_dir = scratch_path(spark, "sentiment_models")
+    models = _sentiment.fit_all_logistic(m)
+    _sentiment.sentiment_pipeline(models).write().overwrite().save(f"{model_dir}/logistic")
+    return _sentiment.predict_sentiment(m, model_dir)

@@ -29,6 +29,7 @@ NUMERIC_FEATURES = [
 ]
 CATEGORICAL_FEATURES = ["customer_state", "product_category_name"]
 TARGET = "actual_delivery_time"
+MODELS = ["linear", "forest", "knn"]
 
 
 def delivery_base(m: Marketplace) -> DataFrame:
@@ -338,10 +339,11 @@ def regression_metrics(m: Marketplace) -> DataFrame:
 
 
 def compare_regressors_of(metrics: DataFrame) -> DataFrame:
-    a = metrics.select(F.col("model").alias("model_a"), F.col("r2").alias("_ra"))
+    names = F.array(*[F.lit(n) for n in MODELS])
+    a = metrics.select(F.col("model").alias("model_a"), F.col("r2").alias("_ra"), F.explode(names).alias("model_b"))
     b = metrics.select(F.col("model").alias("model_b"), F.col("r2").alias("_rb"))
-    # Both sides hold one row per model (three rows).
-    return a.join(b, F.col("model_a") != F.col("model_b")).select(
+    # One row per model on each side.
+    return a.where(F.col("model_a") != F.col("model_b")).join(b, "model_b").select(
         "model_a", "model_b", ((F.col("_rb") - F.col("_ra")) * 100).alias("r2_gain_points")
     )
 

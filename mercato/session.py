@@ -58,3 +58,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for intermediate tables."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return os.path.join(root, f"mercato-{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Python UDFs refer to library functions by module name, so executors need
+    the package. When workers cannot already import it (it is not installed
+    on the cluster), a zip of the package is added with ``addPyFile`` once
+    per SparkContext.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    import tempfile
+
+    import mercato
+
+    pkg_dir = os.path.dirname(os.path.abspath(mercato.__file__))
+    out_dir = tempfile.mkdtemp(prefix="mercato-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "mercato"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="mercato"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
