@@ -167,3 +167,21 @@ def predict_sentiment(spark: SparkSession, base: str) -> DataFrame:
     models = _sentiment.fit_all_logistic(m)
     _sentiment.sentiment_pipeline(models).write().overwrite().save(f"{model_dir}/logistic")
     return _sentiment.predict_sentiment(m, model_dir)
+
+from mercato.plans import web as _web  # noqa: E402
+
+latest_page_fetch = on_tables(_web.latest_page_fetch)
+extract_page_elements = on_tables(_web.extract_page_elements)
+extract_links = on_tables(_web.extract_links)
+search_results = on_tables(_web.search_results)
+ranked_list = on_tables(_web.ranked_list)
+extract_products = on_tables(_web.extract_products)
+brand_index = on_tables(_web.brand_index)
+scrape_brand_catalog = on_tables(_web.scrape_brand_catalog)
+brand_summary = on_tables(_web.brand_summary)
+
+
+def export_brand_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Scrape the catalogue and write it as CSV folders under the checkpoint root."""
+    m = load_marketplace(spark, base)
+    return _web.export_brand_catalog_csv(_web.scrape_brand_catalog(m), scratch_path(spark, "brand_catalog_csv"))
