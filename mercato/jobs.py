@@ -185,3 +185,10 @@ def export_brand_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
     """Scrape the catalogue and write it as CSV folders under the checkpoint root."""
     m = load_marketplace(spark, base)
     return _web.export_brand_catalog_csv(_web.scrape_brand_catalog(m), scratch_path(spark, "brand_catalog_csv"))
+
+from mercato.sources import ingest as _ingest  # noqa: E402
+
+
+def ingest_marketplace_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Validate and load the marketplace tables of ``base`` into a fresh folder; returns the load report."""
+    return _ingest.ingest_marketplace_tables(spark, base, scratch_path(spark, "ingest"))
