@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.html import Node, parse
 from mercato.session import ship_package
+from mercato.sources.csv import WRITE_OPTIONS, read_csv, write_csv
 from mercato.sources.tables import Marketplace
 
 SHOP = "https://www.lojabrilho.example/"
@@ -406,13 +407,12 @@ def export_brand_catalog_csv(catalog: DataFrame, target: str, base_url: str = SH
     spark = catalog.sparkSession
     rows = catalog.select(*CATALOG_CSV_COLUMNS).withColumn("_folder", folder_name(F.col("brand")))
     brands_dir = os.path.join(target, "brands")
-    csv_options = dict(header=True, encoding="UTF-8", quote='"', escape='"', quoteAll=True)
-    rows.write.mode("overwrite").options(**csv_options).partitionBy("_folder").csv(brands_dir)
+    rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy("_folder").csv(brands_dir)
     _rename_partition_dirs(spark, brands_dir, "_folder")
     summary = brand_summary_of(catalog, base_url)
-    summary.coalesce(1).write.mode("overwrite").options(**csv_options).csv(os.path.join(target, "summary"))
-    spark.createDataFrame([(grand_total(summary),)], "total_products bigint").coalesce(1).write.mode(
-        "overwrite").options(**csv_options).csv(os.path.join(target, "summary_total"))
+    write_csv(summary, os.path.join(target, "summary"), single_file=True)
+    total = spark.createDataFrame([(grand_total(summary),)], "total_products bigint")
+    write_csv(total, os.path.join(target, "summary_total"), single_file=True)
     return summary.select("brand", folder_name(F.col("brand")).alias("folder_name"), "products_count")
 
 
@@ -437,9 +437,7 @@ def read_brand_csv(spark: SparkSession, target: str) -> DataFrame:
     an empty string; the catalogue has no NULL fields.
     """
     schema = "title string, price string, description string, url string, brand string"
-    opts = dict(header=True, multiLine=True, escape='"', encoding="UTF-8", nullValue="\u0000")
-    return spark.read.options(**opts).schema(schema).csv(
-        os.path.join(target, "brands", "*"))
+    return read_csv(spark, os.path.join(target, "brands", "*"), schema)
 
 
 # Reference SQL (DuckDB dialect).
