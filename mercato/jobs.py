@@ -1,5 +1,9 @@
 """Runnable jobs: each takes ``(spark, base)`` where ``base`` is the folder
 holding the tables as ``<name>.parquet``, and returns the result DataFrame.
+
+Jobs that store something (summary tables, models, CSV folders, ingest
+output) write into a fresh folder under ``spark.checkpoint.dir``; the
+functions in ``mercato.plans`` take explicit targets instead.
 """
 
 from __future__ import annotations
@@ -8,7 +12,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.plans import approx as _approx
 from mercato.plans import business
+from mercato.plans import customers as _customers
+from mercato.plans import delivery as _delivery
+from mercato.plans import orders as _orders
+from mercato.plans import products as _products
+from mercato.plans import profiling as _profiling
+from mercato.plans import sentiment as _sentiment
+from mercato.plans import web as _web
+from mercato.session import scratch_path
+from mercato.sources import ingest as _ingest
 from mercato.sources.tables import Marketplace, load_marketplace
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -38,7 +52,6 @@ spend_segments = on_tables(business.spend_segments)
 order_span = on_tables(business.order_span)
 first_category = on_tables(business.first_category)
 
-from mercato.plans import orders as _orders  # noqa: E402
 
 order_delivery_metrics = on_tables(_orders.order_delivery_metrics)
 order_item_rollup = on_tables(_orders.order_item_rollup)
@@ -52,7 +65,6 @@ repeat_seller_purchase = on_tables(_orders.repeat_seller_purchase)
 state_comparison = on_tables(_orders.state_comparison)
 order_business_categories = on_tables(_orders.order_business_categories)
 
-from mercato.plans import customers as _customers  # noqa: E402
 
 customer_order_metrics = on_tables(_customers.customer_order_metrics)
 purchase_cadence = on_tables(_customers.purchase_cadence)
@@ -66,7 +78,6 @@ rfm_scores = on_tables(_customers.rfm_scores)
 rfm_segments = on_tables(_customers.rfm_segments)
 acquisition_cohort = on_tables(_customers.acquisition_cohort)
 
-from mercato.plans import products as _products  # noqa: E402
 
 product_sales = on_tables(_products.product_sales)
 product_seller_stats = on_tables(_products.product_seller_stats)
@@ -81,8 +92,6 @@ product_relative_price = on_tables(_products.product_relative_price)
 product_delivery = on_tables(_products.product_delivery)
 category_names_english = on_tables(_products.category_names_english)
 
-from mercato.session import scratch_path  # noqa: E402
-
 
 def build_customer_summary(spark: SparkSession, base: str) -> DataFrame:
     """Build and store the customer summary in a fresh folder under the
@@ -103,7 +112,6 @@ def build_product_summary(spark: SparkSession, base: str) -> DataFrame:
         load_marketplace(spark, base), scratch_path(spark, "product_summary")
     )
 
-from mercato.plans import delivery as _delivery  # noqa: E402
 
 delivery_base = on_tables(_delivery.delivery_base)
 delivery_labels = on_tables(_delivery.delivery_labels)
@@ -122,8 +130,6 @@ def train_delivery_time(spark: SparkSession, base: str) -> DataFrame:
     """Fit the three delivery regressors, keep them under the checkpoint root, report hold-out error."""
     return _delivery.train_delivery_time(load_marketplace(spark, base), scratch_path(spark, "delivery_models"))
 
-from mercato.plans import approx as _approx  # noqa: E402
-from mercato.plans import profiling as _profiling  # noqa: E402
 
 null_profile = on_tables(_profiling.null_profile)
 value_histogram = on_tables(_profiling.value_histogram)
@@ -134,7 +140,6 @@ approx_product_top_seller = on_tables(_approx.approx_product_top_seller)
 approx_distinct_buyers_by_state = on_tables(_approx.approx_distinct_buyers_by_state)
 approx_delivery_time_quantiles = on_tables(_approx.approx_delivery_time_quantiles)
 
-from mercato.plans import sentiment as _sentiment  # noqa: E402
 
 review_sentiment_labels = on_tables(_sentiment.review_sentiment_labels)
 preprocess_review_text = on_tables(_sentiment.preprocess_review_text)
@@ -168,7 +173,6 @@ def predict_sentiment(spark: SparkSession, base: str) -> DataFrame:
     _sentiment.sentiment_pipeline(models).write().overwrite().save(f"{model_dir}/logistic")
     return _sentiment.predict_sentiment(m, model_dir)
 
-from mercato.plans import web as _web  # noqa: E402
 
 latest_page_fetch = on_tables(_web.latest_page_fetch)
 extract_page_elements = on_tables(_web.extract_page_elements)
@@ -186,8 +190,6 @@ def export_brand_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
     m = load_marketplace(spark, base)
     return _web.export_brand_catalog_csv(_web.scrape_brand_catalog(m), scratch_path(spark, "brand_catalog_csv"))
 
-from mercato.sources import ingest as _ingest  # noqa: E402
-
 
 def ingest_marketplace_tables(spark: SparkSession, base: str) -> DataFrame:
     """Validate and load the marketplace tables of ``base`` into a fresh folder; returns the load report."""

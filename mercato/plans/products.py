@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import calendar_days
-from mercato.operators.ranking import null_safe_join, percentile_from_counts, rank_counts
+from mercato.operators.ranking import percentile_from_counts, rank_counts
 from mercato.plans.customers import top_value
 from mercato.plans.orders import order_history, person_orders
 from mercato.sources.tables import Marketplace

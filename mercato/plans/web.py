@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass, field
-from urllib.parse import urljoin, urlparse
+from urllib.parse import unquote, urljoin, urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -425,8 +425,6 @@ def _rename_partition_dirs(spark: SparkSession, root: str, column: str) -> None:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            from urllib.parse import unquote
-
             fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(root, unquote(name[len(prefix):])))
 
 
