@@ -341,6 +341,7 @@ def customer_summary(
 ) -> DataFrame:
     """The 47-column per-person summary."""
     etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    m = m.materialized()
     blocks = [
         customer_order_metrics(m), purchase_cadence(m, as_of), customer_value(m),
         customer_product_mix(m), customer_payment_behavior(m), customer_review_behavior(m),

@@ -31,13 +31,15 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def sales(m: Marketplace) -> DataFrame:
     """Item rows joined to their order (every status)."""
-    return m.items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value").join(
+    return m.shared("sales", lambda: m.items.select(
+        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
+    ).join(
         m.orders.select(
             "order_id", "customer_id", "order_status", "order_purchase_timestamp",
             "order_delivered_customer_date", "order_estimated_delivery_date",
         ),
         "order_id",
-    )
+    ))
 
 
 def _catalogue(m: Marketplace) -> DataFrame:
@@ -359,6 +361,7 @@ def product_summary(
 ) -> DataFrame:
     """The 59-column per-product summary of the whole catalogue."""
     etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    m = m.materialized()
     dims = ["product_length_cm", "product_height_cm", "product_width_cm"]
     volume = F.col(dims[0]).cast("bigint") * F.col(dims[1]).cast("bigint") * F.col(dims[2]).cast("bigint")
     out = m.products.withColumn("product_volume_cm3", volume)

@@ -8,7 +8,7 @@ prunes columns and pushes filters into each Parquet scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +113,29 @@ class Marketplace:
     spark: SparkSession
     base: str
     frames: dict[str, DataFrame] | None = None
+    memo: dict = field(default_factory=dict)
+
+    def shared(self, name: str, build):
+        """A derived DataFrame built once per Marketplace and reused by every block."""
+        if name not in self.memo:
+            self.memo[name] = build()
+        return self.memo[name]
+
+    def materialized(self) -> Marketplace:
+        """A copy whose de-duplicated items and payments are written once to the
+        shared checkpoint folder.
+
+        Jobs with many blocks over the same child tables (the summaries) read
+        the stored copies instead of scanning and de-duplicating the largest
+        tables once per block; the stored copies keep their hash partitioning
+        on ``order_id``, so the order-level rollups add no shuffle.
+        """
+        from mercato.session import reliable_checkpoint
+
+        m = Marketplace(self.spark, self.base, self.frames)
+        m.__dict__["items"] = reliable_checkpoint(self.items)
+        m.__dict__["payments"] = reliable_checkpoint(self.payments)
+        return m
 
     def raw(self, name: str) -> DataFrame:
         if self.frames is not None and name in self.frames:
