@@ -303,7 +303,7 @@ _PRODUCTS = T.StructType([
 
 def parse_price(price):
     """'R$ 1.234,56' -> 1234.56 as decimal(12,2); NULL when empty or not a number."""
-    cleaned = F.regexp_replace(F.regexp_replace(price, r"R\$|\s|\.", ""), ",", ".")
+    cleaned = F.regexp_replace(F.regexp_replace(price, r"(?U)R\$|\s|\.", ""), ",", ".")
     return F.when(cleaned.rlike(r"^-?\d+(\.\d+)?$"), F.try_to_number(cleaned, F.lit("9999999999.99"))).cast(
         "decimal(12,2)")
 

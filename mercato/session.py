@@ -67,23 +67,35 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
     Python UDFs refer to library functions by module name, so executors need
-    the package. When workers cannot already import it (it is not installed
-    on the cluster), a zip of the package is added with ``addPyFile`` once
-    per SparkContext.
+    the package. A zip of it is built in memory, written once per
+    application to the shared checkpoint root and added with ``addPyFile``,
+    so it also reaches executors where the package is not installed.
     """
+    import io
+    import zipfile
+
+    import mercato
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-    import tempfile
-
-    import mercato
-
     pkg_dir = os.path.dirname(os.path.abspath(mercato.__file__))
-    out_dir = tempfile.mkdtemp(prefix="mercato-pyfiles-")
-    archive = shutil.make_archive(
-        os.path.join(out_dir, "mercato"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="mercato"
-    )
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = os.path.join(scratch_path(spark, "pyfiles"), "mercato.zip")
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
