@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import calendar_days
 from mercato.operators.ranking import exact_ntile
-from mercato.plans.orders import order_item_values, person_orders
+from mercato.plans.orders import join_customers, order_item_values, person_orders
 from mercato.plans.business import order_payment_totals
 from mercato.sources.tables import Marketplace
 
@@ -341,7 +341,7 @@ def customer_summary(
 ) -> DataFrame:
     """The 47-column per-person summary."""
     etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    m = m.materialized()
+    m = m.materialized({"person_orders": join_customers})
     blocks = [
         customer_order_metrics(m), purchase_cadence(m, as_of), customer_value(m),
         customer_product_mix(m), customer_payment_behavior(m), customer_review_behavior(m),

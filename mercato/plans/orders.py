@@ -22,14 +22,18 @@ MONEY_SUM = "decimal(22,2)"
 PERSON = "customer_unique_id"
 
 
-def person_orders(m: Marketplace) -> DataFrame:
-    """Orders whose customer is known, with the person and the customer's address."""
-    return m.shared("person_orders", lambda: m.orders.join(
+def join_customers(m: Marketplace) -> DataFrame:
+    return m.orders.join(
         m.customers.select(
             "customer_id", PERSON, "customer_zip_code_prefix", "customer_city", "customer_state"
         ),
         "customer_id",
-    ))
+    )
+
+
+def person_orders(m: Marketplace) -> DataFrame:
+    """Orders whose customer is known, with the person and the customer's address."""
+    return m.shared("person_orders", lambda: join_customers(m))
 
 
 def order_item_values(m: Marketplace) -> DataFrame:
@@ -252,7 +256,7 @@ ORDER_SUMMARY_COLUMNS = [
 def order_summary(m: Marketplace, etl_timestamp: dt.datetime | None = None) -> DataFrame:
     """The 49-column per-order summary, one row per order with a known customer."""
     etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    m = m.materialized()
+    m = m.materialized({"person_orders": join_customers})
     base = person_orders(m).drop("customer_id")
     blocks = [
         order_delivery_metrics(m), order_item_rollup(m), order_categories(m),

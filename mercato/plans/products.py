@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import calendar_days
 from mercato.operators.ranking import percentile_from_counts, rank_counts
 from mercato.plans.customers import top_value
-from mercato.plans.orders import order_history, person_orders
+from mercato.plans.orders import join_customers, order_history, person_orders
 from mercato.sources.tables import Marketplace
 
 MONEY_SUM = "decimal(22,2)"
@@ -29,9 +29,8 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def sales(m: Marketplace) -> DataFrame:
-    """Item rows joined to their order (every status)."""
-    return m.shared("sales", lambda: m.items.select(
+def join_orders(m: Marketplace) -> DataFrame:
+    return m.items.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
     ).join(
         m.orders.select(
@@ -39,7 +38,12 @@ def sales(m: Marketplace) -> DataFrame:
             "order_delivered_customer_date", "order_estimated_delivery_date",
         ),
         "order_id",
-    ))
+    )
+
+
+def sales(m: Marketplace) -> DataFrame:
+    """Item rows joined to their order (every status)."""
+    return m.shared("sales", lambda: join_orders(m))
 
 
 def _catalogue(m: Marketplace) -> DataFrame:
@@ -361,7 +365,7 @@ def product_summary(
 ) -> DataFrame:
     """The 59-column per-product summary of the whole catalogue."""
     etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    m = m.materialized()
+    m = m.materialized({"sales": join_orders, "person_orders": join_customers})
     dims = ["product_length_cm", "product_height_cm", "product_width_cm"]
     volume = F.col(dims[0]).cast("bigint") * F.col(dims[1]).cast("bigint") * F.col(dims[2]).cast("bigint")
     out = m.products.withColumn("product_volume_cm3", volume)

@@ -121,20 +121,25 @@ class Marketplace:
             self.memo[name] = build()
         return self.memo[name]
 
-    def materialized(self) -> Marketplace:
-        """A copy whose de-duplicated items and payments are written once to the
+    def materialized(self, derived: dict | None = None) -> Marketplace:
+        """A copy whose de-duplicated items and payments, and the ``derived``
+        frames (name -> builder of a Marketplace), are written once to the
         shared checkpoint folder.
 
-        Jobs with many blocks over the same child tables (the summaries) read
-        the stored copies instead of scanning and de-duplicating the largest
-        tables once per block; the stored copies keep their hash partitioning
-        on ``order_id``, so the order-level rollups add no shuffle.
+        Jobs with many blocks over the same inputs (the summaries) then read
+        the stored copies instead of re-scanning, re-joining and
+        re-de-duplicating the largest tables once per block. The stored
+        copies keep their hash partitioning on ``order_id``: order-level
+        rollups add no shuffle, and no key that may be hot (a product, a
+        seller) decides a partition.
         """
         from mercato.session import reliable_checkpoint
 
         m = Marketplace(self.spark, self.base, self.frames)
         m.__dict__["items"] = reliable_checkpoint(self.items)
         m.__dict__["payments"] = reliable_checkpoint(self.payments)
+        for name, build in (derived or {}).items():
+            m.memo[name] = reliable_checkpoint(build(m).repartition("order_id"))
         return m
 
     def raw(self, name: str) -> DataFrame:
