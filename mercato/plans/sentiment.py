@@ -107,7 +107,8 @@ class TextData:
 
 
 def text_data(m: Marketplace, max_features: int = 5000) -> TextData:
-    rows = with_split(eligible_reviews(m)).cache()
+    # The cleaned reviews feed the split and the join back: clean them once.
+    rows = with_split(eligible_reviews(m).persist()).cache()
     train = rows.where(F.col("split") == "train")
     vocab = vocabulary(train, max_features).cache()
     return TextData(rows, vocab, train.count())
