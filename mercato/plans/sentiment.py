@@ -500,11 +500,13 @@ def negative_review_terms(m: Marketplace, k: int = 20) -> DataFrame:
                    F.lit(2).alias("ngram_size"))
     )
     counts = grams.groupBy("ngram_size", "term").agg(F.count(F.lit(1)).alias("term_count"))
-    # Counts are per distinct n-gram; rank within each of the two sizes.
-    r = F.row_number().over(Window.partitionBy("ngram_size").orderBy(F.col("term_count").desc(), "term"))
-    return counts.withColumn("rank", r.cast("int")).where(F.col("rank") <= k).select(
-        F.col("ngram_size").cast("int"), "term", "term_count", "rank"
-    )
+    out = None
+    for size in (1, 2):
+        # A distributed top-k per size; the rank window then sees only k rows.
+        top = counts.where(F.col("ngram_size") == size).orderBy(F.col("term_count").desc(), "term").limit(k)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("term_count").desc(), "term")))
+        out = ranked if out is None else out.unionByName(ranked)
+    return out.select(F.col("ngram_size").cast("int"), "term", "term_count", F.col("rank").cast("int"))
 
 
 def review_sample(m: Marketplace, n: int = 1000, seed: str = "42") -> DataFrame:

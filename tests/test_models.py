@@ -147,3 +147,32 @@ def test_classifiers_beat_majority(spark, sf001):
     for name in ("naive_bayes", "logistic"):
         assert res[name]["accuracy"] > res[name]["majority_share"]
     assert res["forest"]["accuracy"] >= res["forest"]["majority_share"] - 0.02
+
+
+def test_split_sizes_and_shared_orders(spark, sf001):
+    split = sentiment.review_train_test_split(load_marketplace(spark, sf001)).toPandas()
+    per_order = split.groupby("order_id")["split"].nunique()
+    assert (per_order == 1).all()
+    test_orders = split[split.split == "test"].order_id.nunique()
+    assert test_orders == math.floor(0.2 * split.order_id.nunique())
+
+
+def test_negative_terms_equal_counter(spark, sf001):
+    from collections import Counter
+
+    m = load_marketplace(spark, sf001)
+    neg = sentiment.eligible_reviews(m).where(F.col("label") == "negative").toPandas()
+    uni, bi = Counter(), Counter()
+    for toks in neg.tokens:
+        uni.update(toks)
+        bi.update(f"{a} {b}" for a, b in zip(toks, toks[1:]))
+    got = {(r["ngram_size"], r["rank"]): (r["term"], r["term_count"])
+           for r in sentiment.negative_review_terms(m).collect()}
+    for size, counter in ((1, uni), (2, bi)):
+        want = sorted(counter.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+        assert [got[(size, i + 1)] for i in range(len(want))] == want
+
+
+def test_top_term_matrix_has_every_cell(spark, sf001):
+    rows = sentiment.top_term_matrix(load_marketplace(spark, sf001)).toPandas()
+    assert len(rows) == 50 and rows.groupby(["review_id", "order_id"]).size().eq(10).all()
