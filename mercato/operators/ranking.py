@@ -3,8 +3,9 @@
 A window over a whole table, or over a few huge groups, runs in one task.
 These operators avoid that:
 
-* :func:`rank_counts` compacts rows to distinct ``(group, value)`` pairs
-  before the window, so a window task holds distinct values, not rows.
+* :func:`rank_counts` compacts rows to distinct ``(group, value)`` pairs and
+  ranks them over a range-partitioned layout, so a hot group is split across
+  tasks instead of landing in one window partition.
 * :func:`exact_ntile` numbers rows globally through a range-partitioned
   sort plus per-partition offsets, then applies ``NTILE``'s bucket rule.
 """
@@ -32,18 +33,38 @@ def rank_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFra
     value, and the group size.
 
     Returns columns ``group_cols + [value_col, '_less', '_greater', '_n']``.
-    The window runs over the compacted pairs, so a hot group costs its number
-    of distinct values rather than its number of rows.
+    Rows are first compacted to distinct ``(group, value)`` pairs, which are
+    then range-partitioned on ``(group, value)``: a group larger than one
+    task is spread over several partitions, each partition sums its own run
+    of the group, and the per-partition totals (a handful of rows per group)
+    give the offsets. No task ever holds a whole hot group.
     """
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    part = Window.partitionBy(*group_cols)
-    upto = part.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("_le", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(part))
-    return counts.select(
+    order = [F.col(c).asc() for c in group_cols] + [F.col(value_col).asc()]
+    placed = reliable_checkpoint(
+        counts.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    )
+    run = Window.partitionBy("_pid", *group_cols).orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    with_run = placed.withColumn("_run", F.sum("_c").over(run))
+    totals = placed.groupBy("_pid", *group_cols).agg(F.sum("_c").alias("_t"))
+    # One row per (partition, group): small even for a hot group.
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid", *group_cols,
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*group_cols)).alias("_n"),
+    )
+    joined = null_safe_join(with_run, offsets, ["_pid", *group_cols])
+    le = F.col("_off") + F.col("_run")
+    return joined.select(
         *group_cols,
         value_col,
-        (F.col("_le") - F.col("_c")).alias("_less"),
-        (F.col("_n") - F.col("_le")).alias("_greater"),
+        (le - F.col("_c")).alias("_less"),
+        (F.col("_n") - le).alias("_greater"),
         "_n",
     )
 

@@ -53,15 +53,22 @@ def customer_order_metrics(m: Marketplace) -> DataFrame:
 
 
 def purchase_cadence(m: Marketplace, as_of: dt.date = AS_OF) -> DataFrame:
-    """Mean calendar-day gap between consecutive orders and days since the last order."""
-    w = Window.partitionBy(PERSON).orderBy("order_purchase_timestamp", "order_id")
+    """Mean calendar-day gap between consecutive orders and days since the last order.
+
+    The gaps between consecutive orders (by purchase time) add up to the
+    calendar days from the first to the last order, so the mean gap is that
+    span over ``orders - 1``: one aggregation, no window over a person's
+    history.
+    """
     ts = F.col("order_purchase_timestamp")
-    gaps = person_orders(m).select(
-        PERSON, ts, calendar_days(ts, F.lag(ts).over(w)).alias("_gap")
+    agg = person_orders(m).groupBy(PERSON).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n")
     )
-    return gaps.groupBy(PERSON).agg(
-        F.avg("_gap").alias("avg_days_between_orders"),
-        F.datediff(F.lit(as_of), F.to_date(F.max(ts))).alias("days_since_last_order"),
+    span = calendar_days(F.col("_last"), F.col("_first"))
+    return agg.select(
+        PERSON,
+        F.when(F.col("_n") > 1, span.cast("double") / (F.col("_n") - 1)).alias("avg_days_between_orders"),
+        F.datediff(F.lit(as_of), F.to_date("_last")).alias("days_since_last_order"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import calendar_days
@@ -154,11 +154,16 @@ def order_location_match(m: Marketplace) -> DataFrame:
 
 
 def order_history(m: Marketplace) -> DataFrame:
-    """Rank of each order among its person's orders by purchase time (ties share)."""
-    w = Window.partitionBy(PERSON).orderBy("order_purchase_timestamp")
-    seq = F.rank().over(w).cast("int")
-    return person_orders(m).select(
-        "order_id", seq.alias("order_sequence_number")
+    """Rank of each order among its person's orders by purchase time (ties share).
+
+    rank = 1 + the person's orders with a strictly earlier purchase time,
+    computed by :func:`rank_counts` so a person with a huge history is not
+    one window task.
+    """
+    po = person_orders(m).select("order_id", PERSON, "order_purchase_timestamp")
+    ranked = with_rank_counts(po, [PERSON], "order_purchase_timestamp")
+    return ranked.select(
+        "order_id", (F.col("_less") + 1).cast("int").alias("order_sequence_number")
     ).withColumn("is_repeat_order", F.col("order_sequence_number") > 1)
 
 

@@ -190,3 +190,22 @@ def test_summary_keys_unique_and_reconcile(spark, tiny):
     total = paid_known.agg(F.sum("paid")).first()[0]
     assert cs.agg(F.sum("total_spend")).first()[0] == total
     assert os_.agg(F.sum("total_payment_amount")).first()[0] == total
+
+
+def test_rank_counts_spread_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from mercato.operators.ranking import with_rank_counts
+
+    # One group holds most rows; values repeat so ties cross partition bounds.
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).when(F.col("id") % 10 == 8, F.lit(None)).otherwise(
+            F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("g"),
+        (F.col("id") * 37 % 611).alias("v"),
+    )
+    got = with_rank_counts(df, ["g"], "v")
+    w = Window.partitionBy("g").orderBy("v")
+    ref = got.withColumn("rk", F.rank().over(w)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("g")))
+    assert ref.where((F.col("_less") + 1 != F.col("rk")) | (F.col("_n") != F.col("n"))).count() == 0
+    rev = ref.withColumn("rd", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    assert rev.where(F.col("_greater") + 1 != F.col("rd")).count() == 0
