@@ -20,6 +20,7 @@ from mercato.plans import orders as _orders
 from mercato.plans import products as _products
 from mercato.plans import profiling as _profiling
 from mercato.plans import sentiment as _sentiment
+from mercato.plans import sellers as _sellers
 from mercato.plans import web as _web
 from mercato.session import scratch_path
 from mercato.sources import ingest as _ingest
@@ -194,3 +195,6 @@ def export_brand_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
 def ingest_marketplace_tables(spark: SparkSession, base: str) -> DataFrame:
     """Validate and load the marketplace tables of ``base`` into a fresh folder; returns the load report."""
     return _ingest.ingest_marketplace_tables(spark, base, scratch_path(spark, "ingest"))
+
+seller_summary = on_tables(_sellers.seller_summary)
+cohort_retention = on_tables(_customers.cohort_retention)

@@ -318,6 +318,27 @@ def acquisition_cohort(m: Marketplace) -> DataFrame:
     )
 
 
+def cohort_retention(m: Marketplace) -> DataFrame:
+    """Share of each acquisition-month cohort that orders in each later month.
+
+    ``months_since_first`` = whole calendar months from the person's first
+    order month; one row per (cohort month, offset) with at least one
+    active person.
+    """
+    month = F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
+    active = person_orders(m).select(PERSON, month.alias("_m")).distinct()
+    first = active.groupBy(PERSON).agg(F.min("_m").alias("_c"))
+    sizes = first.groupBy("_c").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offsets = active.join(first, PERSON).select(
+        "_c", F.months_between("_m", "_c").cast("int").alias("months_since_first")
+    )
+    counts = offsets.groupBy("_c", "months_since_first").agg(F.count(F.lit(1)).alias("active_persons"))
+    return counts.join(sizes, "_c").select(
+        F.date_format("_c", "yyyy-MM").alias("cohort_month"), "months_since_first", "active_persons",
+        "cohort_size", (F.col("active_persons") / F.col("cohort_size")).alias("retention_rate"),
+    )
+
+
 def latest_address(m: Marketplace) -> DataFrame:
     """Address of the customer_id of each person's latest order (ties by larger order_id)."""
     addr = F.struct("customer_zip_code_prefix", "customer_city", "customer_state")
@@ -538,6 +559,18 @@ SELECT customer_unique_id, rfm_score,
 FROM ({RFM_SCORES_SQL})
 """
 
+COHORT_RETENTION_SQL = f"""
+WITH po AS ({_PO}),
+a AS (SELECT DISTINCT customer_unique_id, date_trunc('month', order_purchase_timestamp)::DATE AS m FROM po),
+f AS (SELECT customer_unique_id, MIN(m) AS c FROM a GROUP BY 1),
+s AS (SELECT c, COUNT(*) AS cohort_size FROM f GROUP BY 1),
+o AS (SELECT f.c, CAST(date_diff('month', f.c, a.m) AS INTEGER) AS months_since_first
+      FROM a JOIN f USING (customer_unique_id))
+SELECT strftime(o.c, '%Y-%m') AS cohort_month, o.months_since_first, COUNT(*) AS active_persons, s.cohort_size,
+  COUNT(*)::DOUBLE / s.cohort_size AS retention_rate
+FROM o JOIN s USING (c) GROUP BY o.c, o.months_since_first, s.cohort_size
+"""
+
 ACQUISITION_COHORT_SQL = f"""
 WITH po AS ({_PO})
 SELECT customer_unique_id, CAST(year(MIN(order_purchase_timestamp)) AS INTEGER) AS acquisition_year,

@@ -22,8 +22,9 @@ MODULES = {
     "mercato.plans.customers": [
         "customer_order_metrics", "purchase_cadence", "customer_value", "customer_product_mix",
         "customer_payment_behavior", "customer_review_behavior", "customer_delivery_experience",
-        "customer_seller_affinity", "rfm_scores", "rfm_segments", "acquisition_cohort",
+        "customer_seller_affinity", "rfm_scores", "rfm_segments", "acquisition_cohort", "cohort_retention",
     ],
+    "mercato.plans.sellers": ["seller_summary"],
     "mercato.plans.products": [
         "product_sales", "product_seller_stats", "product_customer_reach", "product_reviews", "product_pricing",
         "product_price_trend", "product_monthly_trends", "product_category_standing", "product_loyalty",
