@@ -198,3 +198,4 @@ def ingest_marketplace_tables(spark: SparkSession, base: str) -> DataFrame:
 
 seller_summary = on_tables(_sellers.seller_summary)
 cohort_retention = on_tables(_customers.cohort_retention)
+category_monthly_sales = on_tables(_products.category_monthly_sales)

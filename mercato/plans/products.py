@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import calendar_days
-from mercato.operators.ranking import percentile_from_counts, rank_counts
+from mercato.operators.ranking import null_safe_join, percentile_from_counts, rank_counts
 from mercato.plans.customers import top_value
 from mercato.plans.orders import join_customers, order_history, person_orders
 from mercato.sources.tables import Marketplace
@@ -329,6 +329,32 @@ def product_delivery(m: Marketplace) -> DataFrame:
     return _catalogue(m).join(agg, "product_id", "left")
 
 
+def category_monthly_sales(m: Marketplace) -> DataFrame:
+    """Units and revenue per category and month, zero-filled from the category's
+    first to last sale month, with month-on-month unit growth.
+
+    Units are counted per (category, month) first, so the growth window runs
+    over a few rows per category. NULL category is one group.
+    """
+    month = F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
+    rows = sales(m).select("product_id", "price", month.alias("_m")).join(
+        m.products.select("product_id", "product_category_name"), "product_id"
+    )
+    cat = "product_category_name"
+    per = rows.groupBy(cat, "_m").agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("_rev"))
+    span = per.groupBy(cat).agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+    grid = span.select(cat, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    filled = null_safe_join(grid, per, [cat, "_m"], "left").select(
+        cat, "_m", F.coalesce("units", F.lit(0)).alias("units"),
+        F.coalesce("_rev", F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("revenue"),
+    )
+    prev = F.lag("units").over(Window.partitionBy(cat).orderBy("_m"))
+    return filled.select(
+        cat, F.date_format("_m", "yyyy-MM").alias("month"), "units", "revenue",
+        F.when(prev > 0, F.col("units") / prev - 1).alias("unit_growth"),
+    )
+
+
 def category_names_english(m: Marketplace) -> DataFrame:
     """English name and product count per category of the catalogue."""
     counts = (
@@ -582,6 +608,24 @@ SELECT p.product_id, a.avg_delivery_time, a.avg_delivery_vs_estimated, a.on_time
 FROM products p LEFT JOIN a ON a.product_id = p.product_id
 """
 
+CATEGORY_MONTHLY_SALES_SQL = f"""
+WITH s AS (
+  SELECT p.product_category_name AS c, date_trunc('month', x.order_purchase_timestamp)::DATE AS m, x.price
+  FROM ({_SALES}) x JOIN products p ON p.product_id = x.product_id
+),
+per AS (SELECT c, m, COUNT(*) AS units, SUM(price) AS rev FROM s GROUP BY 1, 2),
+span AS (SELECT c, MIN(m) AS lo, MAX(m) AS hi FROM per GROUP BY 1),
+grid AS (SELECT c, unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS m FROM span),
+f AS (
+  SELECT g.c, g.m, COALESCE(per.units, 0) AS units, CAST(COALESCE(per.rev, 0) AS DECIMAL(22,2)) AS revenue
+  FROM grid g LEFT JOIN per ON per.c IS NOT DISTINCT FROM g.c AND per.m = g.m
+)
+SELECT c AS product_category_name, strftime(m, '%Y-%m') AS month, units, revenue,
+  CASE WHEN LAG(units) OVER (PARTITION BY c ORDER BY m) > 0
+    THEN units::DOUBLE / LAG(units) OVER (PARTITION BY c ORDER BY m) - 1 END AS unit_growth
+FROM f
+"""
+
 CATEGORY_NAMES_ENGLISH_SQL = """
 SELECT p.product_category_name, t.product_category_name_english, COUNT(*) AS product_count
 FROM products p LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name

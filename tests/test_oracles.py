@@ -28,7 +28,7 @@ MODULES = {
     "mercato.plans.products": [
         "product_sales", "product_seller_stats", "product_customer_reach", "product_reviews", "product_pricing",
         "product_price_trend", "product_monthly_trends", "product_category_standing", "product_loyalty",
-        "product_relative_price", "product_delivery", "category_names_english",
+        "product_relative_price", "product_delivery", "category_names_english", "category_monthly_sales",
     ],
     "mercato.plans.delivery": ["delivery_base", "delivery_labels", "delivery_features"],
     "mercato.plans.profiling": ["value_histogram"],
