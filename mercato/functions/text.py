@@ -20,13 +20,17 @@ from mercato.functions.porter import stem
 # Everything except a-z, 0-9 and Unicode white space becomes a space; (?U)
 # makes \s match every Unicode white-space character (no-break space too).
 _STRIP = r"(?U)[^a-z0-9\s]"
+_STRIP_KEEP_ACCENTS = r"(?U)[^\p{L}\p{N}\s]"
 _TOKEN = r"(?U)\S+"
 _PY_STRIP = re.compile(r"[^a-z0-9\s]")
 
 
-def normalize_text(col: Column) -> Column:
-    """Lower-case, then replace each character outside [a-z0-9] and white space by a space."""
-    return F.regexp_replace(F.lower(col), _STRIP, " ")
+def normalize_text(col: Column, keep_accents: bool = False) -> Column:
+    """Lower-case, then replace each character outside [a-z0-9] and white space by a space.
+
+    With ``keep_accents`` every letter and digit is kept, so 'não' stays one token.
+    """
+    return F.regexp_replace(F.lower(col), _STRIP_KEEP_ACCENTS if keep_accents else _STRIP, " ")
 
 
 def tokenize(col: Column) -> Column:

@@ -186,12 +186,13 @@ def spend_segments(m: Marketplace, key: str = "customer_id") -> DataFrame:
     return per_key.select(key, "total_spent", spend_segment().alias("customer_segment"))
 
 
-def order_span(m: Marketplace, key: str = "customer_id") -> DataFrame:
+def order_span(m: Marketplace, key: str = "customer_id", per_customer: bool = False) -> DataFrame:
     """Per order: first and last purchase of its customer and whole days between.
 
     ``key`` names the customer (``customer_id`` or ``customer_unique_id``).
     ``avg_days_between_orders`` is the mean over all output rows (frequent
-    buyers weigh more), computed once as a global scalar subquery.
+    buyers weigh more), computed once as a global scalar subquery; with
+    ``per_customer`` it is the mean over customers instead.
     """
     orders = m.orders.select("order_id", "customer_id", "order_purchase_timestamp")
     keep = ["order_id", "customer_id"]
@@ -203,7 +204,7 @@ def order_span(m: Marketplace, key: str = "customer_id") -> DataFrame:
         F.max("order_purchase_timestamp").alias("last_order"),
     ).withColumn("days_between_orders", elapsed_days(F.col("last_order"), F.col("first_order")))
     rows = orders.select(*keep).join(span, key)
-    mean = rows.agg(F.avg("days_between_orders").cast("double"))
+    mean = (span if per_customer else rows).agg(F.avg("days_between_orders").cast("double"))
     return rows.select(
         *keep, "first_order", "last_order", "days_between_orders",
         mean.scalar().alias("avg_days_between_orders"),

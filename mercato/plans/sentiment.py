@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.text import (
-    normalize_text, normalized_stop_words, remove_stop_words, stem_tokens, tokenize,
+    normalize_text, normalized_stop_words, portuguese_stop_words, remove_stop_words, stem_tokens, tokenize,
 )
 from mercato.operators.sampling import hash_split, sample_exact
 from mercato.session import ship_package
@@ -36,18 +36,28 @@ def review_sentiment_labels(m: Marketplace) -> DataFrame:
     return m.reviews.select(*RKEY, "review_score", sentiment_of(F.col("review_score")).alias("sentiment"))
 
 
-def clean_tokens(text: Column, stop_words: list[str] | None = None, stem: bool = True) -> Column:
-    """Normalise, tokenise, drop stop words, then (optionally) stem."""
-    words = normalized_stop_words() if stop_words is None else stop_words
-    tokens = remove_stop_words(tokenize(normalize_text(text)), words)
+def clean_tokens(text: Column, stop_words: list[str] | None = None, stem: bool = True,
+                 keep_accents: bool = False) -> Column:
+    """Normalise, tokenise, drop stop words, then (optionally) stem.
+
+    ``keep_accents`` keeps accented letters (and compares stop words as
+    lower-cased words), and ``stem=False`` skips the English stemmer.
+    """
+    if stop_words is not None:
+        words = stop_words
+    elif keep_accents:
+        words = sorted({w.lower() for w in portuguese_stop_words()})
+    else:
+        words = normalized_stop_words()
+    tokens = remove_stop_words(tokenize(normalize_text(text, keep_accents)), words)
     return stem_tokens(tokens) if stem else tokens
 
 
 def preprocess(df: DataFrame, text_col: str = "review_comment_message",
-               stop_words: list[str] | None = None) -> DataFrame:
+               stop_words: list[str] | None = None, stem: bool = True, keep_accents: bool = False) -> DataFrame:
     """``df`` plus ``tokens`` and ``clean_text`` ('' and [] for NULL text)."""
     ship_package(df.sparkSession)
-    out = df.withColumn("tokens", clean_tokens(F.col(text_col), stop_words))
+    out = df.withColumn("tokens", clean_tokens(F.col(text_col), stop_words, stem, keep_accents))
     return out.withColumn("clean_text", F.array_join("tokens", " "))
 
 
@@ -56,14 +66,17 @@ def preprocess_review_text(m: Marketplace) -> DataFrame:
     return preprocess(m.reviews.select(*RKEY, "review_comment_message")).select(*RKEY, "tokens", "clean_text")
 
 
-def eligible_reviews(m: Marketplace) -> DataFrame:
-    """Reviews with a message whose cleaned text is not empty, with label."""
-    rows = preprocess(
-        m.reviews.where(F.col("review_comment_message").isNotNull()).select(
-            *RKEY, "review_score", "review_comment_message"
-        )
-    )
-    return rows.where(F.col("clean_text") != "").select(
+def eligible_reviews(m: Marketplace, keep_empty: bool = False) -> DataFrame:
+    """Reviews with a message whose cleaned text is not empty, with label.
+
+    ``keep_empty`` keeps every review instead, a missing or empty message
+    giving an empty token list.
+    """
+    reviews = m.reviews if keep_empty else m.reviews.where(F.col("review_comment_message").isNotNull())
+    rows = preprocess(reviews.select(*RKEY, "review_score", "review_comment_message"))
+    if not keep_empty:
+        rows = rows.where(F.col("clean_text") != "")
+    return rows.select(
         *RKEY, "tokens", sentiment_of(F.col("review_score")).alias("label")
     )
 

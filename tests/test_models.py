@@ -176,3 +176,12 @@ def test_negative_terms_equal_counter(spark, sf001):
 def test_top_term_matrix_has_every_cell(spark, sf001):
     rows = sentiment.top_term_matrix(load_marketplace(spark, sf001)).toPandas()
     assert len(rows) == 50 and rows.groupby(["review_id", "order_id"]).size().eq(10).all()
+
+
+def test_cleaning_options(spark):
+    df = spark.createDataFrame([("1", "o1", "Não gostei dos produtos")],
+                               "review_id string, order_id string, review_comment_message string")
+    kept = sentiment.preprocess(df, stop_words=[], stem=False, keep_accents=True).first()["tokens"]
+    assert kept == ["não", "gostei", "dos", "produtos"]
+    stemmed = sentiment.preprocess(df, stop_words=[], stem=True).first()["tokens"]
+    assert stemmed[:2] == ["n", "o"] and stemmed[-1] == "produto"
