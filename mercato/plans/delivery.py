@@ -435,3 +435,40 @@ SELECT b.order_id, b.order_item_id,
 FROM ({DELIVERY_BASE_SQL}) b JOIN ({DELIVERY_LABELS_SQL}) l
   ON l.order_id = b.order_id AND l.order_item_id = b.order_item_id
 """
+
+_TRAIN_ROWS = f"""
+  SELECT f.* FROM ({DELIVERY_FEATURES_SQL}) f
+  JOIN (
+    SELECT order_id, ROW_NUMBER() OVER (ORDER BY md5(order_id || '42'), order_id) AS rn, COUNT(*) OVER () AS m
+    FROM (SELECT DISTINCT order_id FROM ({DELIVERY_FEATURES_SQL}))
+  ) r USING (order_id)
+  WHERE r.rn > FLOOR(0.2 * r.m)
+"""
+
+
+def _numeric_encoding_sql(col: str) -> str:
+    return f"""
+  SELECT '{col}' AS feature, 'numeric' AS kind, CAST(NULL AS VARCHAR) AS value, med AS median,
+    AVG(COALESCE(CAST({col} AS DOUBLE), med)) AS mean,
+    CASE WHEN STDDEV_POP(COALESCE(CAST({col} AS DOUBLE), med)) > 0
+      THEN STDDEV_POP(COALESCE(CAST({col} AS DOUBLE), med)) ELSE 1.0 END AS scale,
+    CAST(NULL AS INTEGER) AS slot
+  FROM t, (SELECT MEDIAN(CAST({col} AS DOUBLE)) AS med FROM t) mm GROUP BY med
+"""
+
+
+def _categorical_encoding_sql(col: str) -> str:
+    return f"""
+  SELECT '{col}' AS feature, 'categorical' AS kind, v AS value, CAST(NULL AS DOUBLE) AS median,
+    CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS scale,
+    CAST(ROW_NUMBER() OVER (ORDER BY v) - 1 AS INTEGER) AS slot
+  FROM (SELECT DISTINCT COALESCE({col}, 'missing') AS v FROM t)
+"""
+
+
+DELIVERY_FEATURE_ENCODING_SQL = (
+    f"WITH t AS ({_TRAIN_ROWS})\n"
+    + "\nUNION ALL\n".join(
+        [_numeric_encoding_sql(c) for c in NUMERIC_FEATURES] + [_categorical_encoding_sql(c) for c in CATEGORICAL_FEATURES]
+    )
+)

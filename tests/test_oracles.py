@@ -30,7 +30,7 @@ MODULES = {
         "product_price_trend", "product_monthly_trends", "product_category_standing", "product_loyalty",
         "product_relative_price", "product_delivery", "category_names_english", "category_monthly_sales",
     ],
-    "mercato.plans.delivery": ["delivery_base", "delivery_labels", "delivery_features"],
+    "mercato.plans.delivery": ["delivery_base", "delivery_labels", "delivery_features", "delivery_feature_encoding"],
     "mercato.plans.profiling": ["value_histogram"],
     "mercato.plans.sentiment": ["review_sentiment_labels", "value_shares", "review_sample"],
     "mercato.plans.web": ["latest_page_fetch"],
