@@ -31,7 +31,9 @@ MODULES = {
         "product_relative_price", "product_delivery", "category_names_english", "category_monthly_sales",
     ],
     "mercato.plans.delivery": ["delivery_base", "delivery_labels", "delivery_features", "delivery_feature_encoding"],
-    "mercato.plans.profiling": ["value_histogram", "null_profile", "category_delivery_means"],
+    "mercato.plans.profiling": [
+        "value_histogram", "null_profile", "category_delivery_means", "correlation_matrix", "target_correlations",
+    ],
     "mercato.plans.sentiment": ["review_sentiment_labels", "value_shares", "review_sample"],
     "mercato.plans.web": ["latest_page_fetch"],
 }

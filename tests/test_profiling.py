@@ -23,6 +23,7 @@ def test_correlations_equal_numpy(spark, tiny):
     m = load_marketplace(spark, tiny)
     feats = delivery.delivery_features(m)
     cols = profiling.numeric_columns(feats, delivery.KEY)
+    assert cols == profiling.DELIVERY_NUMERIC_COLUMNS
     got = profiling.correlations(feats, cols).toPandas()
     pdf = feats.toPandas()
     for _, r in got.iterrows():
