@@ -86,3 +86,25 @@ def test_csv_round_trip(spark, workdir):
     assert out == {"marca-um": "marca_um", "marca_dois": "marca_dois"}
     back = sorted(tuple(r) for r in web.read_brand_csv(spark, workdir).collect())
     assert back == sorted(rows)
+
+
+def test_read_csv_with_bom_crlf_and_header_only(spark, workdir):
+    import os
+
+    from mercato.sources.csv import read_csv
+
+    folder = os.path.join(workdir, "csv")
+    os.makedirs(folder)
+    # A made-up translation file: byte-order mark, CRLF line ends, a quoted line break.
+    with open(os.path.join(folder, "a.csv"), "wb") as fh:
+        fh.write("﻿product_category_name,product_category_name_english\r\n"
+                 "beleza_saude,health_beauty\r\n\"casa\r\nconforto\",\"home \"\"comfort\"\"\"\r\n".encode("utf-8"))
+    schema = "product_category_name string, product_category_name_english string"
+    rows = sorted(tuple(r) for r in read_csv(spark, folder, schema).collect())
+    # The quoted CRLF comes back as one line break.
+    assert rows == [("beleza_saude", "health_beauty"), ("casa\nconforto", 'home "comfort"')]
+    empty = os.path.join(workdir, "empty")
+    os.makedirs(empty)
+    with open(os.path.join(empty, "b.csv"), "w") as fh:
+        fh.write("Title,Year,Rating\n")
+    assert read_csv(spark, empty, "Title string, Year string, Rating string").count() == 0
