@@ -236,6 +236,7 @@ def fit_least_squares(train: DataFrame, width: int) -> np.ndarray:
     """
     p = width + 1
     parts = train.select("features", "target").mapInPandas(_gram_parts(p), schema=_GRAM)
+    # p x p + p sums reach the driver, whatever the number of rows.
     sums = {r["i"]: r["v"] for r in parts.groupBy("i").agg(F.sum("v").alias("v")).collect()}
     flat = np.array([sums.get(i, 0.0) for i in range(p * p + p)])
     xtx, xty = flat[: p * p].reshape(p, p), flat[p * p:]
