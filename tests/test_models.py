@@ -185,3 +185,55 @@ def test_cleaning_options(spark):
     assert kept == ["não", "gostei", "dos", "produtos"]
     stemmed = sentiment.preprocess(df, stop_words=[], stem=True).first()["tokens"]
     assert stemmed[:2] == ["n", "o"] and stemmed[-1] == "produto"
+
+
+def test_vocabulary_equals_counter(spark, sf001):
+    from collections import Counter
+
+    td = sentiment.text_data(load_marketplace(spark, sf001))
+    terms, docs = Counter(), Counter()
+    for toks in td.train.toPandas().tokens:
+        kept = [t for t in toks if len(t) >= 2]
+        terms.update(kept)
+        docs.update(set(kept))
+    top = sorted(terms.items(), key=lambda kv: (-kv[1], kv[0]))[:5000]
+    want = {t: (c, docs[t], i) for i, (t, c) in enumerate(sorted(top))}
+    got = {r["term"]: (r["term_count"], r["doc_count"], r["term_index"]) for r in td.vocab.collect()}
+    assert got == {t: (c, d, i) for t, (c, d, i) in want.items()}
+
+
+def test_report_and_confusion_equal_pandas(spark, sf001):
+    pred = sentiment.naive_bayes_scores(sentiment.text_data(load_marketplace(spark, sf001))).cache()
+    pdf = pred.toPandas()
+    rep = {r["class_label"]: r for r in sentiment.report_of(pred).collect()}
+    for c in set(pdf.label) | set(pdf.prediction):
+        tp = ((pdf.label == c) & (pdf.prediction == c)).sum()
+        p = tp / max((pdf.prediction == c).sum(), 1)
+        r = tp / max((pdf.label == c).sum(), 1)
+        assert abs(rep[c]["precision"] - p) < 1e-12 and abs(rep[c]["recall"] - r) < 1e-12
+        assert rep[c]["support"] == (pdf.label == c).sum()
+    assert abs(rep["accuracy"]["f1"] - (pdf.label == pdf.prediction).mean()) < 1e-12
+    cm = sentiment.confusion_of(pred).collect()
+    assert len(cm) == 9 and sum(r["row_count"] for r in cm) == len(pdf)
+
+
+def test_model_comparison_tables(spark):
+    # Made-up predictions and metrics for the comparison tables.
+    preds = {
+        "linear": spark.createDataFrame([(1.5, 2.5), (10.2, 9.0), (45.0, 3.0)], "actual double, predicted double"),
+        "knn": spark.createDataFrame([(1.5, 1.0), (-1.0, 2.0)], "actual double, predicted double"),
+    }
+    grid = {(r["model"], r["actual_bin"], r["predicted_bin"]): r["row_count"] for r in delivery.grid_counts(preds).collect()}
+    assert grid == {("linear", 1, 2): 1, ("linear", 10, 9): 1, ("knn", 1, 1): 1}
+    metrics = spark.createDataFrame([("linear", 0.5), ("forest", 0.4), ("knn", 0.3)], "model string, r2 double")
+    gains = {(r["model_a"], r["model_b"]): r["r2_gain_points"] for r in delivery.compare_regressors_of(metrics).collect()}
+    assert len(gains) == 6
+    assert all(abs(gains[(a, b)] + gains[(b, a)]) < 1e-12 for a, b in gains)
+    assert abs(gains[("knn", "linear")] - 20.0) < 1e-9
+
+
+def test_forest_predictions_stay_in_target_range(spark, tiny):
+    p = delivery.prepare(load_marketplace(spark, tiny))
+    tr = p.train.toPandas()
+    fo = delivery.forest_predictions(p).toPandas()
+    assert fo.predicted.min() >= tr.target.min() - 1e-9 and fo.predicted.max() <= tr.target.max() + 1e-9

@@ -108,3 +108,17 @@ def test_read_csv_with_bom_crlf_and_header_only(spark, workdir):
     with open(os.path.join(empty, "b.csv"), "w") as fh:
         fh.write("Title,Year,Rating\n")
     assert read_csv(spark, empty, "Title string, Year string, Rating string").count() == 0
+
+
+def test_rule_extraction_in_document_order(spark):
+    m = pages(spark, [(SHOP + "p/full-1", PRODUCT_FULL), (SHOP + "marca", BRAND_PAGE)])
+    rules = [web.Rule("link", tag="a", has_attr="href", ancestor_cls="product-block", attr="href"),
+             web.Rule("title", cls="name", first=True),
+             web.Rule("again", tag="a", contains_text="again")]
+    rows = sorted((r["page_id"], r["field"], r["position"], r["text"], r["attr_value"])
+                  for r in web.extract_page_elements(m, rules).collect())
+    assert (1, "title", 1, "Batom & Cor", None) in rows
+    links = [r for r in rows if r[1] == "link"]
+    assert [r[4] for r in links] == ["/p/a-1", "/p/a-1", "#top", " ", "https://www.lojabrilho.example/p/b-2", "/p/never-3"]
+    assert [r[2] for r in links] == [1, 2, 3, 4, 5, 6]
+    assert [r[3] for r in rows if r[1] == "again"] == ["again"]
