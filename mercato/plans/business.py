@@ -145,11 +145,12 @@ def payment_mix_by_category(m: Marketplace) -> DataFrame:
     return counts.withColumn("is_preferred", F.col("order_count") == best)
 
 
-def cities_above_average(m: Marketplace) -> DataFrame:
+def cities_above_average(m: Marketplace, level: str = "city") -> DataFrame:
     """Cities whose order count exceeds the mean orders per ``customer_id``.
 
     The mean is one global value, expressed as a scalar subquery that Spark
-    evaluates once and compares on every city row.
+    evaluates once and compares on every city row. With ``level='customer'``
+    the city's own mean orders per customer is compared instead of its total.
     """
     joined = m.orders.select("order_id", "customer_id").join(
         m.customers.select("customer_id", "customer_state", "customer_city"), "customer_id"
@@ -160,9 +161,11 @@ def cities_above_average(m: Marketplace) -> DataFrame:
     per_city = (
         joined.where(F.col("customer_city").isNotNull())
         .groupBy("customer_state", "customer_city")
-        .agg(F.count_distinct("order_id").alias("order_count"))
+        .agg(F.count_distinct("order_id").alias("order_count"),
+             F.count_distinct("customer_id").alias("_customers"))
     )
-    return per_city.where(F.col("order_count") > mean.scalar())
+    measure = F.col("order_count") if level == "city" else F.col("order_count") / F.col("_customers")
+    return per_city.where(measure > mean.scalar()).drop("_customers")
 
 
 def spend_segment(total: str = "total_spent"):

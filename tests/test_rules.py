@@ -209,3 +209,14 @@ def test_rank_counts_spread_a_hot_group(spark):
     assert ref.where((F.col("_less") + 1 != F.col("rk")) | (F.col("_n") != F.col("n"))).count() == 0
     rev = ref.withColumn("rd", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert rev.where(F.col("_greater") + 1 != F.col("rd")).count() == 0
+
+
+def test_cities_above_average_per_customer_level(spark):
+    m = marketplace(
+        spark,
+        customers=[customer("c1", "p1", city="A"), customer("c2", "p2", city="A"), customer("c3", "p3", city="B")],
+        shop_orders=[order("o1", "c1", "2018-01-01 10:00:00"), order("o2", "c2", "2018-01-01 10:00:00"),
+                     order("o3", "c3", "2018-01-01 10:00:00"), order("o4", "c3", "2018-01-02 10:00:00")],
+    )
+    assert sorted(r["customer_city"] for r in business.cities_above_average(m).collect()) == ["A", "B"]
+    assert [r["customer_city"] for r in business.cities_above_average(m, level="customer").collect()] == ["B"]
