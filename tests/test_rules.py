@@ -220,3 +220,23 @@ def test_cities_above_average_per_customer_level(spark):
     )
     assert sorted(r["customer_city"] for r in business.cities_above_average(m).collect()) == ["A", "B"]
     assert [r["customer_city"] for r in business.cities_above_average(m, level="customer").collect()] == ["B"]
+
+
+def test_summaries_survive_repartitioning_and_rates_are_fractions(spark, tiny):
+    from mercato.sources.tables import load_marketplace
+
+    def build(parts):
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            m = load_marketplace(spark, tiny)
+            return sorted(map(tuple, customers.customer_summary(m).drop("etl_timestamp").collect()), key=repr)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
+
+    assert build(3) == build(11)
+    cs = customers.customer_summary(load_marketplace(spark, tiny))
+    for col in ("cancellation_rate", "five_star_percent", "one_star_percent",
+                "on_time_delivery_rate", "same_state_purchase_percent"):
+        bad = cs.where((F.col(col) < 0) | (F.col(col) > 1)).count()
+        assert bad == 0, col
