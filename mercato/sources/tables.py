@@ -101,6 +101,11 @@ def drop_key_copies(df: DataFrame, keys: list[str], cluster_by: str) -> DataFram
     return df.repartition(cluster_by).dropDuplicates(keys)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a table scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @dataclass
 class Marketplace:
     """The marketplace tables of one data set, loaded lazily.
@@ -121,7 +126,7 @@ class Marketplace:
             self.memo[name] = build()
         return self.memo[name]
 
-    def materialized(self, derived: dict | None = None) -> Marketplace:
+    def materialized(self, derived: dict | None = None, min_bytes: int | None = None) -> Marketplace:
         """A copy whose de-duplicated items and payments, and the ``derived``
         frames (name -> builder of a Marketplace), are written once to the
         shared checkpoint folder.
@@ -132,10 +137,20 @@ class Marketplace:
         copies keep their hash partitioning on ``order_id``: order-level
         rollups add no shuffle, and no key that may be hot (a product, a
         seller) decides a partition.
+
+        When the item table is smaller than ``min_bytes`` (default 256 MB, or
+        the ``mercato.materialize.minBytes`` setting) by the optimizer's size
+        estimate, recomputing is cheaper than writing, and the copy only
+        shares the derived frames lazily.
         """
         from mercato.session import reliable_checkpoint
 
+        limit = min_bytes if min_bytes is not None else int(
+            self.spark.conf.get("mercato.materialize.minBytes", str(256 * 1024 * 1024))
+        )
         m = Marketplace(self.spark, self.base, self.frames)
+        if estimated_bytes(self.raw("order_items")) < limit:
+            return m
         m.__dict__["items"] = reliable_checkpoint(self.items)
         m.__dict__["payments"] = reliable_checkpoint(self.payments)
         for name, build in (derived or {}).items():

@@ -240,3 +240,15 @@ def test_summaries_survive_repartitioning_and_rates_are_fractions(spark, tiny):
                 "on_time_delivery_rate", "same_state_purchase_percent"):
         bad = cs.where((F.col(col) < 0) | (F.col(col) > 1)).count()
         assert bad == 0, col
+
+
+def test_materialized_inputs_give_the_same_summary(spark, tiny):
+    from mercato.sources.tables import load_marketplace
+
+    m = load_marketplace(spark, tiny)
+    stored = m.materialized({"person_orders": orders.join_customers}, min_bytes=0)
+    lazy = m.materialized({"person_orders": orders.join_customers})
+    assert "person_orders" in stored.memo and "person_orders" not in lazy.memo
+    a = sorted(map(tuple, orders.order_history(stored).collect()))
+    b = sorted(map(tuple, orders.order_history(lazy).collect()))
+    assert a == b
