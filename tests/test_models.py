@@ -237,3 +237,17 @@ def test_forest_predictions_stay_in_target_range(spark, tiny):
     tr = p.train.toPandas()
     fo = delivery.forest_predictions(p).toPandas()
     assert fo.predicted.min() >= tr.target.min() - 1e-9 and fo.predicted.max() <= tr.target.max() + 1e-9
+
+
+def test_saved_pipeline_scores_like_the_fitted_model(spark, tiny, workdir):
+    m = load_marketplace(spark, tiny)
+    models = sentiment.fit_all_logistic(m)
+    sentiment.sentiment_pipeline(models).write().overwrite().save(f"{workdir}/logistic")
+    scored = sentiment.predict_sentiment(m, workdir).toPandas().set_index(["review_id", "order_id"])
+    direct = sentiment.model_predictions(
+        models.logistic.transform(models.features.transform(models.text.test))).toPandas()
+    assert len(scored) == m.reviews.where(F.col("review_comment_message").isNotNull()).count()
+    probs = scored[["probability_negative", "probability_neutral", "probability_positive"]]
+    assert np.allclose(probs.sum(axis=1), 1.0) and (scored.confidence >= 1 / 3 - 1e-12).all()
+    for _, r in direct.iterrows():
+        assert scored.loc[(r.review_id, r.order_id)].predicted_sentiment == r.prediction
