@@ -211,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "id", "n_shingles", F.col("component").alias("candidate_group"))
     blocks = _blocks(stored(members, "candidates"))
     confirmed = (
-        texts.where("text is not null").join(blocks, "id")
+        texts.where("text is not null").join(blocks.hint("merge"), "id")  # one plan, however few candidates there are
         .groupBy("owner", "low", "high").applyInPandas(_confirmed(percent), "a long, b long")
     )
     groups = connected_components(confirmed).withColumnRenamed("node", "id")
