@@ -183,6 +183,6 @@ def read_token_digests(spark: SparkSession, files: DataFrame, target: str) -> Da
     """
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     starts = files.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
-    read = files.select("part", "path").repartition("part").mapInArrow(
+    read = files.select("part", "path").repartition(max(1, files.count()), "part").mapInArrow(  # files spread over all tasks
         _digests(target), "part long, doc_id long, start long, n_tokens long, ids_crc32 long")
-    return read.join(starts, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    return read.join(F.broadcast(starts), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
