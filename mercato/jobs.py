@@ -2,7 +2,8 @@
 holding the tables as ``<name>.parquet``, and returns the result DataFrame.
 
 Jobs that store something (summary tables, models, CSV folders, ingest
-output) write into a fresh folder under ``spark.checkpoint.dir``; the
+output) keep it in a fixed place under ``spark.checkpoint.dir``, where a new
+run replaces what the last one stored for the same ``base``; the
 functions in ``mercato.plans`` take explicit targets instead.
 """
 
@@ -22,7 +23,7 @@ from mercato.plans import profiling as _profiling
 from mercato.plans import sentiment as _sentiment
 from mercato.plans import sellers as _sellers
 from mercato.plans import web as _web
-from mercato.session import scratch_path
+from mercato.session import path_exists, table_path_of
 from mercato.sources import ingest as _ingest
 from mercato.sources.tables import Marketplace, load_marketplace
 
@@ -95,22 +96,22 @@ category_names_english = on_tables(_products.category_names_english)
 
 
 def build_customer_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Build and store the customer summary in a fresh folder under the
-    checkpoint root; returns the stored table."""
+    """Build and store the customer summary under the checkpoint root,
+    replacing the previous one; returns the stored table."""
     return _customers.build_customer_summary(
-        load_marketplace(spark, base), scratch_path(spark, "customer_summary")
+        load_marketplace(spark, base), table_path_of(spark, base, "customer_summary")
     )
 
 
 def build_order_summary(spark: SparkSession, base: str) -> DataFrame:
     """Build and store the order summary; returns the stored table."""
-    return _orders.build_order_summary(load_marketplace(spark, base), scratch_path(spark, "order_summary"))
+    return _orders.build_order_summary(load_marketplace(spark, base), table_path_of(spark, base, "order_summary"))
 
 
 def build_product_summary(spark: SparkSession, base: str) -> DataFrame:
     """Build and store the product summary; returns the stored table."""
     return _products.build_product_summary(
-        load_marketplace(spark, base), scratch_path(spark, "product_summary")
+        load_marketplace(spark, base), table_path_of(spark, base, "product_summary")
     )
 
 
@@ -129,7 +130,7 @@ actual_vs_predicted_grid = on_tables(_delivery.actual_vs_predicted_grid)
 
 def train_delivery_time(spark: SparkSession, base: str) -> DataFrame:
     """Fit the three delivery regressors, keep them under the checkpoint root, report hold-out error."""
-    return _delivery.train_delivery_time(load_marketplace(spark, base), scratch_path(spark, "delivery_models"))
+    return _delivery.train_delivery_time(load_marketplace(spark, base), table_path_of(spark, base, "delivery_models"))
 
 
 null_profile = on_tables(_profiling.null_profile)
@@ -163,15 +164,18 @@ value_shares = on_tables(_sentiment.value_shares)
 
 def train_review_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Fit the three sentiment classifiers, keep them under the checkpoint root, report quality."""
-    return _sentiment.train_review_sentiment(load_marketplace(spark, base), scratch_path(spark, "sentiment_models"))
+    return _sentiment.train_review_sentiment(load_marketplace(spark, base), table_path_of(spark, base, "sentiment_models"))
 
 
 def predict_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    """Train and save the logistic pipeline, then load it and score every review with a message."""
+    """Score every review with a message by the model that :func:`train_review_sentiment` keeps.
+
+    Only where none is kept yet, the logistic model is fitted and kept first.
+    """
     m = load_marketplace(spark, base)
-    model_dir = scratch_path(spark, "sentiment_models")
-    models = _sentiment.fit_all_logistic(m)
-    _sentiment.sentiment_pipeline(models).write().overwrite().save(f"{model_dir}/logistic")
+    model_dir = table_path_of(spark, base, "sentiment_models")
+    if not path_exists(spark, f"{model_dir}/logistic"):
+        _sentiment.sentiment_pipeline(_sentiment.fit_all_logistic(m)).write().overwrite().save(f"{model_dir}/logistic")
     return _sentiment.predict_sentiment(m, model_dir)
 
 
@@ -189,12 +193,12 @@ brand_summary = on_tables(_web.brand_summary)
 def export_brand_catalog_csv(spark: SparkSession, base: str) -> DataFrame:
     """Scrape the catalogue and write it as CSV folders under the checkpoint root."""
     m = load_marketplace(spark, base)
-    return _web.export_brand_catalog_csv(_web.scrape_brand_catalog(m), scratch_path(spark, "brand_catalog_csv"))
+    return _web.export_brand_catalog_csv(_web.scrape_brand_catalog(m), table_path_of(spark, base, "brand_catalog_csv"))
 
 
 def ingest_marketplace_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Validate and load the marketplace tables of ``base`` into a fresh folder; returns the load report."""
-    return _ingest.ingest_marketplace_tables(spark, base, scratch_path(spark, "ingest"))
+    """Validate and load the marketplace tables of ``base`` under the checkpoint root; returns the load report."""
+    return _ingest.ingest_marketplace_tables(spark, base, table_path_of(spark, base, "ingest"))
 
 seller_summary = on_tables(_sellers.seller_summary)
 cohort_retention = on_tables(_customers.cohort_retention)

@@ -368,7 +368,7 @@ def customer_summary(
     m: Marketplace, as_of: dt.date = AS_OF, etl_timestamp: dt.datetime | None = None
 ) -> DataFrame:
     """The 47-column per-person summary."""
-    etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    etl = etl_timestamp or dt.datetime.now(dt.timezone.utc)
     m = m.materialized({"person_orders": join_customers})
     blocks = [
         customer_order_metrics(m), purchase_cadence(m, as_of), customer_value(m),

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from mercato.functions.dates import fractional_days
 from mercato.operators.neighbors import knn_exact, knn_ivf
+from mercato.operators.ranking import rank_counts
 from mercato.operators.sampling import hash_split
 from mercato.sources.tables import Marketplace
 
@@ -159,10 +160,21 @@ class Encoding:
         return F.concat(*parts)
 
 
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
+    """Median of each numeric column (0 if it has no value), from ranks over all tasks."""
+    value = F.col("_pair.value")
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("_pair"))
+    ranked = rank_counts(pairs.where(value.isNotNull()).select("_pair.column", "_pair.value"), ["column"], "value")
+    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    holds = lambda at: (F.col("_less") <= at) & (at < F.col("_n") - F.col("_greater"))
+    middle = ranked.where(holds(low) | holds(high)).groupBy("column").agg(F.avg("value").alias("median"))
+    return {c: 0.0 for c in columns} | {r["column"]: r["median"] for r in middle.collect()}
+
+
 def fit_encoding(train: DataFrame) -> Encoding:
     """Medians, then mean and population standard deviation after filling, on training rows."""
-    med_row = train.agg(*[F.median(F.col(f).cast("double")).alias(f) for f in NUMERIC_FEATURES]).first()
-    medians = {f: (float(med_row[f]) if med_row[f] is not None else 0.0) for f in NUMERIC_FEATURES}
+    medians = exact_medians(train, NUMERIC_FEATURES)
     filled = [F.coalesce(F.col(f).cast("double"), F.lit(medians[f])) for f in NUMERIC_FEATURES]
     stats_row = train.agg(
         *[F.avg(c).alias(f"m_{f}") for c, f in zip(filled, NUMERIC_FEATURES)],

@@ -260,7 +260,7 @@ ORDER_SUMMARY_COLUMNS = [
 
 def order_summary(m: Marketplace, etl_timestamp: dt.datetime | None = None) -> DataFrame:
     """The 49-column per-order summary, one row per order with a known customer."""
-    etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    etl = etl_timestamp or dt.datetime.now(dt.timezone.utc)
     m = m.materialized({"person_orders": join_customers})
     base = person_orders(m).drop("customer_id")
     blocks = [

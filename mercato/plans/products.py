@@ -291,12 +291,11 @@ def product_loyalty(m: Marketplace) -> DataFrame:
 
 def product_relative_price(m: Marketplace) -> DataFrame:
     """Mean sale price over the mean unit price of the category."""
-    priced = m.items.select("product_id", F.col("price").cast("double").alias("_p")).join(
-        m.products.select("product_id", "product_category_name"), "product_id"
-    )
-    per_product = priced.groupBy("product_id", "product_category_name").agg(
-        F.avg("_p").alias("_avg"), F.sum("_p").alias("_sum"), F.count(F.lit(1)).alias("_cnt")
-    )
+    price = F.col("price").cast("double")
+    # One row per product before the join, so that a best-seller's items never meet in one task.
+    per_product = m.items.groupBy("product_id").agg(
+        F.avg(price).alias("_avg"), F.sum(price).alias("_sum"), F.count(F.lit(1)).alias("_cnt")
+    ).join(m.products.select("product_id", "product_category_name"), "product_id")
     per_cat = (
         per_product.where(F.col("product_category_name").isNotNull())
         .groupBy("product_category_name")
@@ -390,7 +389,7 @@ def product_summary(
     m: Marketplace, as_of: dt.date = AS_OF, etl_timestamp: dt.datetime | None = None
 ) -> DataFrame:
     """The 59-column per-product summary of the whole catalogue."""
-    etl = etl_timestamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    etl = etl_timestamp or dt.datetime.now(dt.timezone.utc)
     m = m.materialized({"sales": join_orders, "person_orders": join_customers})
     dims = ["product_length_cm", "product_height_cm", "product_width_cm"]
     volume = F.col(dims[0]).cast("bigint") * F.col(dims[1]).cast("bigint") * F.col(dims[2]).cast("bigint")

@@ -62,6 +62,14 @@ def _safe_parse(html) -> Node | None:
         return None
 
 
+def _absolute(url: str, href: str) -> str | None:
+    """The address that a link of page ``url`` leads to; None if it is malformed."""
+    try:
+        return urljoin(url, href)
+    except ValueError:
+        return None
+
+
 def _extract(pages: DataFrame, per_page, schema: T.StructType) -> DataFrame:
     """Run ``per_page(page_id, url, root) -> list[tuple]`` over every page."""
     ship_package(pages.sparkSession)
@@ -166,8 +174,8 @@ def extract_elements(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def extract_page_elements(m: Marketplace, rules: list[Rule] | None = None) -> DataFrame:
-    """Matches of the default (or given) rules on the latest fetch of every URL."""
-    return extract_elements(latest_pages(m), rules or DEFAULT_RULES)
+    """Matches of the default (or given) rules on every stored page, earlier fetches of a URL included."""
+    return extract_elements(m.pages.where(F.col("html").isNotNull()), rules or DEFAULT_RULES)
 
 
 # ------------------------------------------------------------------ links
@@ -189,8 +197,8 @@ def links_within(pages: DataFrame, within: str = "product-block") -> DataFrame:
             href = node.attrs["href"].strip()
             if not href or href.startswith("#"):
                 continue
-            absolute = urljoin(url, href)
-            if absolute in seen:
+            absolute = _absolute(url, href)
+            if absolute is None or absolute in seen:
                 continue
             seen.add(absolute)
             out.append((pid, len(out) + 1, absolute))
@@ -304,8 +312,7 @@ _PRODUCTS = T.StructType([
 def parse_price(price):
     """'R$ 1.234,56' -> 1234.56 as decimal(12,2); NULL when empty or not a number."""
     cleaned = F.regexp_replace(F.regexp_replace(price, r"(?U)R\$|\s|\.", ""), ",", ".")
-    return F.when(cleaned.rlike(r"^-?\d+(\.\d+)?$"), F.try_to_number(cleaned, F.lit("9999999999.99"))).cast(
-        "decimal(12,2)")
+    return F.when(cleaned.rlike(r"^-?\d+(\.\d+)?$"), cleaned).try_cast("decimal(12,2)")
 
 
 def products_of(pages: DataFrame) -> DataFrame:
@@ -380,8 +387,13 @@ def brand_summary_of(catalog: DataFrame, base_url: str = SHOP) -> DataFrame:
 
 
 def brand_summary(m: Marketplace) -> DataFrame:
-    """Products per brand of the scraped catalogue."""
-    return brand_summary_of(scrape_brand_catalog(m))
+    """Products per brand of the scraped catalogue.
+
+    The grand total is reported as the metric ``grand_total`` of the
+    observation ``brand_summary``, which query listeners receive.
+    """
+    return brand_summary_of(scrape_brand_catalog(m)).observe(
+        "brand_summary", F.coalesce(F.sum("products_count"), F.lit(0)).alias("grand_total"))
 
 
 def grand_total(summary: DataFrame) -> int:

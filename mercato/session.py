@@ -60,6 +60,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"mercato-{name}-{uuid.uuid4().hex}")
 
 
+def table_path_of(spark: SparkSession, base: str, name: str) -> str:
+    """The place under the shared root for a table or model that jobs keep for the data in ``base``.
+
+    It is the same in every run, so that a new build replaces the previous one
+    and other jobs find it.
+    """
+    import hashlib
+
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(root, "mercato-tables", hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12], name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any storage that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -24,10 +24,16 @@ from mercato.session import ship_package
 from mercato.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files that land in ``source_dir`` with ``table``'s schema."""
+def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files that land in ``source_dir`` with ``table``'s schema.
+
+    A micro-batch takes all new files, or ``files_per_trigger`` of them at most.
+    """
     schema: StructType = SCHEMAS[table]
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    stream = spark.readStream.schema(schema)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(source_dir)
 
 
 def run_complete(agg: DataFrame, checkpoint: str, target: str, finish=None) -> DataFrame:

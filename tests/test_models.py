@@ -251,3 +251,28 @@ def test_saved_pipeline_scores_like_the_fitted_model(spark, tiny, workdir):
     assert np.allclose(probs.sum(axis=1), 1.0) and (scored.confidence >= 1 / 3 - 1e-12).all()
     for _, r in direct.iterrows():
         assert scored.loc[(r.review_id, r.order_id)].predicted_sentiment == r.prediction
+
+
+def test_exact_neighbours_in_many_blocks_equal_brute_force(spark):
+    """Unmerged partitions, more equal distances than neighbours, and three blocks a side."""
+    from mercato.operators.neighbors import knn_exact, knn_ivf
+
+    rng = np.random.default_rng(5)
+    points, asked = rng.integers(0, 4, (300, 3)).astype(float), rng.integers(0, 4, (60, 3)).astype(float)
+    ref = [(f"r{i:03d}", 1, p.tolist(), float(i)) for i, p in enumerate(points)]
+    ref_df = spark.createDataFrame(ref, "order_id string, order_item_id int, features array<double>, target double")
+    query = spark.createDataFrame([(f"q{i:03d}", 1, p.tolist()) for i, p in enumerate(asked)],
+                                  "order_id string, order_item_id int, features array<double>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["order_id"]: r["predicted"] for r in knn_exact(ref_df, query, 5, 100, 20).collect()}
+        near = knn_ivf(ref_df, query, 5, clusters=4, probes=4, ref_rows_per_block=40)
+        also = {r["order_id"]: r["predicted"] for r in near.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for i, q in enumerate(asked):
+        d = np.sqrt(((points - q) ** 2).sum(axis=1))
+        best = np.lexsort((np.arange(300), d))[:5]
+        zero = best[d[best] == 0]
+        want = zero.mean() if len(zero) else (best / d[best]).sum() / (1 / d[best]).sum()
+        assert abs(got[f"q{i:03d}"] - want) < 1e-9 and abs(also[f"q{i:03d}"] - want) < 1e-9

@@ -246,9 +246,24 @@ def test_materialized_inputs_give_the_same_summary(spark, tiny):
     from mercato.sources.tables import load_marketplace
 
     m = load_marketplace(spark, tiny)
-    stored = m.materialized({"person_orders": orders.join_customers}, min_bytes=0)
-    lazy = m.materialized({"person_orders": orders.join_customers})
-    assert "person_orders" in stored.memo and "person_orders" not in lazy.memo
+    stored = m.materialized({"person_orders": orders.join_customers})
+    assert "person_orders" in stored.memo
     a = sorted(map(tuple, orders.order_history(stored).collect()))
-    b = sorted(map(tuple, orders.order_history(lazy).collect()))
+    b = sorted(map(tuple, orders.order_history(m).collect()))
     assert a == b
+
+
+def test_medians_of_even_odd_and_missing_values(spark):
+    from mercato.plans.delivery import exact_medians
+
+    df = spark.createDataFrame([(1, 5, None), (2, 5, None), (3, 1, None), (4, None, None)], "a int, b int, c double")
+    assert exact_medians(df, ["a", "b", "c"]) == {"a": 2.5, "b": 5.0, "c": 0.0}
+
+
+def test_a_second_build_replaces_the_first(spark, tiny):
+    from mercato import jobs
+
+    first = {r["etl_timestamp"] for r in jobs.build_order_summary(spark, tiny).select("etl_timestamp").distinct().collect()}
+    again = jobs.build_order_summary(spark, tiny)
+    assert {r["etl_timestamp"] for r in again.select("etl_timestamp").distinct().collect()}.isdisjoint(first)
+    assert again.count() == again.select("order_id").distinct().count()

@@ -122,3 +122,23 @@ def test_rule_extraction_in_document_order(spark):
     assert [r[4] for r in links] == ["/p/a-1", "/p/a-1", "#top", " ", "https://www.lojabrilho.example/p/b-2", "/p/never-3"]
     assert [r[2] for r in links] == [1, 2, 3, 4, 5, 6]
     assert [r[3] for r in rows if r[1] == "again"] == ["again"]
+
+
+def test_every_fetch_is_read_and_a_bad_link_costs_only_itself(spark):
+    from mercato.sources.tables import from_frames
+
+    # Made-up pages: one URL fetched twice, with a malformed link.
+    html = '<div class="product-block"><a href="http://[">x</a><a href="/p/a-1">y</a></div>'
+    rows = [(n, "https://www.lojabrilho.example/brand", None, 200, html) for n in (1, 2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp_ntz, http_status int, html string")
+    m = from_frames(spark, {"store_pages": pages})
+    found = web.extract_page_elements(m, [web.Rule("link", tag="a")]).collect()
+    assert {r["page_id"] for r in found} == {1, 2}
+    assert [r["link_url"] for r in web.links_within(pages.where("page_id = 1"), "product-block").collect()] == [
+        "https://www.lojabrilho.example/p/a-1"]
+
+
+def test_prices_with_signs_and_decimals(spark):
+    got = spark.createDataFrame([("-5,00",), ("56,901",), ("R$ 1.234,56",), ("",), ("sob consulta",)], "p string").select(
+        web.parse_price("p").alias("v")).collect()
+    assert [None if r["v"] is None else str(r["v"]) for r in got] == ["-5.00", "56.90", "1234.56", None, None]
