@@ -54,10 +54,13 @@ def line_windows(data: np.ndarray, texts: np.ndarray, words, passage_words: int)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(lines * powers_of(base, len(lines)))])
     undo = powers_of(np.uint64(pow(int(base), -1, 1 << 64)), len(lines))
     window = mixed((sums[end] - sums[start]) * undo[start])
-    least = np.minimum.reduceat(np.append(lines, np.uint64(2**64 - 1)), np.ravel(np.column_stack([start, end])))[::2]
-    same = np.zeros(len(start), dtype=np.int64)
-    same[1:] = (least[1:] == least[:-1]) & (text[start][1:] == text[start][:-1])
-    return text[start], number[start], number[end - 1] + 1, window, least, same
+    # The least line of each window, the last one of equals: its place is kept in the low bits.
+    places = np.uint64((1 << 20) - 1)
+    ranked = lines & ~places | places - (np.arange(len(lines), dtype=np.uint64) & places)
+    ranked = np.minimum.reduceat(np.append(ranked, np.uint64(2**64 - 1)), np.ravel(np.column_stack([start, end])))[::2]
+    place = start + ((places - (ranked & places)).astype(np.int64) - start & int(places))
+    same = np.append(0, place[1:] == place[:-1]).astype(np.int64)
+    return text[start], number[start], number[end - 1] + 1, window, lines[place], same
 
 
 def _windows(passage_words: int):

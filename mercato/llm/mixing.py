@@ -148,7 +148,7 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, id_col: s
     spans = F.array_sort(F.collect_list(F.struct("first_word", "words", "uses")))
     plans = parts.groupBy("id", "content").agg(spans.alias("spans"), F.max("uses").alias("most"))
     keyed = docs.select(F.struct("*").alias("document"), F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
-                        F.xxhash64(text_col).alias("content"))
+                        F.xxhash64(text_col).alias("content")).dropDuplicates(["id", "content"])
     copies = keyed.join(plans, ["id", "content"]).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "most")))
     text = F.col("document")[text_col]
     chosen = F.filter("spans", lambda s: s["uses"] >= F.col("copy"))
