@@ -355,11 +355,30 @@ def confusion_matrix(m: Marketplace) -> DataFrame:
     return confusion_of(naive_bayes_sentiment(m))
 
 
-def top_coefficients_of(model, terms: list[str], spark: SparkSession, k: int = 10) -> DataFrame:
-    """Per class the k highest and k lowest logistic weights (ties by term)."""
+def term_weights(model, terms: list[str], spark: SparkSession) -> DataFrame:
+    """Logistic weight of each term in each class."""
     coef = model.coefficientMatrix.toArray()  # classes x vocabulary: bounded by max_features
     rows = [(CLASSES[ci], t, float(w)) for ci in range(coef.shape[0]) for t, w in zip(terms, coef[ci])]
-    df = spark.createDataFrame(rows, "class_label string, term string, weight double")
+    return spark.createDataFrame(rows, "class_label string, term string, weight double")
+
+
+def largest_coefficients_of(model, terms: list[str], spark: SparkSession, k: int = 10) -> DataFrame:
+    """Per class the k logistic weights furthest from zero, of either sign (ties by term)."""
+    place = F.row_number().over(Window.partitionBy("class_label").orderBy(F.abs("weight").desc(), "term"))
+    return term_weights(model, terms, spark).select(
+        "class_label", place.alias("rank"), "term", "weight").where(F.col("rank") <= k)
+
+
+def largest_coefficients(m: Marketplace, k: int = 10) -> DataFrame:
+    """Terms that weigh most in each sentiment class, for or against it."""
+    td = text_data(m)
+    fm, terms = feature_pipeline(td)
+    return largest_coefficients_of(fit_logistic(td, fm), terms, m.spark, k)
+
+
+def top_coefficients_of(model, terms: list[str], spark: SparkSession, k: int = 10) -> DataFrame:
+    """Per class the k highest and k lowest logistic weights (ties by term)."""
+    df = term_weights(model, terms, spark)
     hi = F.row_number().over(Window.partitionBy("class_label").orderBy(F.col("weight").desc(), "term"))
     lo = F.row_number().over(Window.partitionBy("class_label").orderBy(F.col("weight").asc(), "term"))
     ranked = df.select("*", hi.alias("_hi"), lo.alias("_lo"))

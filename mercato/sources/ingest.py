@@ -47,15 +47,15 @@ def reject_reason(table: str) -> Column:
     return reason
 
 
-def ingest_marketplace_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Load, validate and write the eight tables from ``source`` into ``target``.
+def ingest_marketplace_tables(spark: SparkSession, source: str, target: str, file_format: str = "parquet") -> DataFrame:
+    """Load, validate and write the eight tables from ``source`` (Parquet or CSV) into ``target``.
 
     Writes ``target/clean/<table>``, ``target/quarantine/<table>`` (with a
     ``reject_reason`` column) and ``target/report``; returns the report.
     """
     counts = {}
     for name in MARKETPLACE_TABLES:
-        raw = load_table(spark, source, name).withColumn("reject_reason", reject_reason(name))
+        raw = load_table(spark, source, name, file_format).withColumn("reject_reason", reject_reason(name))
         raw.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
             os.path.join(target, "quarantine", name))
         accepted = raw.where(F.col("reject_reason").isNull()).drop("reject_reason")

@@ -14,6 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from mercato.sources.csv import read_csv
+
 _S, _I, _L, _TS = T.StringType(), T.IntegerType(), T.LongType(), T.TimestampNTZType()
 _MONEY = T.DecimalType(12, 2)
 
@@ -86,8 +88,14 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema."""
+def load_table(spark: SparkSession, base: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Scan one table with its declared schema.
+
+    With ``file_format="csv"`` it comes from ``<base>/<name>.csv``, with a
+    header; empty fields are null.
+    """
+    if file_format == "csv":
+        return read_csv(spark, os.path.join(base, f"{name}.csv"), SCHEMAS[name], keep_empty=False)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
@@ -184,8 +192,10 @@ class Marketplace:
         return self.raw("store_pages")
 
 
-def load_marketplace(spark: SparkSession, base: str) -> Marketplace:
-    """All marketplace tables found under ``base``."""
+def load_marketplace(spark: SparkSession, base: str, file_format: str = "parquet") -> Marketplace:
+    """All marketplace tables found under ``base``, as Parquet or CSV."""
+    if file_format == "csv":
+        return from_frames(spark, {name: load_table(spark, base, name, file_format) for name in MARKETPLACE_TABLES})
     return Marketplace(spark, base)
 
 

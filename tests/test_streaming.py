@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from mercato.sources.tables import SCHEMAS
 from mercato.streaming import counters, incremental
-from tests.frames import customer, order
+from tests.frames import customer, item, order
 
 
 def test_order_counts_survive_late_and_repeated_rows(spark, workdir):
@@ -46,3 +46,17 @@ def test_incremental_store_replay_changes_nothing(spark, workdir):
     want = order_summary(from_frames(spark, full)).drop("etl_timestamp")
     assert sorted(map(tuple, second.drop("etl_timestamp").collect())) == sorted(map(tuple, want.collect()))
     assert second.where(F.col("order_id") == "o1").first()["etl_timestamp"] == t1
+
+
+def test_incremental_store_takes_the_latest_version(spark, workdir):
+    store = incremental.order_summary_store(spark, os.path.join(workdir, "store"))
+    first = {"customers": spark.createDataFrame([customer("c1", "p1")], SCHEMAS["customers"]),
+             "shop_orders": spark.createDataFrame(
+                 [order("o1", "c1", "2018-01-01 10:00:00", status="shipped")], SCHEMAS["shop_orders"]),
+             "order_items": spark.createDataFrame([item("o1", 1, "x", "s", 90)], SCHEMAS["order_items"])}
+    changed = {"shop_orders": spark.createDataFrame(
+                   [order("o1", "c1", "2018-01-01 10:00:00", status="delivered")], SCHEMAS["shop_orders"]),
+               "order_items": spark.createDataFrame([item("o1", 1, "x", "s", 20)], SCHEMAS["order_items"])}
+    store.apply("first", first)
+    row = store.apply("changed", changed).collect()
+    assert [(r["order_status"], r["total_items"], float(r["total_order_value"])) for r in row] == [("delivered", 1, 20.0)]
