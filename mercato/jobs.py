@@ -133,6 +133,18 @@ def train_delivery_time(spark: SparkSession, base: str) -> DataFrame:
     return _delivery.train_delivery_time(load_marketplace(spark, base), table_path_of(spark, base, "delivery_models"))
 
 
+def predict_delivery_time(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery days of every item by the models that :func:`train_delivery_time` keeps.
+
+    Only where none are kept yet, they are fitted and kept first.
+    """
+    m = load_marketplace(spark, base)
+    model_dir = table_path_of(spark, base, "delivery_models")
+    if not path_exists(spark, f"{model_dir}/neighbors/_SUCCESS"):
+        _delivery.train_delivery_time(m, model_dir)
+    return _delivery.predict_delivery_time(m, model_dir)
+
+
 null_profile = on_tables(_profiling.null_profile)
 value_histogram = on_tables(_profiling.value_histogram)
 correlation_matrix = on_tables(_profiling.correlation_matrix)
@@ -154,6 +166,7 @@ logistic_sentiment = on_tables(_sentiment.logistic_sentiment)
 forest_sentiment = on_tables(_sentiment.forest_sentiment)
 classification_report = on_tables(_sentiment.classification_report)
 confusion_matrix = on_tables(_sentiment.confusion_matrix)
+largest_coefficients = on_tables(_sentiment.largest_coefficients)
 top_coefficients = on_tables(_sentiment.top_coefficients)
 forest_importances = on_tables(_sentiment.forest_importances)
 compare_classifiers = on_tables(_sentiment.compare_classifiers)

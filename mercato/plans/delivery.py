@@ -386,8 +386,9 @@ def actual_vs_predicted_grid(m: Marketplace) -> DataFrame:
 def train_delivery_time(m: Marketplace, model_dir: str | None = None) -> DataFrame:
     """Fit all three regressors on training orders and report hold-out error.
 
-    When ``model_dir`` is given, the encoding, the least-squares coefficients
-    and the forest are saved there for later scoring.
+    When ``model_dir`` is given, the encoding, the least-squares coefficients,
+    the forest and the neighbours' rows are saved there for
+    :func:`predict_delivery_time`.
     """
     prep = prepare(m)
     coef = fit_least_squares(prep.train, prep.encoding.width)
@@ -403,9 +404,40 @@ def train_delivery_time(m: Marketplace, model_dir: str | None = None) -> DataFra
         m.spark.createDataFrame([(i, float(c)) for i, c in enumerate(coef)], "i int, coef double").write.mode(
             "overwrite").parquet(f"{model_dir}/linear")
         forest.write().overwrite().save(f"{model_dir}/forest")
+        prep.train.write.mode("overwrite").parquet(f"{model_dir}/neighbors")
     return regression_metrics_of({k: v.cache() for k, v in preds.items()})
 
 
+def saved_encoding(spark: SparkSession, path: str) -> Encoding:
+    """The encoding stored by :func:`train_delivery_time`."""
+    rows = spark.read.parquet(path).collect()  # one row per numeric feature and category
+    numeric = {r["feature"]: (r["median"], r["mean"], r["scale"]) for r in rows if r["kind"] == "numeric"}
+    slots = sorted((r["slot"], r["feature"], r["value"]) for r in rows if r["kind"] == "categorical")
+    return Encoding({f: numeric[f] for f in NUMERIC_FEATURES},
+                    {f: [value for _, feature, value in slots if feature == f] for f in CATEGORICAL_FEATURES})
+
+
+def predict_delivery_time(m: Marketplace, model_dir: str, approximate: bool = False) -> DataFrame:
+    """Delivery days by each model stored in ``model_dir``, for every delivered item; nothing is fitted.
+
+    ``approximate`` searches the neighbours by clusters, for large tables.
+    Returns ``order_id, order_item_id, linear, forest, knn``.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    features = delivery_features(m)
+    rows = features.select(*KEY, saved_encoding(m.spark, f"{model_dir}/encoding").encode(features).alias("features"))
+    weights = m.spark.read.parquet(f"{model_dir}/linear").orderBy("i").collect()  # one row per encoded feature
+    coef = np.array([r["coef"] for r in weights])
+    forest = RandomForestRegressionModel.load(f"{model_dir}/forest")
+    scored = forest.transform(rows.withColumn("_v", array_to_vector("features"))).select(
+        *KEY, predict_linear(rows, coef).alias("linear"), F.col("prediction").alias("forest"))
+    search = knn_ivf if approximate else knn_exact
+    near = search(m.spark.read.parquet(f"{model_dir}/neighbors"), rows, k=10)
+    return scored.join(near.select(*KEY, F.col("predicted").alias("knn")), KEY)
+
+
 # Reference SQL (DuckDB dialect).
 
 DELIVERY_BASE_SQL = """

@@ -276,3 +276,46 @@ def test_exact_neighbours_in_many_blocks_equal_brute_force(spark):
         zero = best[d[best] == 0]
         want = zero.mean() if len(zero) else (best / d[best]).sum() / (1 / d[best]).sum()
         assert abs(got[f"q{i:03d}"] - want) < 1e-9 and abs(also[f"q{i:03d}"] - want) < 1e-9
+
+
+def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
+    fit = delivery.fit_forest
+    monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
+    m = load_marketplace(spark, tiny)
+    reported = {r["model"]: r for r in delivery.train_delivery_time(m, workdir).collect()}
+    scored = delivery.predict_delivery_time(m, workdir)
+    held_out = delivery.prepare(m).test.select(*delivery.KEY, "target")
+    got = scored.join(held_out, delivery.KEY).toPandas()
+    assert scored.count() == delivery.delivery_features(m).count()
+    for model in delivery.MODELS:
+        assert reported[model]["test_rows"] == len(got)
+        assert abs(reported[model]["mae"] - (got[model] - got.target).abs().mean()) < 1e-9
+
+
+def test_coefficient_rankings(spark):
+    from types import SimpleNamespace
+
+    from pyspark.ml.linalg import DenseMatrix
+
+    weights = [[0.5, -2.0, 1.0], [0.0, 0.25, -0.25], [3.0, 0.0, -4.0]]
+    model = SimpleNamespace(coefficientMatrix=DenseMatrix(3, 3, sum(weights, []), True))
+    terms = ["aa", "bb", "cc"]
+    top = {(r["class_label"], r["direction"], r["rank"]): r["term"]
+           for r in sentiment.top_coefficients_of(model, terms, spark, 1).collect()}
+    largest = {(r["class_label"], r["rank"]): r["term"]
+               for r in sentiment.largest_coefficients_of(model, terms, spark, 2).collect()}
+    for label, highest, lowest, furthest in zip(
+            sentiment.CLASSES, ("cc", "bb", "aa"), ("bb", "cc", "cc"), (("bb", "cc"), ("bb", "cc"), ("cc", "aa"))):
+        assert (top[label, "highest", 1], top[label, "lowest", 1]) == (highest, lowest)
+        assert (largest[label, 1], largest[label, 2]) == furthest
+
+
+def test_tfidf_weights(spark):
+    rows = spark.createDataFrame([("r1", "o1", ["aa", "aa", "bb"]), ("r2", "o2", ["aa"]), ("r3", "o3", ["aa"])],
+                                 "review_id string, order_id string, tokens array<string>")
+    got = {(r["review_id"], r["term"]): r["weight"]
+           for r in sentiment.tfidf_long(rows, sentiment.vocabulary(rows), 3).collect()}
+    a, b = 2 * 1.0, math.log(4 / 2) + 1  # "aa" is in all three reviews, "bb" in one
+    norm = math.hypot(a, b)
+    assert abs(got["r1", "aa"] - a / norm) < 1e-12 and abs(got["r1", "bb"] - b / norm) < 1e-12
+    assert got["r2", "aa"] == 1.0
