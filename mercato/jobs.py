@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.plans import approx as _approx
 from mercato.plans import business
+from mercato.plans import cities as _cities
 from mercato.plans import customers as _customers
 from mercato.plans import delivery as _delivery
 from mercato.plans import orders as _orders
@@ -134,7 +135,7 @@ def train_delivery_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def predict_delivery_time(spark: SparkSession, base: str) -> DataFrame:
-    """Delivery days of every item by the models that :func:`train_delivery_time` keeps.
+    """Delivery days of every item still on its way by the models that :func:`train_delivery_time` keeps.
 
     Only where none are kept yet, they are fitted and kept first.
     """
@@ -213,6 +214,15 @@ def ingest_marketplace_tables(spark: SparkSession, base: str) -> DataFrame:
     """Validate and load the marketplace tables of ``base`` under the checkpoint root; returns the load report."""
     return _ingest.ingest_marketplace_tables(spark, base, table_path_of(spark, base, "ingest"))
 
+
 seller_summary = on_tables(_sellers.seller_summary)
 cohort_retention = on_tables(_customers.cohort_retention)
 category_monthly_sales = on_tables(_products.category_monthly_sales)
+seller_delivery_delays = on_tables(_sellers.seller_delivery_delays)
+segment_migration = on_tables(_customers.segment_migration)
+also_bought_products = on_tables(_products.also_bought_products)
+city_summary = on_tables(_cities.city_summary)
+delay_shares = on_tables(_profiling.delay_shares)
+review_scores_by_delay = on_tables(_sentiment.review_scores_by_delay)
+term_weight_ranking = on_tables(_sentiment.term_weight_ranking)
+crawl_queue = on_tables(_web.crawl_queue)

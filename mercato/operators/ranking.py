@@ -126,6 +126,19 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "_rn") ->
     return out.withColumn(name, F.col("_offset") + F.col("_pos") + 1).drop("_mid", "_pid", "_pos", "_offset")
 
 
+def group_ntile(df: DataFrame, group_col: str, order: list[Column], k: int, name: str) -> DataFrame:
+    """Add ``name`` = NTILE(k) in ``order`` within each group of ``group_col``.
+
+    Meant for few, large groups such as report dates: a group spans many
+    tasks, and one row per group is broadcast.
+    """
+    numbered = global_row_number(df, [F.col(group_col).asc(), *order], "_rn")
+    groups = numbered.groupBy(group_col).agg(F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    place = F.col("_rn") - F.col("_start") + 1
+    return numbered.join(F.broadcast(groups), group_col).withColumn(name, ntile_bucket(place, F.col("_n"), k)).drop(
+        "_rn", "_start", "_n")
+
+
 def exact_ntile(df: DataFrame, order: list[Column], k: int, name: str) -> DataFrame:
     """Add ``name`` = NTILE(k) over the whole table in ``order``, computed exactly
     and in parallel (see :func:`global_row_number`)."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import calendar_days
-from mercato.operators.ranking import exact_ntile
+from mercato.operators.ranking import exact_ntile, group_ntile
 from mercato.plans.orders import join_customers, order_item_values, person_orders
 from mercato.plans.business import order_payment_totals
 from mercato.sources.tables import Marketplace
@@ -267,19 +267,22 @@ def rfm_values(m: Marketplace, as_of: dt.date = AS_OF) -> DataFrame:
     )
 
 
+def _scored(values: DataFrame, ntile) -> DataFrame:
+    """``values`` with the three scores by ``ntile(df, order, name)`` and their digits as ``rfm_score``."""
+    key = F.col(PERSON).asc()
+    scored = ntile(values, [F.col("recency_days").desc(), key], "recency_score")
+    scored = ntile(scored, [F.col("frequency").asc(), key], "frequency_score")
+    scored = ntile(scored, [F.col("monetary").asc(), key], "monetary_score")
+    digits = [F.col(c).cast("string") for c in ("recency_score", "frequency_score", "monetary_score")]
+    return scored.withColumn("rfm_score", F.concat(*digits))
+
+
 def rfm_scores(m: Marketplace, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
     """RFM values and their exact equal-count quintile scores (5 is best)."""
-    values = rfm_values(m, as_of)
-    key = F.col(PERSON).asc()
-    scored = exact_ntile(values, [F.col("recency_days").desc(), key], k, "recency_score")
-    scored = exact_ntile(scored, [F.col("frequency").asc(), key], k, "frequency_score")
-    scored = exact_ntile(scored, [F.col("monetary").asc(), key], k, "monetary_score")
-    digits = F.concat(
-        *[F.col(c).cast("string") for c in ("recency_score", "frequency_score", "monetary_score")]
-    )
+    scored = _scored(rfm_values(m, as_of), lambda df, order, name: exact_ntile(df, order, k, name))
     return scored.select(
         PERSON, "recency_days", "frequency", "monetary",
-        "recency_score", "frequency_score", "monetary_score", digits.alias("rfm_score"),
+        "recency_score", "frequency_score", "monetary_score", "rfm_score",
     )
 
 
@@ -307,6 +310,43 @@ def rfm_segments(m: Marketplace, as_of: dt.date = AS_OF) -> DataFrame:
     return with_rfm_segment(rfm_scores(m, as_of)).select(PERSON, "rfm_score", "customer_segment")
 
 
+def segment_migration(
+    m: Marketplace, first: dt.date = dt.date(2016, 11, 1), last: dt.date = dt.date(2018, 9, 1)
+) -> DataFrame:
+    """Persons who move from one RFM segment to another between two month starts.
+
+    On the first day of every month from ``first`` to ``last``, persons are
+    segmented by the orders purchased before it. A person without a segment a
+    month earlier comes from ``New``. ``share`` is taken over all persons who
+    had the same segment before.
+
+    Orders are summed per person and month before they are spread over the
+    later dates.
+    """
+    ts = F.col("order_purchase_timestamp")
+    known_from = F.greatest(F.add_months(F.trunc(F.to_date(ts), "month"), 1), F.lit(first))
+    monthly = (
+        person_orders(m).select("order_id", PERSON, ts)
+        .join(order_payment_totals(m).select("order_id", "paid"), "order_id", "left")
+        .groupBy(PERSON, known_from.alias("_from"))
+        .agg(F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_orders"), F.sum("paid").alias("_paid"))
+        .where(F.col("_from") <= F.lit(last))
+    )
+    dates = F.sequence("_from", F.lit(last), F.make_ym_interval(F.lit(0), F.lit(1)))
+    values = monthly.withColumn("as_of", F.explode(dates)).groupBy("as_of", PERSON).agg(
+        F.datediff("as_of", F.to_date(F.max("_last"))).alias("recency_days"),
+        F.sum("_orders").alias("frequency"),
+        F.coalesce(F.sum("_paid"), F.lit(0)).cast(MONEY_SUM).alias("monetary"),
+    )
+    scored = _scored(values, lambda df, order, name: group_ntile(df, "as_of", order, 5, name))
+    before = F.lag("customer_segment").over(Window.partitionBy(PERSON).orderBy("as_of"))  # one row per month
+    moves = with_rfm_segment(scored).select(
+        "as_of", F.coalesce(before, F.lit("New")).alias("from_segment"), F.col("customer_segment").alias("to_segment"))
+    counts = moves.groupBy("as_of", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("persons"))
+    everyone = F.sum("persons").over(Window.partitionBy("as_of", "from_segment"))
+    return counts.withColumn("share", F.col("persons") / everyone)
+
+
 def acquisition_cohort(m: Marketplace) -> DataFrame:
     """Year, quarter and month of each person's first order."""
     first = person_orders(m).groupBy(PERSON).agg(F.min("order_purchase_timestamp").alias("_first"))
@@ -578,3 +618,30 @@ SELECT customer_unique_id, CAST(year(MIN(order_purchase_timestamp)) AS INTEGER)
   CAST(month(MIN(order_purchase_timestamp)) AS INTEGER) AS acquisition_month
 FROM po GROUP BY 1
 """
+
+SEGMENT_MIGRATION_SQL = """
+WITH dates AS (SELECT CAST(UNNEST(generate_series(DATE '2016-11-01', DATE '2018-09-01', INTERVAL 1 MONTH)) AS DATE) AS as_of),
+paid AS (SELECT order_id, SUM(payment_value) AS paid FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1),
+v AS (
+  SELECT as_of, customer_unique_id AS person, DATE_DIFF('day', CAST(MAX(order_purchase_timestamp) AS DATE), as_of) AS recency,
+    COUNT(*) AS frequency, COALESCE(SUM(paid), 0) AS monetary
+  FROM dates JOIN shop_orders ON order_purchase_timestamp < as_of JOIN customers USING (customer_id)
+    LEFT JOIN paid USING (order_id)
+  GROUP BY 1, 2),
+q AS (
+  SELECT as_of, person, NTILE(5) OVER (PARTITION BY as_of ORDER BY recency DESC, person) AS r,
+    NTILE(5) OVER (PARTITION BY as_of ORDER BY frequency, person) AS f,
+    NTILE(5) OVER (PARTITION BY as_of ORDER BY monetary, person) AS m
+  FROM v),
+s AS (
+  SELECT as_of, person, CASE WHEN r = 1 AND f = 1 AND m = 1 THEN 'Lost' WHEN r = 5 AND f = 5 AND m = 5 THEN 'Champions'
+    WHEN (r, f, m) IN ((5, 5, 4), (5, 4, 5), (4, 5, 5)) THEN 'Promising' WHEN r = 5 THEN 'Recent Customers'
+    WHEN f = 1 AND m = 1 THEN 'At Risk' ELSE 'Other' END AS segment
+  FROM q),
+moves AS (
+  SELECT b.as_of, COALESCE(a.segment, 'New') AS from_segment, b.segment AS to_segment
+  FROM s b LEFT JOIN s a ON a.person = b.person AND a.as_of = b.as_of - INTERVAL 1 MONTH)
+SELECT as_of, from_segment, to_segment, COUNT(*) AS persons,
+  COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY as_of, from_segment) AS share
+FROM moves GROUP BY 1, 2, 3
+"""

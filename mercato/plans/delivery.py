@@ -56,11 +56,14 @@ def delivery_base(m: Marketplace) -> DataFrame:
 
 
 def _labelled(m: Marketplace) -> DataFrame:
-    base = delivery_base(m).where(
+    return _with_days(delivery_base(m).where(
         F.col("order_delivered_customer_date").isNotNull() & F.col("order_delivered_carrier_date").isNotNull()
-    )
+    ))
+
+
+def _with_days(items: DataFrame) -> DataFrame:
     purchase = F.col("order_purchase_timestamp")
-    return base.withColumns({
+    return items.withColumns({
         "actual_delivery_time": fractional_days(F.col("order_delivered_customer_date"), purchase),
         "estimated_delivery_time": fractional_days(F.col("order_estimated_delivery_date"), purchase),
         "time_to_carrier": fractional_days(F.col("order_delivered_carrier_date"), purchase),
@@ -83,6 +86,10 @@ def _finite(c: Column) -> Column:
 
 def delivery_features(m: Marketplace) -> DataFrame:
     """Calendar, shipment and product features with the delivery target."""
+    return _features_of(_labelled(m))
+
+
+def _features_of(items: DataFrame) -> DataFrame:
     ts = F.col("order_purchase_timestamp")
     dow = F.weekday(ts)
     weight = F.col("product_weight_g")
@@ -91,7 +98,7 @@ def delivery_features(m: Marketplace) -> DataFrame:
         F.col("product_length_cm").cast("bigint") * F.col("product_height_cm").cast("bigint")
         * F.col("product_width_cm").cast("bigint")
     )
-    return _labelled(m).select(
+    return items.select(
         *KEY,
         F.hour(ts).alias("purchase_hour"),
         F.dayofmonth(ts).alias("purchase_day"),
@@ -418,24 +425,37 @@ def saved_encoding(spark: SparkSession, path: str) -> Encoding:
 
 
 def predict_delivery_time(m: Marketplace, model_dir: str, approximate: bool = False) -> DataFrame:
-    """Delivery days by each model stored in ``model_dir``, for every delivered item; nothing is fitted.
+    """Delivery days of every item still on its way, by each model stored in ``model_dir``.
+
+    See :func:`score_items`; ``estimated_delivery_time`` is what the customer was promised.
+    """
+    on_its_way = (F.col("order_status") == "shipped") & F.col("order_delivered_customer_date").isNull()
+    features = _features_of(_with_days(delivery_base(m).where(on_its_way)))
+    scored = score_items(features, model_dir, approximate)
+    return features.select(*KEY, "estimated_delivery_time").join(scored, KEY)
+
+
+def score_items(features: DataFrame, model_dir: str, approximate: bool = False) -> DataFrame:
+    """Delivery days by each model stored in ``model_dir``; nothing is fitted.
 
-    ``approximate`` searches the neighbours by clusters, for large tables.
-    Returns ``order_id, order_item_id, linear, forest, knn``.
+    ``features`` has the columns of :func:`delivery_features`; the target is
+    not read. ``approximate`` searches the neighbours by clusters, for large
+    tables. Returns ``order_id, order_item_id, predicted_linear,
+    predicted_forest, predicted_knn``.
     """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import RandomForestRegressionModel
 
-    features = delivery_features(m)
-    rows = features.select(*KEY, saved_encoding(m.spark, f"{model_dir}/encoding").encode(features).alias("features"))
-    weights = m.spark.read.parquet(f"{model_dir}/linear").orderBy("i").collect()  # one row per encoded feature
+    spark = features.sparkSession
+    rows = features.select(*KEY, saved_encoding(spark, f"{model_dir}/encoding").encode(features).alias("features"))
+    weights = spark.read.parquet(f"{model_dir}/linear").orderBy("i").collect()  # one row per encoded feature
     coef = np.array([r["coef"] for r in weights])
     forest = RandomForestRegressionModel.load(f"{model_dir}/forest")
     scored = forest.transform(rows.withColumn("_v", array_to_vector("features"))).select(
-        *KEY, predict_linear(rows, coef).alias("linear"), F.col("prediction").alias("forest"))
+        *KEY, predict_linear(rows, coef).alias("predicted_linear"), F.col("prediction").alias("predicted_forest"))
     search = knn_ivf if approximate else knn_exact
-    near = search(m.spark.read.parquet(f"{model_dir}/neighbors"), rows, k=10)
-    return scored.join(near.select(*KEY, F.col("predicted").alias("knn")), KEY)
+    near = search(spark.read.parquet(f"{model_dir}/neighbors"), rows, k=10)
+    return scored.join(near.select(*KEY, F.col("predicted").alias("predicted_knn")), KEY)
 
 
 # Reference SQL (DuckDB dialect).

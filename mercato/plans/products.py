@@ -18,6 +18,7 @@ from mercato.functions.dates import calendar_days
 from mercato.operators.ranking import null_safe_join, percentile_from_counts, rank_counts
 from mercato.plans.customers import top_value
 from mercato.plans.orders import join_customers, order_history, person_orders
+from mercato.session import reliable_checkpoint
 from mercato.sources.tables import Marketplace
 
 MONEY_SUM = "decimal(22,2)"
@@ -172,11 +173,8 @@ def product_reviews(m: Marketplace) -> DataFrame:
 
 
 def product_pricing(m: Marketplace) -> DataFrame:
-    """Lowest and highest sale price and the mean price per kilogram.
-
-    Every stored item row counts here, exact repeats included.
-    """
-    agg = m.raw("order_items").groupBy("product_id").agg(
+    """Lowest and highest sale price and the mean price per kilogram."""
+    agg = m.items.groupBy("product_id").agg(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg(F.col("price").cast("double")).alias("_avg"),
@@ -289,6 +287,32 @@ def product_loyalty(m: Marketplace) -> DataFrame:
     return _catalogue(m).join(repeat, "product_id", "left").join(first, "product_id", "left")
 
 
+def also_bought_products(m: Marketplace) -> DataFrame:
+    """Pairs of products that some person bought both of, with shares and lift.
+
+    Persons are known customers; how often or in which order they bought does
+    not count. Every pair is listed once, the smaller id first.
+    """
+    bought = person_orders(m).select("order_id", PERSON).join(
+        m.items.select("order_id", "product_id"), "order_id").select(PERSON, "product_id").distinct()
+    bought = reliable_checkpoint(bought)
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    pairs = (
+        bought.withColumnRenamed("product_id", "product_a").join(bought.withColumnRenamed("product_id", "product_b"), PERSON)
+        .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("both_buyers"))
+    )
+    persons = bought.agg(F.count_distinct(PERSON)).scalar().cast("double")
+    return (
+        pairs.join(buyers.toDF("product_a", "buyers_a"), "product_a").join(buyers.toDF("product_b", "buyers_b"), "product_b")
+        .select(
+            "product_a", "product_b", "both_buyers", "buyers_a", "buyers_b",
+            _ratio(F.col("both_buyers"), F.col("buyers_a")).alias("share_a_to_b"),
+            _ratio(F.col("both_buyers"), F.col("buyers_b")).alias("share_b_to_a"),
+            (F.col("both_buyers") * persons / (F.col("buyers_a") * F.col("buyers_b"))).alias("lift"),
+        )
+    )
+
+
 def product_relative_price(m: Marketplace) -> DataFrame:
     """Mean sale price over the mean unit price of the category."""
     price = F.col("price").cast("double")
@@ -499,7 +523,7 @@ LEFT JOIN o ON o.product_id = p.product_id AND s.product_id IS NOT NULL
 
 PRODUCT_PRICING_SQL = """
 WITH a AS (SELECT product_id, MIN(price) AS min_price, MAX(price) AS max_price, AVG(CAST(price AS DOUBLE)) AS av
-           FROM order_items GROUP BY 1)
+           FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1)
 SELECT p.product_id, a.min_price, a.max_price,
   CASE WHEN p.product_weight_g > 0 THEN a.av / p.product_weight_g * 1000 END AS price_per_kg
 FROM products p LEFT JOIN a ON a.product_id = p.product_id
@@ -631,3 +655,14 @@ FROM products p LEFT JOIN category_translation t ON t.product_category_name = p.
 WHERE p.product_category_name IS NOT NULL
 GROUP BY 1, 2
 """
+
+ALSO_BOUGHT_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT customer_unique_id AS person, product_id
+           FROM customers JOIN shop_orders USING (customer_id) JOIN order_items USING (order_id)),
+n AS (SELECT product_id, COUNT(*) AS buyers FROM b GROUP BY 1),
+pairs AS (SELECT x.product_id AS a, y.product_id AS b, COUNT(*) AS c
+          FROM b x JOIN b y ON x.person = y.person AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT a, pairs.b, c, na.buyers, nb.buyers, c / na.buyers, c / nb.buyers,
+  CAST(c AS DOUBLE) * (SELECT COUNT(DISTINCT person) FROM b) / (na.buyers * nb.buyers)
+FROM pairs JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = pairs.b
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import calendar_days
+from mercato.operators.ranking import with_rank_counts
+from mercato.plans.orders import order_delivery_metrics
 from mercato.plans.products import sales
 from mercato.sources.tables import Marketplace
 
@@ -24,6 +26,24 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def seller_delivery_delays(m: Marketplace) -> DataFrame:
+    """Sellers ranked by the share of their delivered orders that came late, then by mean delay.
+
+    An order counts once for every seller with an item in it. Early orders
+    have negative delays. Equal sellers share a rank.
+    """
+    late = order_delivery_metrics(m).where(F.col("actual_delivery_time_days").isNotNull())
+    pairs = m.items.select("order_id", "seller_id").distinct().join(late, "order_id")
+    delays = pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(F.col("delivery_delay_days") > 0).alias("late_orders"),
+        F.avg("delivery_delay_days").alias("avg_delay_days"),
+    ).withColumn("late_share", _ratio(F.col("late_orders"), F.col("delivered_orders")))
+    ranked = with_rank_counts(delays.withColumn("_late", F.struct("late_share", "avg_delay_days")), [], "_late")
+    return ranked.select("seller_id", "delivered_orders", "late_orders", "late_share", "avg_delay_days",
+                         (F.col("_greater") + 1).alias("lateness_rank"))
+
+
 def seller_summary(m: Marketplace) -> DataFrame:
     """One row per seller: sales, reach, delivery and review figures."""
     rows = sales(m).join(m.customers.select("customer_id", PERSON, "customer_state"), "customer_id", "left")
@@ -97,3 +117,12 @@ SELECT x.seller_id, x.seller_state, COALESCE(v.total_orders, 0) AS total_orders,
   v.first_sale_date, v.last_sale_date, d.avg_delivery_time, d.on_time_delivery_rate, r.avg_review_score
 FROM sellers x LEFT JOIN v USING (seller_id) LEFT JOIN d USING (seller_id) LEFT JOIN r USING (seller_id)
 """
+
+SELLER_DELIVERY_DELAYS_SQL = """
+WITH d AS (
+  SELECT seller_id, DATE_DIFF('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) AS delay
+  FROM (SELECT DISTINCT order_id, seller_id FROM order_items) JOIN shop_orders USING (order_id)
+  WHERE order_delivered_customer_date IS NOT NULL),
+s AS (SELECT seller_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE delay > 0) AS late, AVG(delay) AS mean FROM d GROUP BY 1)
+SELECT seller_id, n, late, late / n, mean, RANK() OVER (ORDER BY late / n DESC, mean DESC) FROM s
+"""

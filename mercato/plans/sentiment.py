@@ -362,11 +362,22 @@ def term_weights(model, terms: list[str], spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "class_label string, term string, weight double")
 
 
+def ranked_weights_of(model, terms: list[str], spark: SparkSession) -> DataFrame:
+    """Per class all terms, those with the logistic weight furthest from zero first (ties by term)."""
+    place = F.row_number().over(Window.partitionBy("class_label").orderBy(F.abs("weight").desc(), "term"))
+    return term_weights(model, terms, spark).select("class_label", place.alias("rank"), "term", "weight")
+
+
+def term_weight_ranking(m: Marketplace) -> DataFrame:
+    """How much each vocabulary term weighs for or against each sentiment class."""
+    td = text_data(m)
+    fm, terms = feature_pipeline(td)
+    return ranked_weights_of(fit_logistic(td, fm), terms, m.spark)
+
+
 def largest_coefficients_of(model, terms: list[str], spark: SparkSession, k: int = 10) -> DataFrame:
     """Per class the k logistic weights furthest from zero, of either sign (ties by term)."""
-    place = F.row_number().over(Window.partitionBy("class_label").orderBy(F.abs("weight").desc(), "term"))
-    return term_weights(model, terms, spark).select(
-        "class_label", place.alias("rank"), "term", "weight").where(F.col("rank") <= k)
+    return ranked_weights_of(model, terms, spark).where(F.col("rank") <= k)
 
 
 def largest_coefficients(m: Marketplace, k: int = 10) -> DataFrame:
@@ -547,6 +558,24 @@ def review_sample(m: Marketplace, n: int = 1000, seed: str = "42") -> DataFrame:
     return sample_exact(rows, RKEY, n, seed)
 
 
+def review_scores_by_delay(m: Marketplace) -> DataFrame:
+    """Review scores and share of negative reviews by the days an order came late (negative: early).
+
+    Reviews are summed per order first, so that a common delay costs little.
+    """
+    from mercato.plans.orders import order_delivery_metrics
+
+    score = F.col("review_score")
+    per_order = m.reviews.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count(score).alias("_scored"), F.sum(score).alias("_sum"),
+        F.count_if(sentiment_of(score) == "negative").alias("_negative"))
+    delivered = order_delivery_metrics(m).where(F.col("actual_delivery_time_days").isNotNull())
+    return delivered.join(per_order, "order_id").groupBy(F.col("delivery_delay_days").alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("reviews").alias("reviews"),
+        F.try_divide(F.sum("_sum").cast("double"), F.sum("_scored").cast("double")).alias("avg_review_score"),
+        (F.sum("_negative") / F.sum("reviews")).alias("negative_share"))
+
+
 def value_shares(m: Marketplace) -> DataFrame:
     """Count and share of each sentiment label over all reviews."""
     from mercato.plans.profiling import shares
@@ -573,3 +602,10 @@ WHERE review_comment_message IS NOT NULL
 ORDER BY md5(review_id || order_id || '42'), review_id, order_id
 LIMIT 1000
 """
+
+REVIEW_SCORES_BY_DELAY_SQL = """
+SELECT DATE_DIFF('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE)) AS delay_days,
+  COUNT(DISTINCT order_id) AS orders, COUNT(*) AS reviews, AVG(review_score) AS avg_review_score,
+  COUNT(*) FILTER (WHERE review_score < 3) / COUNT(*) AS negative_share
+FROM shop_orders JOIN order_reviews USING (order_id) WHERE order_delivered_customer_date IS NOT NULL GROUP BY 1
+"""

@@ -212,6 +212,49 @@ def extract_links(m: Marketplace, within: str = "product-block") -> DataFrame:
     return links_within(latest_pages(m), within)
 
 
+_TARGETS = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType())])
+
+
+def _host(url: str) -> str | None:
+    """Lower-case host of an http or https address; None for any other."""
+    try:
+        parts = urlparse(url)
+        return parts.hostname if parts.scheme in ("http", "https") else None
+    except ValueError:
+        return None
+
+
+def own_site_links(pages: DataFrame) -> DataFrame:
+    """``page_id, url`` for each different address on its own host that a page links to, without fragments."""
+
+    def per_page(pid, url, root):
+        found = set()
+        for node in root.find_all("a"):
+            href = (node.attrs.get("href") or "").strip()
+            target = None if not href or href.startswith("#") else _absolute(url, href)
+            host = _host(target) if target else None
+            if host and host == _host(url):
+                found.add(target.split("#", 1)[0])
+        return [(pid, target) for target in sorted(found)]
+
+    return _extract(pages, per_page, _TARGETS)
+
+
+def crawl_queue(m: Marketplace) -> DataFrame:
+    """Addresses still to be fetched: linked from stored pages or tried before, but never stored.
+
+    ``last_status`` is the status of the latest failed fetch. Malformed links
+    and pages that can't be parsed are skipped on their own.
+    """
+    linked = own_site_links(latest_pages(m)).groupBy("url").agg(F.count(F.lit(1)).alias("linking_pages"))
+    fetched = m.pages.groupBy("url").agg(
+        F.count(F.lit(1)).alias("failed_fetches"), F.count("html").alias("_stored"),
+        F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status"))
+    return fetched.join(linked, "url", "full").where(F.coalesce("_stored", F.lit(0)) == 0).select(
+        "url", F.coalesce("linking_pages", F.lit(0)).alias("linking_pages"),
+        F.coalesce("failed_fetches", F.lit(0)).alias("failed_fetches"), "last_status")
+
+
 # ---------------------------------------------------------- search results
 
 _RESULTS = T.StructType([

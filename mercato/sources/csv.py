@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 # survive a write and a read back; a UTF-8 byte-order mark and CRLF line
 # ends are accepted on read.
 READ_OPTIONS = dict(header=True, multiLine=True, escape='"', quote='"', encoding="UTF-8")
-WRITE_OPTIONS = dict(header=True, escape='"', quote='"', encoding="UTF-8", quoteAll=True)
+WRITE_OPTIONS = dict(header=True, escape='"', quote='"', encoding="UTF-8", quoteAll=True,
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, keep_empty: bool = True) -> DataFrame:

@@ -12,8 +12,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mercato.sources.tables import MARKETPLACE_TABLES, load_table
+from mercato.sources.csv import read_csv
+from mercato.sources.tables import MARKETPLACE_TABLES, SCHEMAS, load_table
 
 REQUIRED: dict[str, list[str]] = {
     "customers": ["customer_id"],
@@ -47,15 +49,35 @@ def reject_reason(table: str) -> Column:
     return reason
 
 
+def _rows_with_reason(spark: SparkSession, source: str, name: str, file_format: str) -> DataFrame:
+    """The rows of a table and ``reject_reason``.
+
+    CSV fields are read as text first, so that one that does not fit its
+    column's type is told from an empty one.
+    """
+    if file_format != "csv":
+        return load_table(spark, source, name, file_format).withColumn("reject_reason", reject_reason(name))
+    fields = SCHEMAS[name].fields
+    texts = T.StructType([T.StructField(f"text_{f.name}", T.StringType()) for f in fields])
+    rows = read_csv(spark, os.path.join(source, f"{name}.csv"), texts, keep_empty=False).withColumns(
+        {f.name: F.col(f"text_{f.name}").try_cast(f.dataType) for f in fields})
+    unfit = [F.when(F.col(f"text_{f.name}").isNotNull() & F.col(f.name).isNull(),
+                    F.concat(F.lit(f"{f.name} is no {f.dataType.simpleString()}: "), F.col(f"text_{f.name}")))
+             for f in fields]
+    return rows.select(*[f.name for f in fields], F.coalesce(*unfit, reject_reason(name)).alias("reject_reason"))
+
+
 def ingest_marketplace_tables(spark: SparkSession, source: str, target: str, file_format: str = "parquet") -> DataFrame:
     """Load, validate and write the eight tables from ``source`` (Parquet or CSV) into ``target``.
 
     Writes ``target/clean/<table>``, ``target/quarantine/<table>`` (with a
-    ``reject_reason`` column) and ``target/report``; returns the report.
+    ``reject_reason`` column) and ``target/report``; returns the report. For
+    CSV it also counts the characters of all texts written, to be compared
+    with the sender's count.
     """
     counts = {}
     for name in MARKETPLACE_TABLES:
-        raw = load_table(spark, source, name, file_format).withColumn("reject_reason", reject_reason(name))
+        raw = _rows_with_reason(spark, source, name, file_format)
         raw.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
             os.path.join(target, "quarantine", name))
         accepted = raw.where(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -73,12 +95,16 @@ def ingest_marketplace_tables(spark: SparkSession, source: str, target: str, fil
             keys = clean[parent].select(F.col(pcol).alias(f"_p_{col}")).distinct().withColumn(f"_has_{col}", F.lit(True))
             written = written.join(keys, written[col] == keys[f"_p_{col}"], "left")
             orphan = orphan | F.col(f"_has_{col}").isNull()
-        stats = written.agg(F.count(F.lit(1)).alias("rows_written"), F.count_if(orphan).alias("orphan_rows"))
+        texts = [F.coalesce(F.char_length(f.name), F.lit(0)).cast("long")
+                 for f in SCHEMAS[name].fields if f.dataType == T.StringType()]
+        stats = written.agg(F.count(F.lit(1)).alias("rows_written"), F.count_if(orphan).alias("orphan_rows"),
+                            F.coalesce(F.sum(sum(texts, F.lit(0))), F.lit(0)).alias("text_characters"))
         row = counts[name].select(
             F.lit(name).alias("table_name"), "rows_read", "rows_rejected",
             (F.col("rows_read") - F.col("rows_rejected") - stats.select("rows_written").scalar()).alias("rows_repeated"),
             stats.select("rows_written").scalar().alias("rows_written"),
             stats.select("orphan_rows").scalar().alias("orphan_rows"),
+            *([stats.select("text_characters").scalar().alias("text_characters")] if file_format == "csv" else []),
         )
         report = row if report is None else report.unionByName(row)
     report.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "report"))

@@ -283,13 +283,19 @@ def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir,
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
     m = load_marketplace(spark, tiny)
     reported = {r["model"]: r for r in delivery.train_delivery_time(m, workdir).collect()}
-    scored = delivery.predict_delivery_time(m, workdir)
+    scored = delivery.score_items(delivery.delivery_features(m), workdir)
     held_out = delivery.prepare(m).test.select(*delivery.KEY, "target")
     got = scored.join(held_out, delivery.KEY).toPandas()
     assert scored.count() == delivery.delivery_features(m).count()
     for model in delivery.MODELS:
         assert reported[model]["test_rows"] == len(got)
-        assert abs(reported[model]["mae"] - (got[model] - got.target).abs().mean()) < 1e-9
+        assert abs(reported[model]["mae"] - (got[f"predicted_{model}"] - got.target).abs().mean()) < 1e-9
+    waiting = delivery.predict_delivery_time(m, workdir).toPandas()
+    expected = delivery.delivery_base(m).where("order_status = 'shipped' and order_delivered_customer_date is null")
+    targets = delivery.prepare(m).train.toPandas().target
+    assert len(waiting) == expected.count() > 0 and waiting.notna().all(axis=None)
+    for model in ("predicted_forest", "predicted_knn"):
+        assert waiting[model].between(targets.min() - 1e-9, targets.max() + 1e-9).all()
 
 
 def test_coefficient_rankings(spark):

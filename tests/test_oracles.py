@@ -23,18 +23,22 @@ MODULES = {
         "customer_order_metrics", "purchase_cadence", "customer_value", "customer_product_mix",
         "customer_payment_behavior", "customer_review_behavior", "customer_delivery_experience",
         "customer_seller_affinity", "rfm_scores", "rfm_segments", "acquisition_cohort", "cohort_retention",
+        "segment_migration",
     ],
-    "mercato.plans.sellers": ["seller_summary"],
+    "mercato.plans.sellers": ["seller_summary", "seller_delivery_delays"],
+    "mercato.plans.cities": ["city_summary"],
     "mercato.plans.products": [
         "product_sales", "product_seller_stats", "product_customer_reach", "product_reviews", "product_pricing",
         "product_price_trend", "product_monthly_trends", "product_category_standing", "product_loyalty",
         "product_relative_price", "product_delivery", "category_names_english", "category_monthly_sales",
+        "also_bought_products",
     ],
     "mercato.plans.delivery": ["delivery_base", "delivery_labels", "delivery_features", "delivery_feature_encoding"],
     "mercato.plans.profiling": [
         "value_histogram", "null_profile", "category_delivery_means", "correlation_matrix", "target_correlations",
+        "delay_shares",
     ],
-    "mercato.plans.sentiment": ["review_sentiment_labels", "value_shares", "review_sample"],
+    "mercato.plans.sentiment": ["review_sentiment_labels", "value_shares", "review_sample", "review_scores_by_delay"],
     "mercato.plans.web": ["latest_page_fetch"],
 }
 

@@ -4,7 +4,7 @@ import os
 
 from mercato.sources.csv import write_csv
 from mercato.sources.ingest import ingest_marketplace_tables
-from mercato.sources.tables import MARKETPLACE_TABLES, load_marketplace, load_table
+from mercato.sources.tables import MARKETPLACE_TABLES, SCHEMAS, load_marketplace, load_table
 
 
 def test_csv_tables_load_like_parquet(spark, odd, workdir):
@@ -13,6 +13,28 @@ def test_csv_tables_load_like_parquet(spark, odd, workdir):
         write_csv(load_table(spark, odd, name), os.path.join(source, f"{name}.csv"))
     want = ingest_marketplace_tables(spark, odd, os.path.join(workdir, "a")).collect()
     got = ingest_marketplace_tables(spark, source, os.path.join(workdir, "b"), "csv").collect()
-    assert sorted(got) == sorted(want)
+    assert sorted(r[:-1] for r in got) == sorted(map(tuple, want))
+    for row in got:
+        clean = spark.read.parquet(os.path.join(workdir, "a", "clean", row["table_name"]))
+        texts = [c for c, kind in clean.dtypes if kind == "string"]
+        assert row["text_characters"] == sum(len(v) for r in clean.select(texts).collect() for v in r if v is not None)
     orders, stored = load_marketplace(spark, source, "csv").orders, load_marketplace(spark, odd).orders
     assert orders.exceptAll(stored).isEmpty() and stored.exceptAll(orders).isEmpty()
+
+
+def test_csv_texts_return_unchanged_and_unfit_values_are_rejected(spark, workdir):
+    source, target = os.path.join(workdir, "csv"), os.path.join(workdir, "out")
+    for name in MARKETPLACE_TABLES:
+        write_csv(spark.createDataFrame([], SCHEMAS[name]), os.path.join(source, f"{name}.csv"))
+    # Made up for the test: every character that a CSV reader may change.
+    text = ' two\r\nlines\n\t"quoted", \\back\\ \u00a0ação 😀\\ '
+    rows = [("r1", "o1", "5", text), ("r2", "o1", "five", "x"), ("r3", "o1", "", ""), ("r4", "o1", "9", "x")]
+    reviews = spark.createDataFrame(rows, "review_id string, order_id string, review_score string, title string").selectExpr(
+        "*", "title as message", "'2018-01-02 00:00:00' as created", "'2018-01-02 00:00:00' as answered")
+    write_csv(reviews, os.path.join(source, "order_reviews.csv"))
+    report = ingest_marketplace_tables(spark, source, target, "csv").where("table_name = 'order_reviews'").first()
+    assert report[1:] == (4, 2, 0, 2, 2, 2 * len(text) + 8)
+    clean = {r["review_id"]: r for r in spark.read.parquet(f"{target}/clean/order_reviews").collect()}
+    assert clean["r1"]["review_comment_message"] == text and clean["r3"]["review_comment_message"] is None
+    reasons = {r["review_id"]: r["reject_reason"] for r in spark.read.parquet(f"{target}/quarantine/order_reviews").collect()}
+    assert reasons == {"r2": "review_score is no int: five", "r4": "review_score out of range"}

@@ -4,6 +4,7 @@ import datetime as dt
 
 from mercato.plans import web
 from mercato.sources.tables import SCHEMAS, from_frames
+from tests.frames import marketplace
 
 NOW = dt.datetime(2018, 5, 1)
 SHOP = "https://www.lojabrilho.example/"
@@ -142,3 +143,17 @@ def test_prices_with_signs_and_decimals(spark):
     got = spark.createDataFrame([("-5,00",), ("56,901",), ("R$ 1.234,56",), ("",), ("sob consulta",)], "p string").select(
         web.parse_price("p").alias("v")).collect()
     assert [None if r["v"] is None else str(r["v"]) for r in got] == ["-5.00", "56.90", "1234.56", None, None]
+
+
+def test_crawl_queue(spark):
+    day = dt.datetime(2018, 1, 1)
+    links = """<a href="/b#top">b</a><a href="/b">b</a><a href="http://[">bad</a><a href="#x">x</a>
+        <a href="HTTPS://A.example/c">c</a><a href="https://other.example/d">d</a><a href="mailto:x@a.example">m</a><a href="/">home</a>"""
+    pages = [
+        (1, "https://a.example/", day, 200, links), (2, "https://a.example/b", day, 500, None),
+        (3, "https://a.example/b", day + dt.timedelta(1), 404, None), (4, "https://a.example/e", day, 503, None),
+        (5, "https://a.example/f", day, 500, None), (6, "https://a.example/f", day, 200, '<a href="/b">b</a>'),
+    ]
+    got = {tuple(r) for r in web.crawl_queue(marketplace(spark, store_pages=pages)).collect()}
+    assert got == {("https://a.example/b", 2, 2, 404), ("https://A.example/c", 1, 0, None),
+                   ("https://a.example/e", 0, 1, 503)}
