@@ -356,8 +356,13 @@ def confusion_matrix(m: Marketplace) -> DataFrame:
 
 
 def term_weights(model, terms: list[str], spark: SparkSession) -> DataFrame:
-    """Logistic weight of each term in each class."""
+    """Logistic weight of each term in each class; those of one term add up to 0.
+
+    Adding a number to a term's weights in all classes changes no prediction,
+    so they are given relative to their mean.
+    """
     coef = model.coefficientMatrix.toArray()  # classes x vocabulary: bounded by max_features
+    coef = coef - coef.mean(axis=0)
     rows = [(CLASSES[ci], t, float(w)) for ci in range(coef.shape[0]) for t, w in zip(terms, coef[ci])]
     return spark.createDataFrame(rows, "class_label string, term string, weight double")
 

@@ -303,7 +303,7 @@ def test_coefficient_rankings(spark):
 
     from pyspark.ml.linalg import DenseMatrix
 
-    weights = [[0.5, -2.0, 1.0], [0.0, 0.25, -0.25], [3.0, 0.0, -4.0]]
+    weights = [[0.5, -2.0, 1.0], [0.0, 0.35, -0.25], [3.0, 0.0, -4.0]]
     model = SimpleNamespace(coefficientMatrix=DenseMatrix(3, 3, sum(weights, []), True))
     terms = ["aa", "bb", "cc"]
     top = {(r["class_label"], r["direction"], r["rank"]): r["term"]
@@ -311,9 +311,12 @@ def test_coefficient_rankings(spark):
     largest = {(r["class_label"], r["rank"]): r["term"]
                for r in sentiment.largest_coefficients_of(model, terms, spark, 2).collect()}
     for label, highest, lowest, furthest in zip(
-            sentiment.CLASSES, ("cc", "bb", "aa"), ("bb", "cc", "cc"), (("bb", "cc"), ("bb", "cc"), ("cc", "aa"))):
+            sentiment.CLASSES, ("cc", "bb", "aa"), ("bb", "aa", "cc"), (("cc", "bb"), ("aa", "bb"), ("cc", "aa"))):
         assert (top[label, "highest", 1], top[label, "lowest", 1]) == (highest, lowest)
         assert (largest[label, 1], largest[label, 2]) == furthest
+    every = sentiment.ranked_weights_of(model, terms, spark).toPandas()
+    assert sorted(every["rank"]) == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+    assert (every.groupby("term").weight.sum().abs() < 1e-12).all()
 
 
 def test_tfidf_weights(spark):
