@@ -22,13 +22,13 @@ _WINDOWS_DDL = "id long, content long, line int, end_line int, window long, fing
 
 
 def line_windows(data: np.ndarray, texts: np.ndarray, words, passage_words: int) -> tuple[np.ndarray, ...]:
-    """The windows of some texts: at each line, the fewest lines that hold ``passage_words`` words.
+    """The windows of some texts: from each line on, and up to each line, the fewest lines that hold ``passage_words`` words.
 
     ``texts`` has the byte position at which each text begins, and the end.
     Lines without words don't count. Returns per window: number of its text,
     line number of its first line and after its last one, hash of its lines,
-    the least line hash in it (its fingerprint), and whether the window before
-    chose the same line.
+    the least line hash in it (its fingerprint), and 1 if it is the first
+    window to choose that line, else 0.
     """
     n = len(words.hashes)
     if not n:
@@ -47,7 +47,10 @@ def line_windows(data: np.ndarray, texts: np.ndarray, words, passage_words: int)
     ends = np.searchsorted(begins, begins[:-1] + passage_words)
     last_of_text = np.searchsorted(text, text, side="right")
     start = np.flatnonzero((ends <= last_of_text) & (ends <= len(lines)))
-    end = ends[start]
+    back = np.searchsorted(begins, begins[1:] - passage_words, side="right") - 1
+    up_to = np.flatnonzero(back >= np.searchsorted(text, text))
+    up_to = up_to[ends[back[up_to]] != up_to + 1]  # the others are there already
+    start, end = np.append(start, back[up_to]), np.append(ends[start], up_to + 1)
     if not len(start):
         return (np.zeros(0, np.int64),) * 6
     base = np.uint64(0x9E3779B97F4A7C15)
@@ -59,8 +62,9 @@ def line_windows(data: np.ndarray, texts: np.ndarray, words, passage_words: int)
     ranked = lines & ~places | places - (np.arange(len(lines), dtype=np.uint64) & places)
     ranked = np.minimum.reduceat(np.append(ranked, np.uint64(2**64 - 1)), np.ravel(np.column_stack([start, end])))[::2]
     place = start + ((places - (ranked & places)).astype(np.int64) - start & int(places))
-    same = np.append(0, place[1:] == place[:-1]).astype(np.int64)
-    return text[start], number[start], number[end - 1] + 1, window, lines[place], same
+    chosen = np.zeros(len(place), dtype=np.int64)
+    chosen[np.unique(place, return_index=True)[1]] = 1
+    return text[start], number[start], number[end - 1] + 1, window, lines[place], chosen
 
 
 def _windows(passage_words: int):
@@ -71,29 +75,41 @@ def _windows(passage_words: int):
             for first, end, words in word_runs(data, offsets):
                 lo, hi = offsets[first], offsets[end]
                 words.starts = words.starts - lo
-                text, line, end_line, window, least, same = line_windows(
+                text, line, end_line, window, least, chosen = line_windows(
                     data[lo:hi], offsets[first:end + 1] - lo, words, passage_words)
                 at = pa.array(text + first)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(at), contents.take(at), pa.array(line.astype(np.int32)), pa.array(end_line.astype(np.int32)),
                      pa.array(window.astype(np.uint64).view(np.int64)), pa.array(least.astype(np.uint64).view(np.int64)),
-                     pa.array((1 - same).astype(np.int32))], schema=_WINDOWS)
+                     pa.array(chosen.astype(np.int32))], schema=_WINDOWS)
 
     return run
 
 
+def whole_runs(windows: Column) -> Column:
+    """Sorted ``line, end_line`` pairs, those that overlap or touch joined to one."""
+
+    def add(runs: Column, window: Column) -> Column:
+        last = F.element_at(runs, -1)
+        joined = F.struct(last["line"].alias("line"), F.greatest(last["end_line"], window["end_line"]).alias("end_line"))
+        return F.when(window["line"] <= last["end_line"], F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(joined))).otherwise(
+            F.concat(runs, F.array(window)))
+
+    return F.aggregate(F.slice(windows, 2, F.size(windows)), F.slice(windows, 1, 1), add)
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Runs of lines that occur earlier, in a document of smaller id or higher up in the same one.
 
-    1. At every line, a window takes the fewest lines that hold
-       ``passage_words`` words. The window's least line hash is its
-       fingerprint. A passage of that many words is found wherever it occurs,
-       as its first window chooses the same line everywhere.
+    1. From every line on, and up to every line, a window takes the fewest
+       lines that hold ``passage_words`` words. The windows inside a passage
+       of that many words cover all its lines. A window's least line hash is
+       its fingerprint, which is the same wherever the window occurs.
     2. Fingerprints chosen in two places or more join their windows, and the
        earliest place of each window is its original.
-    3. Windows that have an original elsewhere extend each other both ways to
-       whole runs.
+    3. Windows that have an original elsewhere and overlap or touch are joined
+       to whole runs.
 
     Lines are compared by their words: white space and the case of A-Z don't
     count. Null ids come last. Rows that repeat an id and its text are one
@@ -110,7 +126,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     same_text = F.col("here.id").eqNullSafe(F.col("original.id")) & (F.col("here.content") == F.col("original.content"))
     later = candidates.join(originals, "window").where(~same_text | (F.col("here.line") >= F.col("original.end_line")))
     return later.groupBy("here.id", "here.content").agg(
-        F.array_sort(F.collect_set(F.struct("here.line", "here.end_line"))).alias("runs"))
+        whole_runs(F.array_sort(F.collect_set(F.struct("here.line", "here.end_line")))).alias("runs"))
 
 
 def without_lines(text: Column, runs: Column) -> Column:

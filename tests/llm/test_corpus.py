@@ -121,6 +121,15 @@ def test_a_passage_repeated_within_a_document_stays_once(spark):
     assert line_dedup.remove_repeated_passages(one).first()["document"]["text"] == f"{passage}\nmiddle"
 
 
+@pytest.mark.parametrize("sizes", [(100, 100, 30), (30, 100, 100), (20, 100, 20), (30, 15, 30), (10, 45, 45, 10)])
+def test_a_repeated_passage_goes_as_a_whole(spark, sizes):
+    passage = "\n".join(sentence(k, n) for k, n in enumerate(sizes))
+    texts = [(1, passage), (2, passage), (3, f"above\n{passage}\nbelow")]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["document"]["doc_id"]: r["document"]["text"] for r in got} == {1: passage, 2: "", 3: "above\nbelow"}
+    assert {r["document"]["doc_id"]: r["removed"] for r in got} == {1: None, 2: [(0, len(sizes))], 3: [(1, len(sizes) + 1)]}
+
+
 def test_toxicity_learns_words_of_one_class(spark):
     rng = np.random.default_rng(3)
     texts = [(k, sentence(k, 40) + (f" {('vile', 'foul', 'rot')[k % 3]}{rng.integers(9)}!" * 3 if k % 4 == 0 else ""), k % 4 == 0)
