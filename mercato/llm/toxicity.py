@@ -25,7 +25,6 @@ from mercato.llm.corpus import stored
 from mercato.llm.words import PUNCTUATION, text_bytes, word_runs
 from mercato.session import ship_package
 
-TABLE_BITS = 22  # words share 2^22 places by hash, so that a model has the same size for any corpus
 STEM_BYTES = (8, 5)  # first bytes of a word that stand for related expressions
 DISCOUNT = 0.75
 WINDOW_WORDS = 12
@@ -34,43 +33,43 @@ STRIKING = 1.0  # log-likelihood ratio from which a word stands out from its tex
 #: Labelled rows that a model is fitted on at most, chosen by a hash of their ids.
 MAX_LABELLED = 200_000
 
-_COUNTS = pa.schema([("word", pa.int32()), ("stem", pa.int32()), ("short_stem", pa.int32()), ("ordinary", pa.int64()), ("toxic", pa.int64()),
-                     ("surroundings", pa.int64())])
-_COUNTS_DDL = "word int, stem int, short_stem int, ordinary long, toxic long, surroundings long"
-
-
-def _places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+_COUNTS = pa.schema([(c, pa.int64()) for c in ("word", "stem", "short_stem", "ordinary", "toxic")])
+_PAIRS = pa.schema([("word", pa.int64()), ("previous", pa.int64())])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of one task: per class for labelled texts, and the words before it for all."""
-    size = 1 << TABLE_BITS
-    counts = np.zeros((2, size), dtype=np.int32)
-    stems = np.zeros((2, size), dtype=np.int32)
-    before = np.zeros(size, dtype=np.uint64)
+    """The different words of some texts at a time, with their counts in labelled texts of each class."""
     for batch in batches:
         labels = np.array([-1 if x is None else x for x in batch.column(1).to_pylist()], dtype=np.int64)
         for first, end, words in word_runs(*text_bytes(batch.column(0)), STEM_BYTES, PUNCTUATION):
-            word = _places(words.hashes)
-            stems[:, word] = _places(words.stems)
-            previous = np.append(np.uint64(0), words.hashes[:-1] >> np.uint64(58))
-            pairs = np.unique(word.astype(np.uint64) << np.uint64(6) | previous)
-            place, bit = (pairs >> np.uint64(6)).astype(np.int64), np.uint64(1) << (pairs & np.uint64(63))
-            starts = np.flatnonzero(np.diff(place, prepend=-1))
-            if len(place):
-                before[place[starts]] |= np.bitwise_or.reduceat(bit, starts)
+            word, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             label = np.repeat(labels[first:end], np.diff(words.bounds))
-            for c in (0, 1):
-                place, n = np.unique(word[label == c], return_counts=True)
-                counts[c, place] += n.astype(np.int32)
-    seen = np.flatnonzero(before)
-    for k in range(0, len(seen), 100_000):
-        at = seen[k:k + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(at.astype(np.int32)), pa.array(stems[0, at]), pa.array(stems[1, at]),
-             pa.array(counts[0, at].astype(np.int64)),
-             pa.array(counts[1, at].astype(np.int64)), pa.array(before[at].view(np.int64))], schema=_COUNTS)
+            counts = [np.bincount(which[label == c], minlength=len(word)) for c in (0, 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x.view(np.int64)) for x in (word, words.stems[0, at], words.stems[1, at], *counts)], schema=_COUNTS)
+
+
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the one before it; 0 stands before the first word of a text."""
+    for batch in batches:
+        for _, _, words in word_runs(*text_bytes(batch.column(0)), (), PUNCTUATION):
+            previous = np.append(np.uint64(0), words.hashes)[:-1]
+            previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (words.hashes, previous)], schema=_PAIRS)
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """A row per different word of ``texts`` (``text`` as binary, ``toxic`` 0, 1 or null).
+
+    Returns hashes of the word and its stems (``word, stem, short_stem``), its
+    counts in texts of each class (``ordinary, toxic``), and how many different
+    words it follows in all texts (``shared``).
+    """
+    words = texts.select("text", "toxic").mapInArrow(
+        _count_words, "word long, stem long, short_stem long, ordinary long, toxic long").groupBy("word").agg(
+        F.max("stem").alias("stem"), F.max("short_stem").alias("short_stem"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    pairs = texts.select("text").mapInArrow(_word_pairs, "word long, previous long").distinct()
+    return words.join(pairs.groupBy("word").agg(F.count("*").alias("shared")), "word")
 
 
 def _level(counts: DataFrame, above: DataFrame | None, parent: str | None) -> DataFrame:
@@ -97,26 +96,34 @@ def _level(counts: DataFrame, above: DataFrame | None, parent: str | None) -> Da
 
 
 def log_ratios(counts: DataFrame) -> list[DataFrame]:
-    """Log-likelihood ratios, toxic to ordinary (``place, ratio``), of words, stems and short stems.
+    """Log-likelihood ratios, toxic to ordinary (``hash, ratio``), of words, stems and short stems.
 
-    ``counts`` has a row per word: ``word, stem, short_stem, ordinary, toxic``
-    (counts) and ``shared`` (number of surroundings in the whole corpus).
+    ``counts`` has a row per word, see :func:`word_counts`. What occurs in no
+    labelled text has no row, as its ratio is exactly that of its stem, or 0
+    for a short stem.
     """
     kinds = [F.count_if(F.col(c) > 0).alias(c) for c in ("ordinary", "toxic")] + [F.sum("shared").alias("shared")]
     stems = counts.groupBy("stem").agg(F.max("short_stem").alias("short_stem"), *kinds)
     short = _level(stems.groupBy("short_stem").agg(*kinds), None, None)
     stems = _level(stems, short, "short_stem")
     words = _level(counts.drop("short_stem"), stems, "stem")
-    return [x.select(F.col(key).alias("place"), F.log(F.col("p_toxic") / F.col("p_ordinary")).cast("float").alias("ratio"))
+    return [x.where("ordinary + toxic > 0").select(F.col(key).alias("hash"), F.log(F.col("p_toxic") / F.col("p_ordinary")).cast("float").alias("ratio"))
             for x, key in ((words, "word"), (stems, "stem"), (short, "short_stem"))]
 
 
-def _table(ratios: DataFrame) -> np.ndarray:
-    """A ratio per place; NaN where none is known. At most 2^TABLE_BITS rows reach the driver."""
+def _table(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ascending order and their ratios. Labelled texts alone decide how many rows reach the driver."""
     rows = ratios.toArrow()
-    out = np.full(1 << TABLE_BITS, np.nan, dtype=np.float32)
-    out[rows["place"].to_numpy()] = rows["ratio"].to_numpy()
-    return out
+    hashes = rows["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return np.append(hashes[order], np.uint64(2**64 - 1)), np.append(rows["ratio"].to_numpy()[order], np.float32(np.nan))
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """The ratio of each hash; NaN where none is known."""
+    known, ratios = table
+    at = np.searchsorted(known, hashes)
+    return np.where(known[at] == hashes, ratios[at], np.float32(np.nan))
 
 
 _MEASURES = pa.schema([("id", pa.int64()), ("content", pa.int64()), ("whole", pa.float64()), ("passage", pa.float64())])
@@ -134,10 +141,10 @@ def _measure(tables):
         for batch in batches:
             whole, passage = np.zeros(len(batch)), np.zeros(len(batch))
             for first, end, words in word_runs(*text_bytes(batch.column(2)), STEM_BYTES, PUNCTUATION):
-                ratio = words_table[_places(words.hashes)]
+                ratio = _look_up(words_table, words.hashes)
                 for table, stems in zip(stem_tables, words.stems, strict=True):
                     unknown = np.isnan(ratio)
-                    ratio[unknown] = table[_places(stems[unknown])]
+                    ratio[unknown] = _look_up(table, stems[unknown])
                 ratio = np.nan_to_num(ratio)
                 full = np.flatnonzero(np.diff(words.bounds))
                 if not len(full):
@@ -183,9 +190,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return texts.select("id", "content", F.lit(share["toxic"] or 0.0).alias("score"))
 
     counted = texts.join(F.broadcast(taught.where("role > 0").select("id", "toxic")), "id", "left").select("text", "toxic")
-    counts = stored(counted.mapInArrow(_count_words, _COUNTS_DDL).groupBy("word").agg(
-        F.max("stem").alias("stem"), F.max("short_stem").alias("short_stem"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"),
-        F.bit_count(F.bit_or("surroundings")).alias("shared")).where("ordinary + toxic > 0"), "word-counts")
+    counts = stored(word_counts(counted), "word-counts")
     tables = spark.sparkContext.broadcast(tuple(_table(x) for x in log_ratios(counts)))
     measures = stored(texts.mapInArrow(_measure(tables), "id long, content long, whole double, passage double"), "measures")
 

@@ -144,6 +144,13 @@ def test_toxicity_learns_words_of_one_class(spark):
     assert alone == 0
 
 
+def test_word_counts_have_no_upper_bound(spark):
+    texts = [(" ".join(f"w{k}x{i} common" for i in range(100)), k if k < 2 else None) for k in range(5)] + [("common", None), (None, 1)]
+    df = spark.createDataFrame(texts, "text string, toxic int").select(F.col("text").cast("binary"), "toxic").repartition(3)
+    got = sorted((r["shared"], r["ordinary"], r["toxic"]) for r in toxicity.word_counts(df).collect())
+    assert len(got) == 501 and got[-1] == (501, 100, 100)  # 500 words and the beginning of a text come before it
+
+
 def test_mix_meets_targets(spark, docs, rows):
     documents, _, _ = mixing.mix(docs)
     got = documents.toPandas()
