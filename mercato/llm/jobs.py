@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, token_counts, token_files, toxicity
+from mercato.llm import (exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, token_counts, token_files, toxicity,
+                         vector_codes)
 from mercato.llm.corpus import read_documents
 from mercato.session import scratch_path
 
@@ -98,3 +99,12 @@ def packed_pieces(spark: SparkSession, base: str) -> DataFrame:
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(digests).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def coded_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """A 16-byte code for every vector, with what it loses, and the digest of the codebooks."""
+    vectors = spark.read.parquet(os.path.join(base, "embeddings.parquet"))
+    codes, books = vector_codes.vector_codes(vectors)
+    return vector_codes.with_label_error(codes).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
