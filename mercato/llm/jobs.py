@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import (exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, token_counts, token_files, toxicity,
-                         vector_codes)
+from mercato.llm import (exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, personal_data, token_counts, token_files,
+                         toxicity, vector_codes)
 from mercato.llm.corpus import read_documents
 from mercato.session import scratch_path
 
@@ -108,3 +108,11 @@ def coded_vectors(spark: SparkSession, base: str) -> DataFrame:
     return vector_codes.with_label_error(codes).select(
         F.col("id").alias("vec_id"), F.lower(F.hex("codes")).alias("code"), "error", "label_error",
         F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def personal_data_report(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in each document: how much of each kind in plain formats, and all spans to redact."""
+    found = personal_data.personal_data(read_documents(spark, base))
+    counts = [F.size(F.filter("plain", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.span_list(F.col("plain")), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))
