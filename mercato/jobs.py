@@ -226,3 +226,4 @@ delay_shares = on_tables(_profiling.delay_shares)
 review_scores_by_delay = on_tables(_sentiment.review_scores_by_delay)
 term_weight_ranking = on_tables(_sentiment.term_weight_ranking)
 crawl_queue = on_tables(_web.crawl_queue)
+catalog_gaps = on_tables(_web.catalog_gaps)

@@ -19,6 +19,7 @@ from mercato.operators.ranking import exact_ntile, group_ntile
 from mercato.plans.orders import join_customers, order_item_values, person_orders
 from mercato.plans.business import order_payment_totals
 from mercato.sources.tables import Marketplace
+from mercato.sources.versions import replace_table
 
 PERSON = "customer_unique_id"
 MONEY_SUM = "decimal(22,2)"
@@ -426,9 +427,11 @@ def customer_summary(
 def build_customer_summary(
     m: Marketplace, target: str, as_of: dt.date = AS_OF, etl_timestamp: dt.datetime | None = None
 ) -> DataFrame:
-    """Write the customer summary to ``target`` (replacing it) and return the stored table."""
-    customer_summary(m, as_of, etl_timestamp).write.mode("overwrite").parquet(target)
-    return m.spark.read.parquet(target)
+    """Store the customer summary as the current version under ``target`` and return the stored table.
+
+    A build that fails leaves the previous version in place.
+    """
+    return replace_table(customer_summary(m, as_of, etl_timestamp), target)
 
 
 # Reference SQL (DuckDB dialect).

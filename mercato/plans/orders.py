@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import calendar_days
 from mercato.operators.ranking import null_safe_join, percentile_from_counts, with_rank_counts
 from mercato.sources.tables import Marketplace
+from mercato.sources.versions import replace_table
 
 MONEY_SUM = "decimal(22,2)"
 PERSON = "customer_unique_id"
@@ -276,10 +277,11 @@ def order_summary(m: Marketplace, etl_timestamp: dt.datetime | None = None) -> D
 
 
 def build_order_summary(m: Marketplace, target: str, etl_timestamp: dt.datetime | None = None) -> DataFrame:
-    """Write the order summary to ``target`` as Parquet, replacing the previous
-    table, and return the stored table."""
-    order_summary(m, etl_timestamp).write.mode("overwrite").parquet(target)
-    return m.spark.read.parquet(target)
+    """Store the order summary as the current version under ``target`` and return the stored table.
+
+    A build that fails leaves the previous version in place.
+    """
+    return replace_table(order_summary(m, etl_timestamp), target)
 
 
 # Reference SQL (DuckDB dialect).

@@ -20,6 +20,7 @@ from mercato.plans.customers import top_value
 from mercato.plans.orders import join_customers, order_history, person_orders
 from mercato.session import reliable_checkpoint
 from mercato.sources.tables import Marketplace
+from mercato.sources.versions import replace_table
 
 MONEY_SUM = "decimal(22,2)"
 AS_OF = dt.date(2018, 9, 4)
@@ -432,9 +433,11 @@ def product_summary(
 def build_product_summary(
     m: Marketplace, target: str, as_of: dt.date = AS_OF, etl_timestamp: dt.datetime | None = None
 ) -> DataFrame:
-    """Write the product summary to ``target`` (replacing it) and return the stored table."""
-    product_summary(m, as_of, etl_timestamp).write.mode("overwrite").parquet(target)
-    return m.spark.read.parquet(target)
+    """Store the product summary as the current version under ``target`` and return the stored table.
+
+    A build that fails leaves the previous version in place.
+    """
+    return replace_table(product_summary(m, as_of, etl_timestamp), target)
 
 
 # Reference SQL (DuckDB dialect).

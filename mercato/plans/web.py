@@ -3,7 +3,8 @@
 Pages are rows ``(page_id, url, fetched_at, http_status, html)``. Parsing is
 per page, inside ``mapInPandas`` tasks over Arrow batches; following a link
 is a join on URL, so crawling a catalogue is a distributed join rather than
-a sequential fetch loop. A page that fails to parse yields no rows and never
+a sequential fetch loop. A page that fails to parse yields no rows, is reported
+with its error (:func:`skipped_pages`, :func:`catalog_gaps`), and never
 fails the job.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.functions.html import Node, parse
-from mercato.session import ship_package
+from mercato.session import reliable_checkpoint, ship_package
 from mercato.sources.csv import WRITE_OPTIONS, read_csv, write_csv
 from mercato.sources.tables import Marketplace
 
@@ -44,22 +45,18 @@ def latest_page_fetch(m: Marketplace) -> DataFrame:
     )
 
 
-def latest_pages(m: Marketplace, prefix: str | None = None) -> DataFrame:
-    """``page_id, url, html`` of the latest successful fetch of each URL."""
+def latest_pages(m: Marketplace, prefix: str | None = None, urls: DataFrame | None = None) -> DataFrame:
+    """``page_id, url, html`` of the latest successful fetch of each URL, or of those in ``urls`` (``url``).
+
+    The choice is made on the short columns, before any page is read.
+    """
     pages = m.pages.where(F.col("html").isNotNull())
     if prefix:
         pages = pages.where(F.col("url").startswith(prefix))
-    latest = latest_page_fetch(m).select("page_id")
-    return pages.join(latest, "page_id", "left_semi").select("page_id", "url", "html")
-
-
-def _safe_parse(html) -> Node | None:
-    if not isinstance(html, str):
-        return None
-    try:
-        return parse(html)
-    except Exception:
-        return None
+    latest = latest_page_fetch(m)
+    if urls is not None:
+        latest = latest.join(urls, "url", "left_semi")
+    return pages.join(latest.select("page_id"), "page_id", "left_semi").select("page_id", "url", "html")
 
 
 def _absolute(url: str, href: str) -> str | None:
@@ -70,8 +67,12 @@ def _absolute(url: str, href: str) -> str | None:
         return None
 
 
-def _extract(pages: DataFrame, per_page, schema: T.StructType) -> DataFrame:
-    """Run ``per_page(page_id, url, root) -> list[tuple]`` over every page."""
+def _read(pages: DataFrame, per_page, schema: T.StructType) -> DataFrame:
+    """Run ``per_page(page_id, url, root) -> list[tuple]`` over every page.
+
+    A page that can't be read gives one row with the error in ``failure``,
+    and its ``page_id``; its other columns are null.
+    """
     ship_package(pages.sparkSession)
     names = [f.name for f in schema.fields]
 
@@ -79,17 +80,20 @@ def _extract(pages: DataFrame, per_page, schema: T.StructType) -> DataFrame:
         for pdf in batches:
             rows = []
             for pid, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
-                root = _safe_parse(html)
-                if root is None:
-                    continue
                 try:
-                    rows.extend(per_page(int(pid), url, root))
-                except Exception:
-                    continue
-            yield pd.DataFrame(rows, columns=names) if rows else pd.DataFrame(
-                {n: pd.Series(dtype="object") for n in names})
+                    found = per_page(int(pid), url, parse(html))
+                    rows.extend((*r, None) for r in found)
+                except Exception as error:  # whatever is wrong with one page must not stop the others
+                    rows.append((*(int(pid) if n == "page_id" else None for n in names), f"{type(error).__name__}: {error}"))
+            yield pd.DataFrame(rows, columns=[*names, "failure"], dtype="object")
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, schema=schema)
+    out = T.StructType([*schema.fields, T.StructField("failure", T.StringType())])
+    return pages.select("page_id", "url", "html").mapInPandas(run, schema=out)
+
+
+def _extract(pages: DataFrame, per_page, schema: T.StructType) -> DataFrame:
+    """What ``per_page`` finds on the pages that can be read."""
+    return _read(pages, per_page, schema).where("failure is null").drop("failure")
 
 
 # ----------------------------------------------------------- generic rules
@@ -152,9 +156,7 @@ _ELEMENTS = T.StructType([
 ])
 
 
-def extract_elements(pages: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``page_id, field, position, text, attr_value`` for every rule match, in document order."""
-
+def _rule_matches(rules: list[Rule]):
     def per_page(pid, url, root):
         out = []
         for rule in rules:
@@ -170,7 +172,17 @@ def extract_elements(pages: DataFrame, rules: list[Rule]) -> DataFrame:
                         break
         return out
 
-    return _extract(pages, per_page, _ELEMENTS)
+    return per_page
+
+
+def extract_elements(pages: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``page_id, field, position, text, attr_value`` for every rule match, in document order."""
+    return _extract(pages, _rule_matches(rules), _ELEMENTS)
+
+
+def skipped_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``page_id, failure`` for every page that :func:`extract_elements` has to leave out."""
+    return _read(pages, _rule_matches(rules), _ELEMENTS).where("failure is not null").select("page_id", "failure")
 
 
 def extract_page_elements(m: Marketplace, rules: list[Rule] | None = None) -> DataFrame:
@@ -186,25 +198,22 @@ _LINKS = T.StructType([
 ])
 
 
-def links_within(pages: DataFrame, within: str = "product-block") -> DataFrame:
-    """Absolute links inside elements of class ``within``; first occurrence per page kept."""
+def _links(url: str, root: Node, within: str) -> list[str]:
+    """Absolute links inside elements of class ``within``, each once."""
+    found: dict[str, None] = {}
+    for node in root.find_all("a"):
+        if "href" not in node.attrs or not any(a.has_class(within) for a in node.ancestors()):
+            continue
+        href = node.attrs["href"].strip()
+        absolute = None if not href or href.startswith("#") else _absolute(url, href)
+        if absolute is not None:
+            found.setdefault(absolute)
+    return list(found)
 
-    def per_page(pid, url, root):
-        seen, out = set(), []
-        for node in root.find_all("a"):
-            if "href" not in node.attrs or not any(a.has_class(within) for a in node.ancestors()):
-                continue
-            href = node.attrs["href"].strip()
-            if not href or href.startswith("#"):
-                continue
-            absolute = _absolute(url, href)
-            if absolute is None or absolute in seen:
-                continue
-            seen.add(absolute)
-            out.append((pid, len(out) + 1, absolute))
-        return out
 
-    return _extract(pages, per_page, _LINKS)
+def links_within(pages: DataFrame, within: str = "product-block") -> DataFrame:
+    """Absolute links inside elements of class ``within``; first occurrence per page kept."""
+    return _extract(pages, lambda pid, url, root: [(pid, n, link) for n, link in enumerate(_links(url, root, within), 1)], _LINKS)
 
 
 def extract_links(m: Marketplace, within: str = "product-block") -> DataFrame:
@@ -385,6 +394,15 @@ def extract_products(m: Marketplace) -> DataFrame:
 _SLUGS = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("brand", T.StringType())])
 
 
+def _last_segment(href: str) -> str | None:
+    """The last part of a link's path; None for a link without one, or a malformed link."""
+    try:
+        parts = [p for p in urlparse(href).path.split("/") if p]
+    except ValueError:
+        return None
+    return parts[-1] if parts else None
+
+
 def brand_index(m: Marketplace, base_url: str = SHOP) -> DataFrame:
     """Distinct brand slugs of the index pages with their brand page URL."""
 
@@ -395,31 +413,62 @@ def brand_index(m: Marketplace, base_url: str = SHOP) -> DataFrame:
                 out.append((pid, node.attrs["data-item-name"]))
         for holder in root.find_all(cls="brands-list"):
             for a in holder.find_all("a"):
-                href = a.attrs.get("href")
-                if not href:
-                    continue
-                parts = [p for p in urlparse(href).path.split("/") if p]
-                if parts:
-                    out.append((pid, parts[-1]))
+                slug = _last_segment(a.attrs.get("href") or "")
+                if slug:
+                    out.append((pid, slug))
         return out
 
     slugs = _extract(latest_pages(m, BRAND_INDEX_PREFIX), per_page, _SLUGS).select("brand").distinct()
     return slugs.select("brand", F.concat(F.lit(base_url), F.col("brand")).alias("brand_url"))
 
 
+_BRAND_LINKS = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("brand_url", T.StringType()), T.StructField("link_url", T.StringType()),
+])
+
+
+def _product_links(limit: int):
+    """The first links to products of a brand page."""
+    return lambda pid, url, root: [(pid, url, link) for link in _links(url, root, "product-block")[:limit]]
+
+
+_MISSING = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("missing", T.StringType())])
+
+
+def catalog_gaps(m: Marketplace) -> DataFrame:
+    """Linked product pages that give no catalogue record: ``url, reason, linking_pages, last_status``.
+
+    ``reason`` is ``not fetched``, ``fetch failed``, ``unreadable`` (the page
+    can't be parsed), ``no title`` or ``no price``, whichever comes first.
+    """
+
+    def missing(pid, url, root):
+        return [(pid, "no title" if root.find(cls="name") is None else "no price" if root.find(cls="cmp-price-price") is None else None)]
+
+    links = reliable_checkpoint(extract_links(m).groupBy(F.col("link_url").alias("url")).agg(
+        F.count_distinct("page_id").alias("linking_pages")))
+    read = _read(latest_pages(m, urls=links), missing, _MISSING).select(
+        "page_id", F.when(F.col("failure").isNotNull(), "unreadable").otherwise(F.col("missing")).alias("missing"))
+    fetches = m.pages.groupBy("url").agg(F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status"))
+    latest = latest_page_fetch(m).select("url", "page_id").join(read, "page_id")
+    found = links.join(fetches.withColumn("_tried", F.lit(True)), "url", "left").join(latest, "url", "left")
+    reason = F.when(F.col("_tried").isNull(), "not fetched").when(F.col("page_id").isNull(), "fetch failed").otherwise(F.col("missing"))
+    return found.select("url", reason.alias("reason"), "linking_pages", "last_status").where("reason is not null")
+
+
 def scrape_brand_catalog(m: Marketplace, limit: int = 5, base_url: str = SHOP) -> DataFrame:
-    """Brands from the index, their first ``limit`` product links, one record per linked product page."""
-    brands = brand_index(m, base_url)
-    pages = latest_pages(m)
-    brand_pages = pages.join(brands.select(F.col("brand_url").alias("url")).distinct(), "url", "left_semi")
-    links = links_within(brand_pages, "product-block").where(F.col("position") <= limit)
-    links = links.join(brand_pages.select("page_id", F.col("url").alias("brand_url")), "page_id")
-    products = products_of(pages)
-    rows = brands.join(links, "brand_url").join(
-        products.withColumnRenamed("url", "link_url").drop("page_id"), "link_url"
-    )
-    return rows.select("brand", "title", "price", "description", F.col("link_url").alias("url"),
-                       "price_amount").distinct()
+    """Brands from the index, their first ``limit`` product links, one record per linked product page.
+
+    Brands and links are stored once they are known, so that only brand pages
+    and linked product pages are ever parsed.
+    """
+    brands = reliable_checkpoint(brand_index(m, base_url))
+    brand_pages = latest_pages(m, urls=brands.select(F.col("brand_url").alias("url")))
+    links = _extract(brand_pages, _product_links(limit), _BRAND_LINKS)
+    links = reliable_checkpoint(brands.join(links, "brand_url").select("brand", "link_url"))
+    products = products_of(latest_pages(m, urls=links.select(F.col("link_url").alias("url"))))
+    return links.join(products.withColumnRenamed("url", "link_url"), "link_url").select(
+        "brand", "title", "price", "description", F.col("link_url").alias("url"), "price_amount").distinct()
 
 
 def brand_summary_of(catalog: DataFrame, base_url: str = SHOP) -> DataFrame:

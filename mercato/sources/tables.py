@@ -64,7 +64,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Key columns of each table; rows equal in these columns are copies.
+# Key columns of each table.
 KEYS: dict[str, list[str]] = {
     "customers": ["customer_id"],
     "sellers": ["seller_id"],
@@ -99,14 +99,14 @@ def load_table(spark: SparkSession, base: str, name: str, file_format: str = "pa
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def drop_key_copies(df: DataFrame, keys: list[str], cluster_by: str) -> DataFrame:
-    """Keep one of each set of rows that are copies (equal in ``keys``).
+def drop_copies(df: DataFrame, cluster_by: str) -> DataFrame:
+    """Count rows that are equal in every column once; rows that share a key but differ all stay.
 
-    The rows are hash-partitioned on ``cluster_by`` (the first key) so the
-    de-duplication and every later join or aggregation on that column share
-    one shuffle instead of paying for two.
+    The rows are hash-partitioned on ``cluster_by`` so the de-duplication and
+    every later join or aggregation on that column share one shuffle instead
+    of paying for two.
     """
-    return df.repartition(cluster_by).dropDuplicates(keys)
+    return df.repartition(cluster_by).dropDuplicates()
 
 
 @dataclass
@@ -173,11 +173,11 @@ class Marketplace:
 
     @cached_property
     def items(self) -> DataFrame:
-        return drop_key_copies(self.raw("order_items"), KEYS["order_items"], "order_id")
+        return drop_copies(self.raw("order_items"), "order_id")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return drop_key_copies(self.raw("order_payments"), KEYS["order_payments"], "order_id")
+        return drop_copies(self.raw("order_payments"), "order_id")
 
     @cached_property
     def reviews(self) -> DataFrame:

@@ -157,3 +157,41 @@ def test_crawl_queue(spark):
     got = {tuple(r) for r in web.crawl_queue(marketplace(spark, store_pages=pages)).collect()}
     assert got == {("https://a.example/b", 2, 2, 404), ("https://A.example/c", 1, 0, None),
                    ("https://a.example/e", 0, 1, 503)}
+
+
+def test_a_malformed_link_costs_only_itself(spark):
+    index = INDEX.replace("<li>", '<li><a href="http://[">?</a></li><li>', 1)
+    m = pages(spark, [(SHOP + "marcas?pagina=1", index)])
+    assert {r["brand"] for r in web.brand_index(m).collect()} == {"marca-um", "marca_dois"}
+
+
+def test_pages_that_cannot_be_read_are_listed(spark, monkeypatch):
+    class Broken(web.Rule):
+        def matches(self, node):
+            if node.text() == "broken":
+                raise RuntimeError("no way to read this")
+            return super().matches(node)
+
+    m = pages(spark, [(SHOP + "a", "<h1>broken</h1>"), (SHOP + "b", "<h1>fine</h1>")])
+    rules = [Broken("heading", tag="h1")]
+    assert [(r["page_id"], r["text"]) for r in web.extract_elements(m.pages, rules).collect()] == [(2, "fine")]
+    assert [tuple(r) for r in web.skipped_pages(m.pages, rules).collect()] == [(1, "RuntimeError: no way to read this")]
+
+
+def test_gaps_of_the_catalogue(spark):
+    linking = "".join(f'<div class="product-block"><a href="{h}">x</a></div>' for h in (
+        "/p/full-1", "/p/noprice-2", "/p/notitle-3", "/p/failed-4", "/p/never-5", "http://[", "/p/empty-6"))
+    m = pages(spark, [(SHOP + "marca", linking), (SHOP + "outra", linking), (SHOP + "p/full-1", PRODUCT_FULL),
+                      (SHOP + "p/noprice-2", PRODUCT_NO_PRICE), (SHOP + "p/notitle-3", "<p>nothing</p>"), (SHOP + "p/failed-4", None),
+                      (SHOP + "p/empty-6", PRODUCT_EMPTY_PRICE), (SHOP + "p/noprice-2", None), (SHOP + "p/unlinked-7", PRODUCT_NO_PRICE)])
+    got = {r["url"].rsplit("/", 1)[1]: tuple(r)[1:] for r in web.catalog_gaps(m).collect()}
+    assert got == {"noprice-2": ("no price", 2, 500), "notitle-3": ("no title", 2, 200), "failed-4": ("fetch failed", 2, 500),
+                   "never-5": ("not fetched", 2, None)}
+
+
+def test_only_linked_pages_are_parsed(spark):
+    m = pages(spark, [(SHOP + "marcas?pagina=1", INDEX), (SHOP + "marca-um", BRAND_PAGE), (SHOP + "p/a-1", PRODUCT_FULL),
+                      (SHOP + "p/unlinked-9", PRODUCT_FULL)])
+    assert [r["url"] for r in web.scrape_brand_catalog(m).collect()] == [SHOP + "p/a-1"]
+    linked = web.latest_pages(m, urls=spark.createDataFrame([(SHOP + "p/a-1",), (SHOP + "p/never",)], "url string"))
+    assert [r["url"] for r in linked.collect()] == [SHOP + "p/a-1"]
