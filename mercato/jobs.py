@@ -24,7 +24,7 @@ from mercato.plans import profiling as _profiling
 from mercato.plans import sentiment as _sentiment
 from mercato.plans import sellers as _sellers
 from mercato.plans import web as _web
-from mercato.session import path_exists, table_path_of
+from mercato.session import table_path_of
 from mercato.sources import ingest as _ingest
 from mercato.sources.tables import Marketplace, load_marketplace
 
@@ -42,6 +42,17 @@ def on_tables(fn: Callable[[Marketplace], DataFrame]) -> Job:
     return job
 
 
+def with_models(fn: Callable[..., DataFrame], name: str) -> Job:
+    """Like :func:`on_tables`, for a plan that keeps fitted models: they lie under the checkpoint root as ``name``."""
+
+    def job(spark: SparkSession, base: str) -> DataFrame:
+        return fn(load_marketplace(spark, base), models=table_path_of(spark, base, name))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
 order_statuses = on_tables(business.order_statuses)
 latest_delivered_customers = on_tables(business.latest_delivered_customers)
 latest_customers_city_flag = on_tables(business.latest_customers_city_flag)
@@ -121,29 +132,16 @@ delivery_labels = on_tables(_delivery.delivery_labels)
 delivery_features = on_tables(_delivery.delivery_features)
 delivery_feature_encoding = on_tables(_delivery.delivery_feature_encoding)
 linear_delivery_model = on_tables(_delivery.linear_delivery_model)
-forest_delivery_model = on_tables(_delivery.forest_delivery_model)
+forest_delivery_model = with_models(_delivery.forest_delivery_model, "delivery_models")
 knn_delivery_estimate = on_tables(_delivery.knn_delivery_estimate)
 approx_knn_delivery_estimate = on_tables(_delivery.approx_knn_delivery_estimate)
-regression_metrics = on_tables(_delivery.regression_metrics)
-compare_regressors = on_tables(_delivery.compare_regressors)
-actual_vs_predicted_grid = on_tables(_delivery.actual_vs_predicted_grid)
+regression_metrics = with_models(_delivery.regression_metrics, "delivery_models")
+compare_regressors = with_models(_delivery.compare_regressors, "delivery_models")
+actual_vs_predicted_grid = with_models(_delivery.actual_vs_predicted_grid, "delivery_models")
 
 
-def train_delivery_time(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the three delivery regressors, keep them under the checkpoint root, report hold-out error."""
-    return _delivery.train_delivery_time(load_marketplace(spark, base), table_path_of(spark, base, "delivery_models"))
-
-
-def predict_delivery_time(spark: SparkSession, base: str) -> DataFrame:
-    """Delivery days of every item still on its way by the models that :func:`train_delivery_time` keeps.
-
-    Only where none are kept yet, they are fitted and kept first.
-    """
-    m = load_marketplace(spark, base)
-    model_dir = table_path_of(spark, base, "delivery_models")
-    if not path_exists(spark, f"{model_dir}/neighbors/_SUCCESS"):
-        _delivery.train_delivery_time(m, model_dir)
-    return _delivery.predict_delivery_time(m, model_dir)
+train_delivery_time = with_models(_delivery.train_delivery_time, "delivery_models")
+predict_delivery_time = with_models(_delivery.predict_delivery_time, "delivery_models")
 
 
 null_profile = on_tables(_profiling.null_profile)
@@ -163,34 +161,21 @@ review_vocabulary = on_tables(_sentiment.review_vocabulary)
 top_term_matrix = on_tables(_sentiment.top_term_matrix)
 review_tfidf = on_tables(_sentiment.review_tfidf)
 naive_bayes_sentiment = on_tables(_sentiment.naive_bayes_sentiment)
-logistic_sentiment = on_tables(_sentiment.logistic_sentiment)
-forest_sentiment = on_tables(_sentiment.forest_sentiment)
+logistic_sentiment = with_models(_sentiment.logistic_sentiment, "sentiment_models")
+forest_sentiment = with_models(_sentiment.forest_sentiment, "sentiment_models")
 classification_report = on_tables(_sentiment.classification_report)
 confusion_matrix = on_tables(_sentiment.confusion_matrix)
-largest_coefficients = on_tables(_sentiment.largest_coefficients)
-top_coefficients = on_tables(_sentiment.top_coefficients)
-forest_importances = on_tables(_sentiment.forest_importances)
-compare_classifiers = on_tables(_sentiment.compare_classifiers)
+largest_coefficients = with_models(_sentiment.largest_coefficients, "sentiment_models")
+top_coefficients = with_models(_sentiment.top_coefficients, "sentiment_models")
+forest_importances = with_models(_sentiment.forest_importances, "sentiment_models")
+compare_classifiers = with_models(_sentiment.compare_classifiers, "sentiment_models")
 negative_review_terms = on_tables(_sentiment.negative_review_terms)
 review_sample = on_tables(_sentiment.review_sample)
 value_shares = on_tables(_sentiment.value_shares)
 
 
-def train_review_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    """Fit the three sentiment classifiers, keep them under the checkpoint root, report quality."""
-    return _sentiment.train_review_sentiment(load_marketplace(spark, base), table_path_of(spark, base, "sentiment_models"))
-
-
-def predict_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    """Score every review with a message by the model that :func:`train_review_sentiment` keeps.
-
-    Only where none is kept yet, the logistic model is fitted and kept first.
-    """
-    m = load_marketplace(spark, base)
-    model_dir = table_path_of(spark, base, "sentiment_models")
-    if not path_exists(spark, f"{model_dir}/logistic"):
-        _sentiment.sentiment_pipeline(_sentiment.fit_all_logistic(m)).write().overwrite().save(f"{model_dir}/logistic")
-    return _sentiment.predict_sentiment(m, model_dir)
+train_review_sentiment = with_models(_sentiment.train_review_sentiment, "sentiment_models")
+predict_sentiment = with_models(_sentiment.predict_sentiment, "sentiment_models")
 
 
 latest_page_fetch = on_tables(_web.latest_page_fetch)
@@ -224,6 +209,6 @@ also_bought_products = on_tables(_products.also_bought_products)
 city_summary = on_tables(_cities.city_summary)
 delay_shares = on_tables(_profiling.delay_shares)
 review_scores_by_delay = on_tables(_sentiment.review_scores_by_delay)
-term_weight_ranking = on_tables(_sentiment.term_weight_ranking)
+term_weight_ranking = with_models(_sentiment.term_weight_ranking, "sentiment_models")
 crawl_queue = on_tables(_web.crawl_queue)
 catalog_gaps = on_tables(_web.catalog_gaps)

@@ -44,3 +44,13 @@ def sample_exact(df: DataFrame, key_cols: list[str], n: int, seed: str = "42") -
         .limit(n)
         .drop("_h")
     )
+
+
+def about_n(df: DataFrame, keys: list[str], n: int, total: int) -> DataFrame:
+    """All ``total`` rows, or about ``n`` of them where there are more, chosen by a hash of ``keys``.
+
+    Needs no sort; the same rows are chosen in every run.
+    """
+    if total <= n:
+        return df
+    return df.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 30)) < int((1 << 30) * n / total))

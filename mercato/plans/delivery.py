@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.functions.dates import fractional_days
-from mercato.operators.neighbors import knn_exact, knn_ivf
+from mercato.operators.neighbors import knn
 from mercato.operators.ranking import rank_counts
-from mercato.operators.sampling import hash_split
+from mercato.operators.sampling import about_n, hash_split
+from mercato.session import reliable_checkpoint
 from mercato.sources.tables import Marketplace
+from mercato.sources.versions import Versions, content_key
 
 KEY = ["order_id", "order_item_id"]
 NUMERIC_FEATURES = [
@@ -31,6 +33,12 @@ CATEGORICAL_FEATURES = ["customer_state", "product_category_name"]
 TARGET = "actual_delivery_time"
 MODELS = ["linear", "forest", "knn"]
 
+#: Approximate neighbour searches skip what could be nearer by less than this share.
+APPROXIMATE_SLACK = 0.25
+
+#: Items that a forest is fitted on at most. Its trees are deep, so they grow with their rows.
+MAX_FOREST_ROWS = 30_000
+
 
 def delivery_base(m: Marketplace) -> DataFrame:
     """One row per sold item with order times, locations, price, freight and product size."""
@@ -281,7 +289,12 @@ def linear_delivery_model(m: Marketplace) -> DataFrame:
     return linear_predictions(prepare(m))
 
 
-def fit_forest(train: DataFrame, num_trees: int = 300, max_depth: int = 25, seed: int = 42):
+def fit_forest(train: DataFrame, num_trees: int = 300, max_depth: int = 25, seed: int = 42, max_rows: int = MAX_FOREST_ROWS):
+    """Random forest of delivery days.
+
+    Of more than ``max_rows`` training items, about that many are used, chosen
+    by a hash of their keys, as the trees grow with their rows.
+    """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import RandomForestRegressor
 
@@ -290,26 +303,35 @@ def fit_forest(train: DataFrame, num_trees: int = 300, max_depth: int = 25, seed
         featureSubsetStrategy="sqrt", bootstrap=True, minInstancesPerNode=1, seed=seed,
         subsamplingRate=1.0, maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10,
     )
-    return rf.fit(train.withColumn("_v", array_to_vector("features")))
+    return rf.fit(about_n(train, KEY, max_rows, train.count()).withColumn("_v", array_to_vector("features")))
 
 
 def forest_predictions(prep: Prepared, model=None) -> DataFrame:
+    return _by_forest(prep.test, model or fit_forest(prep.train))
+
+
+def _by_forest(test: DataFrame, model) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
-    model = model or fit_forest(prep.train)
-    scored = model.transform(prep.test.withColumn("_v", array_to_vector("features")))
+    scored = model.transform(test.withColumn("_v", array_to_vector("features")))
     return scored.select(*KEY, F.col("target").alias("actual"), F.col("prediction").alias("predicted"))
 
 
-def forest_delivery_model(m: Marketplace) -> DataFrame:
-    """Random-forest predictions (300 trees, depth 25, sqrt features, seed 42)."""
-    return forest_predictions(prepare(m))
+def forest_delivery_model(m: Marketplace, models: str | None = None) -> DataFrame:
+    """Random-forest predictions (300 trees, depth 25, sqrt features, seed 42), by the forest kept in ``models`` if given."""
+    from pyspark.ml.regression import RandomForestRegressionModel
+
+    if models is None:
+        return forest_predictions(prepare(m))
+    folder = kept_models(m, models)
+    features = held_out_features(m)
+    test = features.select(*KEY, saved_encoding(m.spark, f"{folder}/encoding").encode(features).alias("features"), F.col(TARGET).alias("target"))
+    return _by_forest(test, RandomForestRegressionModel.load(f"{folder}/forest"))
 
 
 def knn_predictions(prep: Prepared, k: int = 10, approximate: bool = False) -> DataFrame:
     query = prep.test.select(*KEY, "features")
-    fn = knn_ivf if approximate else knn_exact
-    pred = fn(prep.train, query, k=k)
+    pred = knn(prep.train, query, k, APPROXIMATE_SLACK if approximate else 0.0)
     return prep.test.select(*KEY, F.col("target").alias("actual")).join(pred, KEY)
 
 
@@ -319,7 +341,7 @@ def knn_delivery_estimate(m: Marketplace) -> DataFrame:
 
 
 def approx_knn_delivery_estimate(m: Marketplace) -> DataFrame:
-    """Approximate 10-nearest-neighbour estimate from a clustered (IVF) search."""
+    """Approximate 10-nearest-neighbour estimate from a search that leaves out small gains."""
     return knn_predictions(prepare(m), approximate=True)
 
 
@@ -343,18 +365,25 @@ def regression_metrics_of(preds: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def all_predictions(m: Marketplace, prep: Prepared | None = None) -> dict[str, DataFrame]:
-    prep = prep or prepare(m)
-    return {
-        "linear": linear_predictions(prep),
-        "forest": forest_predictions(prep),
-        "knn": knn_predictions(prep),
-    }
+def held_out_features(m: Marketplace) -> DataFrame:
+    """Features and target of the items of test orders."""
+    return split_orders(delivery_features(m)).where((F.col("split") == "test") & F.col(TARGET).isNotNull())
+
 
+def all_predictions(m: Marketplace, models: str | None = None) -> dict[str, DataFrame]:
+    """Test predictions of each model, by those kept in ``models`` if given."""
+    if models is None:
+        prep = prepare(m)
+        return {"linear": linear_predictions(prep), "forest": forest_predictions(prep), "knn": knn_predictions(prep)}
+    features = reliable_checkpoint(held_out_features(m))
+    scored = reliable_checkpoint(features.select(*KEY, F.col(TARGET).alias("actual")).join(
+        score_items(features, kept_models(m, models)), KEY))
+    return {name: scored.select(*KEY, "actual", F.col(f"predicted_{name}").alias("predicted")) for name in MODELS}
 
-def regression_metrics(m: Marketplace) -> DataFrame:
+
+def regression_metrics(m: Marketplace, models: str | None = None) -> DataFrame:
     """Test MAE, RMSE and R² of the linear, forest and knn models."""
-    return regression_metrics_of({k: v.cache() for k, v in all_predictions(m).items()})
+    return regression_metrics_of({k: v.cache() for k, v in all_predictions(m, models).items()})
 
 
 def compare_regressors_of(metrics: DataFrame) -> DataFrame:
@@ -367,9 +396,9 @@ def compare_regressors_of(metrics: DataFrame) -> DataFrame:
     )
 
 
-def compare_regressors(m: Marketplace) -> DataFrame:
+def compare_regressors(m: Marketplace, models: str | None = None) -> DataFrame:
     """R² differences between each ordered pair of models, in points."""
-    return compare_regressors_of(regression_metrics(m))
+    return compare_regressors_of(regression_metrics(m, models))
 
 
 def grid_counts(preds: dict[str, DataFrame], lo: int = 0, hi: int = 40) -> DataFrame:
@@ -385,34 +414,38 @@ def grid_counts(preds: dict[str, DataFrame], lo: int = 0, hi: int = 40) -> DataF
     return out
 
 
-def actual_vs_predicted_grid(m: Marketplace) -> DataFrame:
+def actual_vs_predicted_grid(m: Marketplace, models: str | None = None) -> DataFrame:
     """Counts of test items on a 1-day grid of actual against predicted days, per model."""
-    return grid_counts({k: v.cache() for k, v in all_predictions(m).items()})
+    return grid_counts({k: v.cache() for k, v in all_predictions(m, models).items()})
 
 
-def train_delivery_time(m: Marketplace, model_dir: str | None = None) -> DataFrame:
-    """Fit all three regressors on training orders and report hold-out error.
+def save_models(m: Marketplace, folder: str) -> None:
+    """Fit all three regressors on training orders and write them to ``folder``.
 
-    When ``model_dir`` is given, the encoding, the least-squares coefficients,
-    the forest and the neighbours' rows are saved there for
-    :func:`predict_delivery_time`.
+    These are the encoding, the least-squares coefficients, the forest and
+    the neighbours' rows.
     """
     prep = prepare(m)
+    prep.encoding.to_frame(m.spark).write.parquet(f"{folder}/encoding")
     coef = fit_least_squares(prep.train, prep.encoding.width)
-    forest = fit_forest(prep.train)
-    preds = {
-        "linear": prep.test.select(*KEY, F.col("target").alias("actual"),
-                                   predict_linear(prep.test, coef).alias("predicted")),
-        "forest": forest_predictions(prep, forest),
-        "knn": knn_predictions(prep),
-    }
-    if model_dir:
-        prep.encoding.to_frame(m.spark).write.mode("overwrite").parquet(f"{model_dir}/encoding")
-        m.spark.createDataFrame([(i, float(c)) for i, c in enumerate(coef)], "i int, coef double").write.mode(
-            "overwrite").parquet(f"{model_dir}/linear")
-        forest.write().overwrite().save(f"{model_dir}/forest")
-        prep.train.write.mode("overwrite").parquet(f"{model_dir}/neighbors")
-    return regression_metrics_of({k: v.cache() for k, v in preds.items()})
+    m.spark.createDataFrame([(i, float(c)) for i, c in enumerate(coef)], "i int, coef double").write.parquet(f"{folder}/linear")
+    fit_forest(prep.train).save(f"{folder}/forest")
+    prep.train.write.parquet(f"{folder}/neighbors")
+
+
+def kept_models(m: Marketplace, models: str) -> str:
+    """Folder of the regressors of the present tables under ``models``; they are only fitted if the tables have changed."""
+    versions = Versions(m.spark, models)
+    key = content_key(m.raw("shop_orders"), m.raw("order_items"), m.customers, m.sellers, m.products)
+    return versions.current(key) or versions.add(lambda folder: save_models(m, folder), key)
+
+
+def train_delivery_time(m: Marketplace, models: str | None = None) -> DataFrame:
+    """Fit all three regressors on training orders and report hold-out error.
+
+    With ``models`` they are kept there for the other queries, see :func:`kept_models`.
+    """
+    return regression_metrics(m, models)
 
 
 def saved_encoding(spark: SparkSession, path: str) -> Encoding:
@@ -424,14 +457,14 @@ def saved_encoding(spark: SparkSession, path: str) -> Encoding:
                     {f: [value for _, feature, value in slots if feature == f] for f in CATEGORICAL_FEATURES})
 
 
-def predict_delivery_time(m: Marketplace, model_dir: str, approximate: bool = False) -> DataFrame:
-    """Delivery days of every item still on its way, by each model stored in ``model_dir``.
+def predict_delivery_time(m: Marketplace, models: str, approximate: bool = False) -> DataFrame:
+    """Delivery days of every item still on its way, by each model kept in ``models``.
 
     See :func:`score_items`; ``estimated_delivery_time`` is what the customer was promised.
     """
     on_its_way = (F.col("order_status") == "shipped") & F.col("order_delivered_customer_date").isNull()
     features = _features_of(_with_days(delivery_base(m).where(on_its_way)))
-    scored = score_items(features, model_dir, approximate)
+    scored = score_items(features, kept_models(m, models), approximate)
     return features.select(*KEY, "estimated_delivery_time").join(scored, KEY)
 
 
@@ -439,7 +472,7 @@ def score_items(features: DataFrame, model_dir: str, approximate: bool = False)
     """Delivery days by each model stored in ``model_dir``; nothing is fitted.
 
     ``features`` has the columns of :func:`delivery_features`; the target is
-    not read. ``approximate`` searches the neighbours by clusters, for large
+    not read. ``approximate`` searches the neighbours less thoroughly, for large
     tables. Returns ``order_id, order_item_id, predicted_linear,
     predicted_forest, predicted_knn``.
     """
@@ -453,8 +486,7 @@ def score_items(features: DataFrame, model_dir: str, approximate: bool = False)
     forest = RandomForestRegressionModel.load(f"{model_dir}/forest")
     scored = forest.transform(rows.withColumn("_v", array_to_vector("features"))).select(
         *KEY, predict_linear(rows, coef).alias("predicted_linear"), F.col("prediction").alias("predicted_forest"))
-    search = knn_ivf if approximate else knn_exact
-    near = search(spark.read.parquet(f"{model_dir}/neighbors"), rows, k=10)
+    near = knn(spark.read.parquet(f"{model_dir}/neighbors"), rows, 10, APPROXIMATE_SLACK if approximate else 0.0)
     return scored.join(near.select(*KEY, F.col("predicted").alias("predicted_knn")), KEY)
 
 

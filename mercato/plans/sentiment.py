@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from mercato.functions.text import (
     normalize_text, normalized_stop_words, portuguese_stop_words, remove_stop_words, stem_tokens, tokenize,
 )
-from mercato.operators.sampling import hash_split, sample_exact
+from mercato.operators.sampling import about_n, hash_split, sample_exact
 from mercato.session import ship_package
 from mercato.sources.tables import Marketplace
+from mercato.sources.versions import Versions, content_key
 
 CLASSES = ["negative", "neutral", "positive"]
 RKEY = ["review_id", "order_id"]
 
+#: Reviews that a forest is fitted on at most. Its trees are deep, so they grow with their rows.
+MAX_FOREST_ROWS = 60_000
+
 
 def sentiment_of(score: Column) -> Column:
     """>= 4 positive, < 3 negative, otherwise (NULL included) neutral."""
@@ -250,11 +254,16 @@ def fit_logistic(td: TextData, features_model, max_iter: int = 1000):
     return lr.fit(train)
 
 
-def fit_forest(td: TextData, features_model, num_trees: int = 100, max_depth: int = 30, seed: int = 42):
-    """Random forest on TF-IDF: sqrt feature sampling, bootstrap, grown to Spark's depth cap."""
+def fit_forest(td: TextData, features_model, num_trees: int = 100, max_depth: int = 30, seed: int = 42,
+               max_rows: int = MAX_FOREST_ROWS):
+    """Random forest on TF-IDF: sqrt feature sampling, bootstrap, grown to Spark's depth cap.
+
+    Of more than ``max_rows`` training reviews, about that many are used,
+    chosen by a hash of their keys, as the trees grow with their rows.
+    """
     from pyspark.ml.classification import RandomForestClassifier
 
-    train = features_model.transform(td.train).withColumn("_y", _label_index(F.col("label")))
+    train = features_model.transform(about_n(td.train, RKEY, max_rows, td.n_train)).withColumn("_y", _label_index(F.col("label")))
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="_y", numTrees=num_trees, maxDepth=max_depth,
         featureSubsetStrategy="sqrt", bootstrap=True, seed=seed, impurity="gini",
@@ -275,20 +284,19 @@ def model_predictions(scored: DataFrame, label: str | None = "label") -> DataFra
     return scored.select(*cols, *[pr.alias(f"probability_{c}") for pr, c in zip(probs, CLASSES)])
 
 
-def logistic_sentiment(m: Marketplace) -> DataFrame:
+def held_out_reviews(m: Marketplace) -> DataFrame:
+    """The cleaned test reviews with their labels."""
+    return with_split(eligible_reviews(m).persist()).where(F.col("split") == "test")
+
+
+def logistic_sentiment(m: Marketplace, models: str | None = None) -> DataFrame:
     """Logistic-regression sentiment predictions for the test reviews."""
-    td = text_data(m)
-    fm, _ = feature_pipeline(td)
-    model = fit_logistic(td, fm)
-    return model_predictions(model.transform(fm.transform(td.test)))
+    return model_predictions(logistic_pipeline(m, models).transform(held_out_reviews(m)))
 
 
-def forest_sentiment(m: Marketplace) -> DataFrame:
+def forest_sentiment(m: Marketplace, models: str | None = None) -> DataFrame:
     """Random-forest sentiment predictions for the test reviews."""
-    td = text_data(m)
-    fm, _ = feature_pipeline(td)
-    model = fit_forest(td, fm)
-    return model_predictions(model.transform(fm.transform(td.test)))
+    return model_predictions(forest_pipeline(m, models).transform(held_out_reviews(m)))
 
 
 def report_of(pred: DataFrame) -> DataFrame:
@@ -373,11 +381,9 @@ def ranked_weights_of(model, terms: list[str], spark: SparkSession) -> DataFrame
     return term_weights(model, terms, spark).select("class_label", place.alias("rank"), "term", "weight")
 
 
-def term_weight_ranking(m: Marketplace) -> DataFrame:
+def term_weight_ranking(m: Marketplace, models: str | None = None) -> DataFrame:
     """How much each vocabulary term weighs for or against each sentiment class."""
-    td = text_data(m)
-    fm, terms = feature_pipeline(td)
-    return ranked_weights_of(fit_logistic(td, fm), terms, m.spark)
+    return ranked_weights_of(*model_and_terms(logistic_pipeline(m, models)), m.spark)
 
 
 def largest_coefficients_of(model, terms: list[str], spark: SparkSession, k: int = 10) -> DataFrame:
@@ -385,11 +391,9 @@ def largest_coefficients_of(model, terms: list[str], spark: SparkSession, k: int
     return ranked_weights_of(model, terms, spark).where(F.col("rank") <= k)
 
 
-def largest_coefficients(m: Marketplace, k: int = 10) -> DataFrame:
+def largest_coefficients(m: Marketplace, k: int = 10, models: str | None = None) -> DataFrame:
     """Terms that weigh most in each sentiment class, for or against it."""
-    td = text_data(m)
-    fm, terms = feature_pipeline(td)
-    return largest_coefficients_of(fit_logistic(td, fm), terms, m.spark, k)
+    return largest_coefficients_of(*model_and_terms(logistic_pipeline(m, models)), m.spark, k)
 
 
 def top_coefficients_of(model, terms: list[str], spark: SparkSession, k: int = 10) -> DataFrame:
@@ -405,18 +409,15 @@ def top_coefficients_of(model, terms: list[str], spark: SparkSession, k: int = 1
     return top.unionByName(low)
 
 
-def top_coefficients(m: Marketplace, k: int = 10) -> DataFrame:
+def top_coefficients(m: Marketplace, k: int = 10, models: str | None = None) -> DataFrame:
     """Highest and lowest logistic-regression weights per class."""
-    td = text_data(m)
-    fm, terms = feature_pipeline(td)
-    return top_coefficients_of(fit_logistic(td, fm), terms, m.spark, k)
+    return top_coefficients_of(*model_and_terms(logistic_pipeline(m, models)), m.spark, k)
 
 
-def forest_importances(m: Marketplace, k: int = 20) -> DataFrame:
+def forest_importances(m: Marketplace, k: int = 20, models: str | None = None) -> DataFrame:
     """Terms with the largest impurity importance in the sentiment forest."""
-    td = text_data(m)
-    fm, terms = feature_pipeline(td)
-    imp = fit_forest(td, fm).featureImportances.toArray()  # one number per vocabulary term
+    forest, terms = model_and_terms(forest_pipeline(m, models))
+    imp = forest.featureImportances.toArray()  # one number per vocabulary term
     df = m.spark.createDataFrame([(t, float(v)) for t, v in zip(terms, imp)], "term string, importance double")
     r = F.row_number().over(Window.orderBy(F.col("importance").desc(), "term"))
     return df.select(r.cast("int").alias("rank"), "term", "importance").where(F.col("rank") <= k)
@@ -432,67 +433,65 @@ def _f1_summary(name: str, pred: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class SentimentModels:
-    text: TextData
-    features: object
-    terms: list[str]
-    logistic: object
-    forest: object
+def logistic_pipeline(m: Marketplace, models: str | None = None):
+    """Counts, IDF, L2 and the logistic model as one PipelineModel.
+
+    With ``models``, the folder that keeps fitted models, it comes from there
+    if it was fitted on the present reviews, and is fitted and kept otherwise.
+    """
+    return _kept(m, models and f"{models}/logistic", fit_logistic)
 
 
-def fit_all(m: Marketplace) -> SentimentModels:
-    td = text_data(m)
-    fm, terms = feature_pipeline(td)
-    return SentimentModels(td, fm, terms, fit_logistic(td, fm), fit_forest(td, fm))
+def forest_pipeline(m: Marketplace, models: str | None = None):
+    """As :func:`logistic_pipeline`, with the random forest."""
+    return _kept(m, models and f"{models}/forest", fit_forest)
 
 
-def fit_all_logistic(m: Marketplace) -> SentimentModels:
-    """Vocabulary, IDF and the logistic model only (no forest)."""
-    td = text_data(m)
-    fm, terms = feature_pipeline(td)
-    return SentimentModels(td, fm, terms, fit_logistic(td, fm), None)
+def _kept(m: Marketplace, root: str | None, fit):
+    from pyspark.ml import PipelineModel
+
+    def fitted():
+        td = text_data(m)
+        features, _ = feature_pipeline(td)
+        return PipelineModel(stages=[*features.stages, fit(td, features)])
+
+    if root is None:
+        return fitted()
+    versions = Versions(m.spark, root)
+    key = content_key(m.reviews.select(*RKEY, "review_score", "review_comment_message"))
+    return PipelineModel.load(versions.current(key) or versions.add(lambda path: fitted().save(path), key))
+
 
+def model_and_terms(pipeline) -> tuple:
+    """The classifier of a pipeline and the vocabulary it counts."""
+    return pipeline.stages[-1], pipeline.stages[0].vocabulary
 
-def all_predictions(models: SentimentModels) -> dict[str, DataFrame]:
-    td, fm = models.text, models.features
-    test_features = fm.transform(td.test).cache()
+
+def all_predictions(m: Marketplace, models: str | None = None) -> dict[str, DataFrame]:
+    td = text_data(m)
     return {
         "naive_bayes": naive_bayes_scores(td).cache(),
-        "logistic": model_predictions(models.logistic.transform(test_features)).cache(),
-        "forest": model_predictions(models.forest.transform(test_features)).cache(),
+        "logistic": model_predictions(logistic_pipeline(m, models).transform(td.test)).cache(),
+        "forest": model_predictions(forest_pipeline(m, models).transform(td.test)).cache(),
     }
 
 
-def compare_classifiers(m: Marketplace) -> DataFrame:
+def compare_classifiers(m: Marketplace, models: str | None = None) -> DataFrame:
     """Accuracy and per-class F1 of the three classifiers side by side."""
-    preds = all_predictions(fit_all(m))
     out = None
-    for name, pred in preds.items():
+    for name, pred in all_predictions(m, models).items():
         one = _f1_summary(name, pred)
         out = one if out is None else out.unionByName(one)
     return out
 
 
-def sentiment_pipeline(models: SentimentModels):
-    """Count, IDF, L2 and logistic stages as one PipelineModel."""
-    from pyspark.ml import PipelineModel
-
-    return PipelineModel(stages=list(models.features.stages) + [models.logistic])
-
-
-def train_review_sentiment(m: Marketplace, model_dir: str | None = None) -> DataFrame:
+def train_review_sentiment(m: Marketplace, models: str | None = None) -> DataFrame:
     """Fit the three classifiers on training reviews and report hold-out quality.
 
-    When ``model_dir`` is given, the logistic scoring pipeline (vocabulary,
-    IDF and weights) is saved under ``model_dir/logistic`` and the forest
-    under ``model_dir/forest``, for :func:`predict_sentiment` and streaming.
+    With ``models``, the logistic model and the forest are kept there for the
+    other queries, and are only fitted again once the reviews have changed.
     """
-    models = fit_all(m)
-    if model_dir:
-        sentiment_pipeline(models).write().overwrite().save(f"{model_dir}/logistic")
-        models.forest.write().overwrite().save(f"{model_dir}/forest")
-    preds = all_predictions(models)
+    preds = all_predictions(m, models)
     out = None
     for name, pred in preds.items():
         rep = report_of(pred)
@@ -525,15 +524,16 @@ def score_reviews(reviews: DataFrame, pipeline) -> DataFrame:
     )
 
 
-def load_pipeline(model_dir: str):
+def load_pipeline(spark: SparkSession, models: str):
+    """The logistic pipeline last kept in ``models``, whatever it was fitted on."""
     from pyspark.ml import PipelineModel
 
-    return PipelineModel.load(f"{model_dir}/logistic")
+    return PipelineModel.load(Versions(spark, f"{models}/logistic").current())
 
 
-def predict_sentiment(m: Marketplace, model_dir: str) -> DataFrame:
-    """Score every review with a message using the saved logistic pipeline."""
-    return score_reviews(m.reviews, load_pipeline(model_dir))
+def predict_sentiment(m: Marketplace, models: str | None = None) -> DataFrame:
+    """Score every review with a message by the logistic model, see :func:`logistic_pipeline`."""
+    return score_reviews(m.reviews, logistic_pipeline(m, models))
 
 
 def negative_review_terms(m: Marketplace, k: int = 20) -> DataFrame:

@@ -72,12 +72,6 @@ def table_path_of(spark: SparkSession, base: str, name: str) -> str:
     return os.path.join(root, "mercato-tables", hashlib.md5(base.rstrip("/").encode()).hexdigest()[:12], name)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, in any storage that Spark reads."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
-
-
 _SHIPPED: set[str] = set()
 
 

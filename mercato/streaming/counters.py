@@ -124,9 +124,9 @@ def streaming_delivery_delays(
 
 
 def streaming_review_sentiment(
-    spark: SparkSession, source_dir: str, model_dir: str, checkpoint: str, target: str
+    spark: SparkSession, source_dir: str, models: str, checkpoint: str, target: str
 ) -> DataFrame:
-    """Score streamed reviews with the saved logistic pipeline (loaded once).
+    """Score streamed reviews with the logistic pipeline kept in ``models`` (loaded once).
 
     Rows are de-duplicated by ``(review_id, order_id)`` and appended to a
     Parquet sink, whose commit log and the checkpoint make the output
@@ -135,7 +135,7 @@ def streaming_review_sentiment(
     from mercato.plans.sentiment import load_pipeline, score_reviews
 
     ship_package(spark)
-    pipeline = load_pipeline(model_dir)
+    pipeline = load_pipeline(spark, models)
     reviews = read_stream(spark, source_dir, "order_reviews").dropDuplicates(["review_id", "order_id"])
     scored = score_reviews(reviews, pipeline).select("review_id", "order_id", "predicted_sentiment", "confidence")
     query = (

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.functions.porter import stem
-from mercato.operators.neighbors import knn_exact
+from mercato.operators import neighbors, sampling
 from mercato.plans import delivery, sentiment
 from mercato.sources.tables import load_marketplace
+from tests.frames import marketplace, review
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def test_knn_weighting_rule(spark):
     ref = spark.createDataFrame(
         [("a", 1, [1.0], 10.0), ("b", 1, [3.0], 20.0)], "order_id string, order_item_id int, features array<double>, target double")
     q = spark.createDataFrame([("q", 1, [0.0]), ("z", 1, [1.0])], "order_id string, order_item_id int, features array<double>")
-    got = {r["order_id"]: r["predicted"] for r in knn_exact(ref, q, k=2).collect()}
+    got = {r["order_id"]: r["predicted"] for r in neighbors.knn(ref, q, k=2).collect()}
     assert abs(got["q"] - 12.5) < 1e-12
     assert got["z"] == 10.0
 
@@ -241,11 +242,8 @@ def test_forest_predictions_stay_in_target_range(spark, tiny):
 
 def test_saved_pipeline_scores_like_the_fitted_model(spark, tiny, workdir):
     m = load_marketplace(spark, tiny)
-    models = sentiment.fit_all_logistic(m)
-    sentiment.sentiment_pipeline(models).write().overwrite().save(f"{workdir}/logistic")
     scored = sentiment.predict_sentiment(m, workdir).toPandas().set_index(["review_id", "order_id"])
-    direct = sentiment.model_predictions(
-        models.logistic.transform(models.features.transform(models.text.test))).toPandas()
+    direct = sentiment.logistic_sentiment(m).toPandas()
     assert len(scored) == m.reviews.where(F.col("review_comment_message").isNotNull()).count()
     probs = scored[["probability_negative", "probability_neutral", "probability_positive"]]
     assert np.allclose(probs.sum(axis=1), 1.0) and (scored.confidence >= 1 / 3 - 1e-12).all()
@@ -253,21 +251,19 @@ def test_saved_pipeline_scores_like_the_fitted_model(spark, tiny, workdir):
         assert scored.loc[(r.review_id, r.order_id)].predicted_sentiment == r.prediction
 
 
-def test_exact_neighbours_in_many_blocks_equal_brute_force(spark):
-    """Unmerged partitions, more equal distances than neighbours, and three blocks a side."""
-    from mercato.operators.neighbors import knn_exact, knn_ivf
-
+def test_neighbours_in_many_blocks_equal_brute_force(spark, monkeypatch):
+    """Unmerged partitions, more equal distances than neighbours, a crowded cell, and many blocks and shares."""
     rng = np.random.default_rng(5)
     points, asked = rng.integers(0, 4, (300, 3)).astype(float), rng.integers(0, 4, (60, 3)).astype(float)
+    points[200:] = [1, 1, 1]
     ref = [(f"r{i:03d}", 1, p.tolist(), float(i)) for i, p in enumerate(points)]
     ref_df = spark.createDataFrame(ref, "order_id string, order_item_id int, features array<double>, target double")
     query = spark.createDataFrame([(f"q{i:03d}", 1, p.tolist()) for i, p in enumerate(asked)],
                                   "order_id string, order_item_id int, features array<double>")
+    monkeypatch.setattr(neighbors, "QUERY_ROWS", 20)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = {r["order_id"]: r["predicted"] for r in knn_exact(ref_df, query, 5, 100, 20).collect()}
-        near = knn_ivf(ref_df, query, 5, clusters=4, probes=4, ref_rows_per_block=40)
-        also = {r["order_id"]: r["predicted"] for r in near.collect()}
+        got = {r["order_id"]: r["predicted"] for r in neighbors.knn(ref_df, query, 5, block_rows=20).collect()}
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for i, q in enumerate(asked):
@@ -275,7 +271,21 @@ def test_exact_neighbours_in_many_blocks_equal_brute_force(spark):
         best = np.lexsort((np.arange(300), d))[:5]
         zero = best[d[best] == 0]
         want = zero.mean() if len(zero) else (best / d[best]).sum() / (1 / d[best]).sum()
-        assert abs(got[f"q{i:03d}"] - want) < 1e-9 and abs(also[f"q{i:03d}"] - want) < 1e-9
+        assert abs(got[f"q{i:03d}"] - want) < 1e-9
+    few = {r["order_id"]: r["predicted"] for r in neighbors.knn(ref_df.limit(3), query, 5).collect()}
+    assert len(few) == 60 and neighbors.knn(ref_df.limit(0), query).count() == 0 and neighbors.knn(ref_df, query.limit(0)).count() == 0
+
+
+def test_most_distances_are_never_computed():
+    rng = np.random.default_rng(6)
+    x, asked = rng.normal(size=(20000, 4)), rng.normal(size=(200, 4))
+    cells = neighbors.Cells(x)
+    cell = cells.cell_of(x)
+    cells.bound([{"cell": c, "rows": int((cell == c).sum()), "low": x[cell == c].min(0), "high": x[cell == c].max(0)} for c in set(cell)], 20000)
+    tenth = np.sqrt(np.partition(((asked[:, None] - x) ** 2).sum(2), 9, 1)[:, 9])
+    rows = np.array([(cell == c).sum() for c in cells.cells])
+    visited = ((cells.gaps(asked, np.arange(len(rows))) <= tenth[:, None]) * rows).sum()
+    assert visited < 0.1 * len(x) * len(asked)
 
 
 def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
@@ -283,7 +293,7 @@ def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir,
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
     m = load_marketplace(spark, tiny)
     reported = {r["model"]: r for r in delivery.train_delivery_time(m, workdir).collect()}
-    scored = delivery.score_items(delivery.delivery_features(m), workdir)
+    scored = delivery.score_items(delivery.delivery_features(m), delivery.kept_models(m, workdir))
     held_out = delivery.prepare(m).test.select(*delivery.KEY, "target")
     got = scored.join(held_out, delivery.KEY).toPandas()
     assert scored.count() == delivery.delivery_features(m).count()
@@ -328,3 +338,38 @@ def test_tfidf_weights(spark):
     norm = math.hypot(a, b)
     assert abs(got["r1", "aa"] - a / norm) < 1e-12 and abs(got["r1", "bb"] - b / norm) < 1e-12
     assert got["r2", "aa"] == 1.0
+
+
+def test_models_are_fitted_again_only_for_changed_reviews(spark, workdir, monkeypatch):
+    def reviews(message):
+        return marketplace(spark, order_reviews=[
+            review(f"r{k}", f"o{k}", 1 + 4 * (k % 2), message=("bom produto", message)[k % 2]) for k in range(60)])
+
+    fits, fit = [], sentiment.fit_logistic
+    monkeypatch.setattr(sentiment, "fit_logistic", lambda *a: fits.append(1) or fit(*a))
+    first = sentiment.predict_sentiment(reviews("muito ruim"), workdir).count()
+    assert first == sentiment.predict_sentiment(reviews("muito ruim"), workdir).count() == 60 and len(fits) == 1
+    sentiment.predict_sentiment(reviews("muito bom mesmo"), workdir)
+    assert len(fits) == 2
+
+
+def test_classifiers_compared_and_terms_of_the_forest(spark, workdir, monkeypatch):
+    """Made-up reviews in which one word tells each class."""
+    fit = sentiment.fit_forest
+    monkeypatch.setattr(sentiment, "fit_forest", lambda td, fm: fit(td, fm, num_trees=10, max_depth=5))
+    words = ("pessimo", "razoavel", "otimo")
+    m = marketplace(spark, order_reviews=[
+        review(f"r{k}", f"o{k}", (1, 3, 5)[k % 3], message=f"{words[k % 3]} produto {'abcdefg'[k % 7]}xx") for k in range(210)])
+    got = {r["model"]: r for r in sentiment.compare_classifiers(m, workdir).collect()}
+    assert set(got) == {"naive_bayes", "logistic", "forest"}
+    assert all(r[c] == 1.0 for r in got.values() for c in ("accuracy", "f1_negative", "f1_neutral", "f1_positive"))
+    terms = sentiment.forest_importances(m, 5, workdir).orderBy("rank").collect()
+    assert {r["term"] for r in terms[:3]} == {"pessimo", "razoavel", "otimo"}
+    assert 0.9 < sum(r["importance"] for r in terms) <= 1 + 1e-9 and [r["rank"] for r in terms] == [1, 2, 3, 4, 5]
+
+
+def test_forests_use_a_bounded_number_of_rows(spark):
+    df = spark.range(10000).withColumn("k", F.col("id") % 7)
+    assert sampling.about_n(df, ["id"], 10000, 10000).count() == 10000
+    some = sampling.about_n(df, ["id"], 1000, 10000)
+    assert 850 < some.count() < 1150 and some.exceptAll(sampling.about_n(df.repartition(3), ["id"], 1000, 10000)).isEmpty()
