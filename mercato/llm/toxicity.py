@@ -33,29 +33,60 @@ STRIKING = 1.0  # log-likelihood ratio from which a word stands out from its tex
 #: Labelled rows that a model is fitted on at most, chosen by a hash of their ids.
 MAX_LABELLED = 200_000
 
-_COUNTS = pa.schema([(c, pa.int64()) for c in ("word", "stem", "short_stem", "ordinary", "toxic")])
-_PAIRS = pa.schema([("word", pa.int64()), ("previous", pa.int64())])
+HELD_WORDS = 3_000_000  # words that a task sorts at a time, before it sends each different one once
 
+#: Words that make up this share of some texts are counted in parts, as they follow almost any other word.
+FREQUENT, SAMPLE_TEXTS, PARTS = 0.001, 2_000, 32
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words of some texts at a time, with their counts in labelled texts of each class."""
-    for batch in batches:
-        labels = np.array([-1 if x is None else x for x in batch.column(1).to_pylist()], dtype=np.int64)
-        for first, end, words in word_runs(*text_bytes(batch.column(0)), STEM_BYTES, PUNCTUATION):
-            word, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-            label = np.repeat(labels[first:end], np.diff(words.bounds))
-            counts = [np.bincount(which[label == c], minlength=len(word)) for c in (0, 1)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x.view(np.int64)) for x in (word, words.stems[0, at], words.stems[1, at], *counts)], schema=_COUNTS)
+_CONTEXTS = pa.schema([*((c, pa.int64()) for c in ("word", "part", "stem", "short_stem", "ordinary", "toxic")), ("previous", pa.list_(pa.int32()))])
 
 
-def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word with the one before it; 0 stands before the first word of a text."""
-    for batch in batches:
-        for _, _, words in word_runs(*text_bytes(batch.column(0)), (), PUNCTUATION):
-            previous = np.append(np.uint64(0), words.hashes)[:-1]
-            previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (words.hashes, previous)], schema=_PAIRS)
+def _contexts(frequent: np.ndarray):
+    """A row per different word, with its counts in labelled texts of each class and the different words before it.
+
+    ``frequent`` words have a row for each part of the words before them. 0
+    stands before the first word of a text.
+    """
+
+    def sorted_rows(held: list[tuple]) -> pa.RecordBatch:
+        word, stem, short_stem, previous, label = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((previous, word))
+        word, previous, label = word[order], previous[order], label[order]
+        part = np.where(np.isin(word, frequent), 1 + previous // np.uint32(2**32 // PARTS), 0)
+        new_word = np.append(True, (np.diff(word) != 0) | (np.diff(part) != 0))
+        new_pair = new_word | np.append(True, np.diff(previous) != 0)
+        rows = np.flatnonzero(new_word)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(np.cumsum(new_pair)[rows] - 1, new_pair.sum()), pa.int32()), pa.array(previous[new_pair].view(np.int32)))
+        counts = [np.add.reduceat(label == c, rows, dtype=np.int64) for c in (0, 1)]
+        columns = (word[rows], part[rows], stem[order[rows]], short_stem[order[rows]], *counts)
+        return pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64, copy=False).view(np.int64)) for c in columns), lists], schema=_CONTEXTS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        for batch in batches:
+            labels = np.array([-1 if x is None else x for x in batch.column(1).to_pylist()], dtype=np.int8)
+            for first, end, words in word_runs(*text_bytes(batch.column(0)), STEM_BYTES, PUNCTUATION):
+                if not len(words.hashes):
+                    continue
+                previous = np.append(np.uint64(0), words.hashes)[:-1].astype(np.uint32)
+                previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
+                held.append((words.hashes, *words.stems, previous, np.repeat(labels[first:end], np.diff(words.bounds))))
+                if sum(len(h[0]) for h in held) >= HELD_WORDS:
+                    yield sorted_rows(held)
+                    held = []
+        if held:
+            yield sorted_rows(held)
+
+    return run
+
+
+def frequent_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the words that are frequent in a few texts. They decide how counting is shared out, not what is counted."""
+    kind = "word long, part long, stem long, short_stem long, ordinary long, toxic long, previous array<int>"
+    some = texts.limit(SAMPLE_TEXTS).select("text", F.lit(0).alias("toxic")).mapInArrow(_contexts(np.zeros(0, np.uint64)), kind)
+    counts = some.groupBy("word").agg(F.sum("ordinary").alias("n"))
+    rows = counts.where(F.col("n") >= FREQUENT * counts.agg(F.sum("n")).scalar()).collect()  # at most 1 / FREQUENT
+    return np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -63,13 +94,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     Returns hashes of the word and its stems (``word, stem, short_stem``), its
     counts in texts of each class (``ordinary, toxic``), and how many different
-    words it follows in all texts (``shared``).
+    words it follows in all texts (``shared``). Each task sends a word once,
+    with the 32-bit hashes of all words before it.
     """
-    words = texts.select("text", "toxic").mapInArrow(
-        _count_words, "word long, stem long, short_stem long, ordinary long, toxic long").groupBy("word").agg(
-        F.max("stem").alias("stem"), F.max("short_stem").alias("short_stem"), F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    pairs = texts.select("text").mapInArrow(_word_pairs, "word long, previous long").distinct()
-    return words.join(pairs.groupBy("word").agg(F.count("*").alias("shared")), "word")
+    sums = [f(c).alias(c) for c, f in (("stem", F.max), ("short_stem", F.max), ("ordinary", F.sum), ("toxic", F.sum))]
+    found = texts.select("text", "toxic").mapInArrow(
+        _contexts(frequent_words(texts)), "word long, part long, stem long, short_stem long, ordinary long, toxic long, previous array<int>")
+    pairs = found.repartition("word", "part").select(
+        "word", "part", "stem", "short_stem", "ordinary", "toxic", F.posexplode("previous").alias("n", "previous"))
+    once = [F.when(F.col("n") == 0, F.col(c)).otherwise(0).alias(c) for c in ("ordinary", "toxic")]
+    pairs = pairs.select("word", "part", "stem", "short_stem", *once, "previous").groupBy("word", "part", "previous").agg(*sums)
+    counts = stored(pairs.groupBy("word", "part").agg(*sums, F.count("*").alias("shared")), "word-counts")
+    split = counts.where("part > 0").groupBy("word").agg(*sums, F.sum("shared").alias("shared"))
+    return counts.where("part = 0").drop("part").unionByName(split)
 
 
 def _level(counts: DataFrame, above: DataFrame | None, parent: str | None) -> DataFrame:
@@ -170,11 +207,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     length-normalised log-likelihoods, as a whole and in its most toxic
     passage of a dozen words. ``max_labelled`` bounds the labelled rows used.
 
-    Labels that are null, and rows labelled both ways, teach nothing. If
-    one of the classes has no labels, all scores are the share of toxic labels,
-    or 0 without labels. Null and empty texts get the score of a text without
-    evidence. Returns ``id, content`` (hash of the text) and ``score``, a row per
-    input row; other columns are not read.
+    Labels that are null, and rows labelled both ways, teach nothing. Where
+    one of the classes has no words in its labelled texts, all scores are the
+    share of toxic labels, or 0 without labels. Null and empty texts get the
+    score of a text without evidence. Returns ``id, content`` (hash of the
+    text) and ``score``, a row per input row; other columns are not read.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -183,18 +220,21 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     taught = taught.where("toxic = most").drop("most").orderBy(F.xxhash64("id"), "id").limit(max_labelled)
     taught = stored(taught.withColumn("role", F.pmod(F.xxhash64(F.lit("role"), "id"), F.lit(4))), "labels")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("content"), F.col(text_col).cast("binary").alias("text"))
-    share = taught.agg(F.avg("toxic").alias("toxic"), F.count_distinct("role", "toxic").alias("parts"),
-                       F.count_distinct(F.when(F.col("role") == 0, F.col("toxic"))).alias("checked"),
-                       F.count_distinct(F.when(F.col("role") > 0, F.col("toxic"))).alias("counted")).first()
-    if share["checked"] < 2 or share["counted"] < 2:
-        return texts.select("id", "content", F.lit(share["toxic"] or 0.0).alias("score"))
+    share = texts.select("id", "content", F.lit(taught.agg(F.avg("toxic")).first()[0] or 0.0).alias("score"))
+    if taught.where("role > 0").agg(F.count_distinct("toxic")).first()[0] < 2:
+        return share
 
     counted = texts.join(F.broadcast(taught.where("role > 0").select("id", "toxic")), "id", "left").select("text", "toxic")
-    counts = stored(word_counts(counted), "word-counts")
+    counts = word_counts(counted)
+    known = counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).first()
+    if not known["ordinary"] or not known["toxic"]:
+        return share
     tables = spark.sparkContext.broadcast(tuple(_table(x) for x in log_ratios(counts)))
     measures = stored(texts.mapInArrow(_measure(tables), "id long, content long, whole double, passage double"), "measures")
 
     vector = VectorAssembler(inputCols=["whole", "passage"], outputCol="measures")
     checked = measures.join(F.broadcast(taught.where("role = 0").select("id", "toxic")), "id")
+    if checked.agg(F.count_distinct("toxic")).first()[0] < 2:
+        return share
     model = LogisticRegression(featuresCol="measures", labelCol="toxic", maxIter=50).fit(vector.transform(checked))
     return model.transform(vector.transform(measures)).select("id", "content", vector_to_array("probability")[1].alias("score"))

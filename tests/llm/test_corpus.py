@@ -144,6 +144,31 @@ def test_toxicity_learns_words_of_one_class(spark):
     assert alone == 0
 
 
+def test_toxicity_without_usable_examples_is_the_share_of_toxic_labels(spark):
+    docs = [(k, sentence(k, 20)) for k in range(40)]
+    toxic = {k: int(k % 4 == 0) for k in range(40)}
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame(list(toxic.items()), "id long, toxic int")
+    assert toxicity.toxicity_scores(table([]), labels).count() == 0
+    for case in ([(k, None) for k, _ in docs], [(k + 100, t) for k, t in docs],
+                 [(k, "" if toxic[k] else t) for k, t in docs], [(k, t if toxic[k] else None) for k, t in docs]):
+        assert [r["score"] for r in toxicity.toxicity_scores(table(case), labels).collect()] == [0.25] * 40
+    assert {r["score"] for r in toxicity.toxicity_scores(table(docs), labels.limit(0)).collect()} == {0.0}
+
+
+def test_word_counts_equal_plain_counts(spark, monkeypatch, docs, rows):
+    monkeypatch.setattr(toxicity, "SAMPLE_TEXTS", 3)
+    before, count = defaultdict(set), defaultdict(int)
+    for r in rows:
+        words = [w for w in "".join(c if ord(c) > 127 or c.isalnum() else " " for c in (r[1] or "")).encode().lower().split()]
+        for previous, word in zip([None, *words], words):
+            before[word].add(previous)
+            count[word] += r[0] == 3
+    df = docs.select(F.col("text").cast("binary").alias("text"), F.when(F.col("doc_id") == 3, 1).alias("toxic"))
+    got = sorted((r["shared"], r["ordinary"], r["toxic"]) for r in toxicity.word_counts(df).collect())
+    assert got == sorted((len(before[w]), 0, count[w]) for w in before)
+
+
 def test_word_counts_have_no_upper_bound(spark):
     texts = [(" ".join(f"w{k}x{i} common" for i in range(100)), k if k < 2 else None) for k in range(5)] + [("common", None), (None, 1)]
     df = spark.createDataFrame(texts, "text string, toxic int").select(F.col("text").cast("binary"), "toxic").repartition(3)
