@@ -36,17 +36,20 @@ MAX_LABELLED = 200_000
 HELD_WORDS = 3_000_000  # words that a task sorts at a time, before it sends each different one once
 
 #: Words that make up this share of some texts are counted in parts, as they follow almost any other word.
-FREQUENT, SAMPLE_TEXTS, PARTS = 0.001, 2_000, 32
+FREQUENT, SAMPLE_TEXTS, PARTS = 0.001, 200, 32
 
-_CONTEXTS = pa.schema([*((c, pa.int64()) for c in ("word", "part", "stem", "short_stem", "ordinary", "toxic")), ("previous", pa.list_(pa.int32()))])
+_CONTEXTS = pa.schema([("word", pa.int64()), ("part", pa.int32()), ("stems", pa.int64()), ("counts", pa.int64()), ("previous", pa.list_(pa.int32()))])
+_CONTEXTS_TYPE = "word long, part int, stems long, counts long, previous array<int>"
 
 
 def _contexts(frequent: np.ndarray):
     """A row per different word, with its counts in labelled texts of each class and the different words before it.
 
     ``frequent`` words have a row for each part of the words before them. 0
-    stands before the first word of a text.
+    stands before the first word of a text. ``stems`` holds the 32-bit hashes
+    of both stems, ``counts`` both counts; most of what is shuffled are such rows.
     """
+    halves = lambda high, low: (high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) & np.uint64(2**32 - 1)).view(np.int64)
 
     def sorted_rows(held: list[tuple]) -> pa.RecordBatch:
         word, stem, short_stem, previous, label = (np.concatenate(x) for x in zip(*held))
@@ -57,9 +60,10 @@ def _contexts(frequent: np.ndarray):
         new_pair = new_word | np.append(True, np.diff(previous) != 0)
         rows = np.flatnonzero(new_word)
         lists = pa.ListArray.from_arrays(pa.array(np.append(np.cumsum(new_pair)[rows] - 1, new_pair.sum()), pa.int32()), pa.array(previous[new_pair].view(np.int32)))
-        counts = [np.add.reduceat(label == c, rows, dtype=np.int64) for c in (0, 1)]
-        columns = (word[rows], part[rows], stem[order[rows]], short_stem[order[rows]], *counts)
-        return pa.RecordBatch.from_arrays([*(pa.array(c.astype(np.int64, copy=False).view(np.int64)) for c in columns), lists], schema=_CONTEXTS)
+        counts = halves(*(np.add.reduceat(label == c, rows, dtype=np.int64) for c in (0, 1)))
+        stems = halves(stem[order[rows]], short_stem[order[rows]])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(word[rows].view(np.int64)), pa.array(part[rows].astype(np.int32)), pa.array(stems), pa.array(counts), lists], schema=_CONTEXTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -82,9 +86,8 @@ def _contexts(frequent: np.ndarray):
 
 def frequent_words(texts: DataFrame) -> np.ndarray:
     """Hashes of the words that are frequent in a few texts. They decide how counting is shared out, not what is counted."""
-    kind = "word long, part long, stem long, short_stem long, ordinary long, toxic long, previous array<int>"
-    some = texts.limit(SAMPLE_TEXTS).select("text", F.lit(0).alias("toxic")).mapInArrow(_contexts(np.zeros(0, np.uint64)), kind)
-    counts = some.groupBy("word").agg(F.sum("ordinary").alias("n"))
+    some = texts.limit(SAMPLE_TEXTS).select("text", F.lit(1).alias("toxic")).mapInArrow(_contexts(np.zeros(0, np.uint64)), _CONTEXTS_TYPE)
+    counts = some.groupBy("word").agg(F.sum("counts").alias("n"))
     rows = counts.where(F.col("n") >= FREQUENT * counts.agg(F.sum("n")).scalar()).collect()  # at most 1 / FREQUENT
     return np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64)
 
@@ -97,16 +100,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
     words it follows in all texts (``shared``). Each task sends a word once,
     with the 32-bit hashes of all words before it.
     """
-    sums = [f(c).alias(c) for c, f in (("stem", F.max), ("short_stem", F.max), ("ordinary", F.sum), ("toxic", F.sum))]
-    found = texts.select("text", "toxic").mapInArrow(
-        _contexts(frequent_words(texts)), "word long, part long, stem long, short_stem long, ordinary long, toxic long, previous array<int>")
-    pairs = found.repartition("word", "part").select(
-        "word", "part", "stem", "short_stem", "ordinary", "toxic", F.posexplode("previous").alias("n", "previous"))
-    once = [F.when(F.col("n") == 0, F.col(c)).otherwise(0).alias(c) for c in ("ordinary", "toxic")]
-    pairs = pairs.select("word", "part", "stem", "short_stem", *once, "previous").groupBy("word", "part", "previous").agg(*sums)
-    counts = stored(pairs.groupBy("word", "part").agg(*sums, F.count("*").alias("shared")), "word-counts")
+    sums = [F.max("stems").alias("stems"), *(F.sum(c).alias(c) for c in ("ordinary", "toxic"))]
+    found = texts.select("text", "toxic").mapInArrow(_contexts(frequent_words(texts)), _CONTEXTS_TYPE)
+    pairs = found.repartition("word", "part").select("word", "part", "stems", "counts", F.posexplode("previous").alias("n", "previous"))
+    once = F.when(F.col("n") == 0, F.col("counts")).otherwise(0)
+    pairs = pairs.select("word", "part", "stems", F.shiftright(once, 32).alias("ordinary"), once.bitwiseAND(2**32 - 1).alias("toxic"), "previous")
+    counts = pairs.groupBy("word", "part", "previous").agg(*sums).groupBy("word", "part").agg(*sums, F.count("*").alias("shared"))
+    counts = stored(counts, "word-counts")
     split = counts.where("part > 0").groupBy("word").agg(*sums, F.sum("shared").alias("shared"))
-    return counts.where("part = 0").drop("part").unionByName(split)
+    return counts.where("part = 0").drop("part").unionByName(split).select(
+        "word", F.shiftrightunsigned("stems", 32).alias("stem"), F.col("stems").bitwiseAND(2**32 - 1).alias("short_stem"), "ordinary", "toxic", "shared")
 
 
 def _level(counts: DataFrame, above: DataFrame | None, parent: str | None) -> DataFrame:
@@ -119,6 +122,7 @@ def _level(counts: DataFrame, above: DataFrame | None, parent: str | None) -> Da
     sums = counts.agg(F.sum("shared").alias("shared"), *(
         f(c).alias(f"{c}_{n}") for c in ("ordinary", "toxic")
         for n, f in (("sum", F.sum), ("kinds", lambda c: F.count_if(F.col(c) > 0))))).first()
+    counts = counts.where("ordinary + toxic > 0")  # the others' ratios are those of their stems
     free = DISCOUNT * (sums["ordinary_kinds"] + sums["toxic_kinds"]) / (sums["ordinary_sum"] + sums["toxic_sum"])
     if above is None:
         counts = counts.withColumns({f"from_{c}": F.col("shared") / sums["shared"] for c in ("ordinary", "toxic")})
@@ -140,11 +144,11 @@ def log_ratios(counts: DataFrame) -> list[DataFrame]:
     for a short stem.
     """
     kinds = [F.count_if(F.col(c) > 0).alias(c) for c in ("ordinary", "toxic")] + [F.sum("shared").alias("shared")]
-    stems = counts.groupBy("stem").agg(F.max("short_stem").alias("short_stem"), *kinds)
+    stems = stored(counts.groupBy("stem").agg(F.max("short_stem").alias("short_stem"), *kinds), "stem-counts")
     short = _level(stems.groupBy("short_stem").agg(*kinds), None, None)
     stems = _level(stems, short, "short_stem")
     words = _level(counts.drop("short_stem"), stems, "stem")
-    return [x.where("ordinary + toxic > 0").select(F.col(key).alias("hash"), F.log(F.col("p_toxic") / F.col("p_ordinary")).cast("float").alias("ratio"))
+    return [x.select(F.col(key).alias("hash"), F.log(F.col("p_toxic") / F.col("p_ordinary")).cast("float").alias("ratio"))
             for x, key in ((words, "word"), (stems, "stem"), (short, "short_stem"))]
 
 
@@ -181,7 +185,7 @@ def _measure(tables):
                 ratio = _look_up(words_table, words.hashes)
                 for table, stems in zip(stem_tables, words.stems, strict=True):
                     unknown = np.isnan(ratio)
-                    ratio[unknown] = _look_up(table, stems[unknown])
+                    ratio[unknown] = _look_up(table, stems[unknown] & np.uint64(2**32 - 1))
                 ratio = np.nan_to_num(ratio)
                 full = np.flatnonzero(np.diff(words.bounds))
                 if not len(full):
