@@ -38,8 +38,8 @@ HELD_WORDS = 3_000_000  # words that a task sorts at a time, before it sends eac
 #: Words that make up this share of some texts are counted in parts, as they follow almost any other word.
 FREQUENT, SAMPLE_TEXTS, PARTS = 0.001, 200, 32
 
-_CONTEXTS = pa.schema([("word", pa.int64()), ("part", pa.int32()), ("stems", pa.int64()), ("counts", pa.int64()), ("previous", pa.list_(pa.int32()))])
-_CONTEXTS_TYPE = "word long, part int, stems long, counts long, previous array<int>"
+_CONTEXTS = pa.schema([("word", pa.int64()), ("part", pa.int32()), ("stems", pa.int64()), ("counts", pa.int64()), ("previous", pa.binary())])
+_CONTEXTS_TYPE = "word long, part int, stems long, counts long, previous binary"
 
 
 def _contexts(frequent: np.ndarray):
@@ -47,7 +47,8 @@ def _contexts(frequent: np.ndarray):
 
     ``frequent`` words have a row for each part of the words before them. 0
     stands before the first word of a text. ``stems`` holds the 32-bit hashes
-    of both stems, ``counts`` both counts; most of what is shuffled are such rows.
+    of both stems, ``counts`` both counts, ``previous`` four bytes per word; most
+    of what is shuffled are such rows.
     """
     halves = lambda high, low: (high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) & np.uint64(2**32 - 1)).view(np.int64)
 
@@ -59,7 +60,8 @@ def _contexts(frequent: np.ndarray):
         new_word = np.append(True, (np.diff(word) != 0) | (np.diff(part) != 0))
         new_pair = new_word | np.append(True, np.diff(previous) != 0)
         rows = np.flatnonzero(new_word)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(np.cumsum(new_pair)[rows] - 1, new_pair.sum()), pa.int32()), pa.array(previous[new_pair].view(np.int32)))
+        ends = 4 * np.append(np.cumsum(new_pair)[rows] - 1, new_pair.sum()).astype(np.int32)
+        lists = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(previous[new_pair])])
         counts = halves(*(np.add.reduceat(label == c, rows, dtype=np.int64) for c in (0, 1)))
         stems = halves(stem[order[rows]], short_stem[order[rows]])
         return pa.RecordBatch.from_arrays(
@@ -98,15 +100,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     Returns hashes of the word and its stems (``word, stem, short_stem``), its
     counts in texts of each class (``ordinary, toxic``), and how many different
     words it follows in all texts (``shared``). Each task sends a word once,
-    with the 32-bit hashes of all words before it.
+    with the 32-bit hashes of all words before it. Words of no labelled text
+    count for their stems alone, so their hash is null.
     """
     sums = [F.max("stems").alias("stems"), *(F.sum(c).alias(c) for c in ("ordinary", "toxic"))]
     found = texts.select("text", "toxic").mapInArrow(_contexts(frequent_words(texts)), _CONTEXTS_TYPE)
-    pairs = found.repartition("word", "part").select("word", "part", "stems", "counts", F.posexplode("previous").alias("n", "previous"))
+    each = F.transform(F.sequence(F.lit(1), F.octet_length("previous"), F.lit(4)), lambda at: F.substring("previous", at, F.lit(4)))
+    pairs = found.repartition("word", "part").select("word", "part", "stems", "counts", F.posexplode(each).alias("n", "previous"))
     once = F.when(F.col("n") == 0, F.col("counts")).otherwise(0)
     pairs = pairs.select("word", "part", "stems", F.shiftright(once, 32).alias("ordinary"), once.bitwiseAND(2**32 - 1).alias("toxic"), "previous")
     counts = pairs.groupBy("word", "part", "previous").agg(*sums).groupBy("word", "part").agg(*sums, F.count("*").alias("shared"))
-    counts = stored(counts, "word-counts")
+    known = (F.col("part") > 0) | (F.col("ordinary") + F.col("toxic") > 0)
+    counts = stored(counts.withColumn("word", F.when(known, F.col("word"))), "word-counts")
     split = counts.where("part > 0").groupBy("word").agg(*sums, F.sum("shared").alias("shared"))
     return counts.where("part = 0").drop("part").unionByName(split).select(
         "word", F.shiftrightunsigned("stems", 32).alias("stem"), F.col("stems").bitwiseAND(2**32 - 1).alias("short_stem"), "ordinary", "toxic", "shared")
