@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.corpus import stored
-from mercato.llm.words import PUNCTUATION, text_bytes, word_runs
+from mercato.llm.words import PUNCTUATION, Words, text_bytes, word_runs
 from mercato.session import ship_package
 
 STEM_BYTES = (8, 5)  # first bytes of a word that stand for related expressions
@@ -36,36 +36,41 @@ MAX_LABELLED = 200_000
 HELD_WORDS = 3_000_000  # words that a task sorts at a time, before it sends each different one once
 
 #: Words that make up this share of some texts are counted in parts, as they follow almost any other word.
-FREQUENT, SAMPLE_TEXTS, PARTS = 0.001, 200, 32
+FREQUENT, SAMPLE_TEXTS, PARTS = 0.001, 50, 32
 
-_CONTEXTS = pa.schema([("word", pa.int64()), ("part", pa.int32()), ("stems", pa.int64()), ("counts", pa.int64()), ("previous", pa.binary())])
-_CONTEXTS_TYPE = "word long, part int, stems long, counts long, previous binary"
+_CONTEXTS = pa.schema([("word", pa.int64()), ("part", pa.int32()), ("short_stem", pa.int32()), ("counts", pa.int64()), ("previous", pa.list_(pa.int32()))])
+_CONTEXTS_TYPE = "word long, part int, short_stem int, counts long, previous array<int>"
+
+
+HALF = np.uint64(2**32 - 1)
+
+
+def word_keys(words: Words) -> np.ndarray:
+    """A key per word, whose upper half is the 32-bit hash of its stem."""
+    return words.stems[0] << np.uint64(32) | words.hashes >> np.uint64(32)
 
 
 def _contexts(frequent: np.ndarray):
     """A row per different word, with its counts in labelled texts of each class and the different words before it.
 
     ``frequent`` words have a row for each part of the words before them. 0
-    stands before the first word of a text. ``stems`` holds the 32-bit hashes
-    of both stems, ``counts`` both counts, ``previous`` four bytes per word; most
-    of what is shuffled are such rows.
+    stands before the first word of a text. ``counts`` holds both counts in one
+    number, as most of what is shuffled are such rows.
     """
-    halves = lambda high, low: (high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) & np.uint64(2**32 - 1)).view(np.int64)
 
     def sorted_rows(held: list[tuple]) -> pa.RecordBatch:
-        word, stem, short_stem, previous, label = (np.concatenate(x) for x in zip(*held))
+        word, short_stem, previous, label = (np.concatenate(x) for x in zip(*held))
         order = np.lexsort((previous, word))
         word, previous, label = word[order], previous[order], label[order]
         part = np.where(np.isin(word, frequent), 1 + previous // np.uint32(2**32 // PARTS), 0)
         new_word = np.append(True, (np.diff(word) != 0) | (np.diff(part) != 0))
         new_pair = new_word | np.append(True, np.diff(previous) != 0)
         rows = np.flatnonzero(new_word)
-        ends = 4 * np.append(np.cumsum(new_pair)[rows] - 1, new_pair.sum()).astype(np.int32)
-        lists = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(previous[new_pair])])
-        counts = halves(*(np.add.reduceat(label == c, rows, dtype=np.int64) for c in (0, 1)))
-        stems = halves(stem[order[rows]], short_stem[order[rows]])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(np.cumsum(new_pair)[rows] - 1, new_pair.sum()), pa.int32()), pa.array(previous[new_pair].view(np.int32)))
+        ordinary, toxic = (np.add.reduceat(label == c, rows, dtype=np.int64) for c in (0, 1))
         return pa.RecordBatch.from_arrays(
-            [pa.array(word[rows].view(np.int64)), pa.array(part[rows].astype(np.int32)), pa.array(stems), pa.array(counts), lists], schema=_CONTEXTS)
+            [pa.array(word[rows].view(np.int64)), pa.array(part[rows].astype(np.int32)), pa.array(short_stem[order[rows]].view(np.int32)),
+             pa.array(ordinary << 32 | toxic), lists], schema=_CONTEXTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -76,7 +81,7 @@ def _contexts(frequent: np.ndarray):
                     continue
                 previous = np.append(np.uint64(0), words.hashes)[:-1].astype(np.uint32)
                 previous[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
-                held.append((words.hashes, *words.stems, previous, np.repeat(labels[first:end], np.diff(words.bounds))))
+                held.append((word_keys(words), words.stems[1].astype(np.uint32), previous, np.repeat(labels[first:end], np.diff(words.bounds))))
                 if sum(len(h[0]) for h in held) >= HELD_WORDS:
                     yield sorted_rows(held)
                     held = []
@@ -97,24 +102,24 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
 def word_counts(texts: DataFrame) -> DataFrame:
     """A row per different word of ``texts`` (``text`` as binary, ``toxic`` 0, 1 or null).
 
-    Returns hashes of the word and its stems (``word, stem, short_stem``), its
+    Returns keys of the word and its stems (``word, stem, short_stem``), its
     counts in texts of each class (``ordinary, toxic``), and how many different
     words it follows in all texts (``shared``). Each task sends a word once,
     with the 32-bit hashes of all words before it. Words of no labelled text
-    count for their stems alone, so their hash is null.
+    count for their stems alone, so only the stem's half of their key is kept.
     """
-    sums = [F.max("stems").alias("stems"), *(F.sum(c).alias(c) for c in ("ordinary", "toxic"))]
+    sums = [F.max("short_stem").alias("short_stem"), *(F.sum(c).alias(c) for c in ("ordinary", "toxic"))]
     found = texts.select("text", "toxic").mapInArrow(_contexts(frequent_words(texts)), _CONTEXTS_TYPE)
-    each = F.transform(F.sequence(F.lit(1), F.octet_length("previous"), F.lit(4)), lambda at: F.substring("previous", at, F.lit(4)))
-    pairs = found.repartition("word", "part").select("word", "part", "stems", "counts", F.posexplode(each).alias("n", "previous"))
+    pairs = found.repartition("word", "part").select("word", "part", "short_stem", "counts", F.posexplode("previous").alias("n", "previous"))
     once = F.when(F.col("n") == 0, F.col("counts")).otherwise(0)
-    pairs = pairs.select("word", "part", "stems", F.shiftright(once, 32).alias("ordinary"), once.bitwiseAND(2**32 - 1).alias("toxic"), "previous")
+    pairs = pairs.select("word", "part", "short_stem", F.shiftright(once, 32).alias("ordinary"), once.bitwiseAND(int(HALF)).alias("toxic"), "previous")
     counts = pairs.groupBy("word", "part", "previous").agg(*sums).groupBy("word", "part").agg(*sums, F.count("*").alias("shared"))
     known = (F.col("part") > 0) | (F.col("ordinary") + F.col("toxic") > 0)
-    counts = stored(counts.withColumn("word", F.when(known, F.col("word"))), "word-counts")
+    counts = stored(counts.withColumn("word", F.when(known, F.col("word")).otherwise(F.col("word").bitwiseAND(-1 << 32))), "word-counts")
     split = counts.where("part > 0").groupBy("word").agg(*sums, F.sum("shared").alias("shared"))
     return counts.where("part = 0").drop("part").unionByName(split).select(
-        "word", F.shiftrightunsigned("stems", 32).alias("stem"), F.col("stems").bitwiseAND(2**32 - 1).alias("short_stem"), "ordinary", "toxic", "shared")
+        "word", F.shiftrightunsigned("word", 32).alias("stem"), F.col("short_stem").cast("long").bitwiseAND(int(HALF)).alias("short_stem"),
+        "ordinary", "toxic", "shared")
 
 
 def _level(counts: DataFrame, above: DataFrame | None, parent: str | None) -> DataFrame:
@@ -187,10 +192,10 @@ def _measure(tables):
         for batch in batches:
             whole, passage = np.zeros(len(batch)), np.zeros(len(batch))
             for first, end, words in word_runs(*text_bytes(batch.column(2)), STEM_BYTES, PUNCTUATION):
-                ratio = _look_up(words_table, words.hashes)
+                ratio = _look_up(words_table, word_keys(words))
                 for table, stems in zip(stem_tables, words.stems, strict=True):
                     unknown = np.isnan(ratio)
-                    ratio[unknown] = _look_up(table, stems[unknown] & np.uint64(2**32 - 1))
+                    ratio[unknown] = _look_up(table, stems[unknown] & HALF)
                 ratio = np.nan_to_num(ratio)
                 full = np.flatnonzero(np.diff(words.bounds))
                 if not len(full):
