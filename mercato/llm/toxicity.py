@@ -245,6 +245,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return share
     tables = spark.sparkContext.broadcast(tuple(_table(x) for x in log_ratios(counts)))
     measures = stored(texts.mapInArrow(_measure(tables), "id long, content long, whole double, passage double"), "measures")
+    tables.destroy()
 
     vector = VectorAssembler(inputCols=["whole", "passage"], outputCol="measures")
     checked = measures.join(F.broadcast(taught.where("role = 0").select("id", "toxic")), "id")
