@@ -280,7 +280,12 @@ def _scored(values: DataFrame, ntile) -> DataFrame:
 
 def rfm_scores(m: Marketplace, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
     """RFM values and their exact equal-count quintile scores (5 is best)."""
-    scored = _scored(rfm_values(m, as_of), lambda df, order, name: exact_ntile(df, order, k, name))
+    return score_values(rfm_values(m, as_of), k)
+
+
+def score_values(values: DataFrame, k: int = 5) -> DataFrame:
+    """The RFM values of all persons with their scores."""
+    scored = _scored(values, lambda df, order, name: exact_ntile(df, order, k, name))
     return scored.select(
         PERSON, "recency_days", "frequency", "monetary",
         "recency_score", "frequency_score", "monetary_score", "rfm_score",
@@ -306,6 +311,12 @@ def with_rfm_segment(scores: DataFrame) -> DataFrame:
     )
 
 
+def restated_scores(summary: DataFrame) -> DataFrame:
+    """RFM scores and segments anew, from the rows of the customer summary."""
+    values = summary.where("frequency is not null").select(PERSON, "recency_days", "frequency", "monetary")
+    return with_rfm_segment(score_values(values)).drop("recency_days", "frequency", "monetary")
+
+
 def rfm_segments(m: Marketplace, as_of: dt.date = AS_OF) -> DataFrame:
     """RFM score and the segment named by fixed rules (``111`` is tested first)."""
     return with_rfm_segment(rfm_scores(m, as_of)).select(PERSON, "rfm_score", "customer_segment")

@@ -198,22 +198,35 @@ def repeat_seller_purchase(m: Marketplace) -> DataFrame:
     return flagged.groupBy("order_id").agg(F.bool_or("_repeat").alias("is_repeat_seller_purchase"))
 
 
-def state_comparison(m: Marketplace) -> DataFrame:
-    """Percentile of the order value within the customer's state and delivery
-    days against the state mean. NULL state is one group."""
-    orders = _orders_with_items(m).withColumn(
-        "_days", calendar_days(F.col("order_delivered_customer_date"), F.col("order_purchase_timestamp"))
-    )
+def compare_in_state(orders: DataFrame) -> DataFrame:
+    """``order_id, customer_state, value, days`` to each order's percentile and days against the mean of its state.
+
+    NULL state is one group.
+    """
     ranked = with_rank_counts(orders, ["customer_state"], "value")
-    means = orders.groupBy("customer_state").agg(F.avg("_days").alias("_state_days"))
+    means = orders.groupBy("customer_state").agg(F.avg("days").alias("_state_days"))
     joined = null_safe_join(ranked, means, ["customer_state"])
     return joined.select(
         "order_id",
         percentile_from_counts(F.col("_less"), F.col("_n")).alias("state_order_value_percentile"),
-        (F.col("_days") - F.col("_state_days")).cast("double").alias("delivery_speed_vs_state_avg"),
+        (F.col("days") - F.col("_state_days")).cast("double").alias("delivery_speed_vs_state_avg"),
     )
 
 
+def state_comparison(m: Marketplace) -> DataFrame:
+    """Percentile of the order value within the customer's state and delivery
+    days against the state mean. NULL state is one group."""
+    days = calendar_days(F.col("order_delivered_customer_date"), F.col("order_purchase_timestamp"))
+    return compare_in_state(_orders_with_items(m).select("order_id", "customer_state", "value", days.alias("days")))
+
+
+def restated_in_state(summary: DataFrame) -> DataFrame:
+    """The state comparison anew, from rows of the order summary that hold whole states."""
+    return compare_in_state(summary.where("total_items is not null").select(
+        "order_id", "customer_state", F.col("total_order_value").alias("value"),
+        F.col("actual_delivery_time_days").alias("days")))
+
+
 def season(ts: str = "order_purchase_timestamp"):
     month = F.month(ts)
     return (

@@ -40,6 +40,15 @@ class Versions:
             return None
         return os.path.join(self.root, versions[-1][2])
 
+    def history(self) -> list[tuple[str, str]]:
+        """``key, folder`` of every complete version, oldest first."""
+        return [(key, os.path.join(self.root, folder)) for _, key, folder in self._markers()]
+
+    def subfolders(self, folder: str) -> list[str]:
+        """Names of the folders in ``folder``."""
+        fs, path = self._place(folder)
+        return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+
     def add(self, write: Callable[[str], None], key: str = "") -> str:
         """Have ``write`` fill a new folder, make it the current version and return it.
 

@@ -2,11 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from mercato.sources.tables import SCHEMAS
+from mercato.plans.customers import customer_summary
+from mercato.plans.orders import order_summary
+from mercato.sources.tables import SCHEMAS, from_frames
 from mercato.streaming import counters, incremental
-from tests.frames import customer, item, order
+from tests.frames import customer, item, marketplace, order, product
 
 
 def test_order_counts_survive_late_and_repeated_rows(spark, workdir):
@@ -28,9 +31,6 @@ def test_order_counts_survive_late_and_repeated_rows(spark, workdir):
 
 
 def test_incremental_store_replay_changes_nothing(spark, workdir):
-    from mercato.plans.orders import order_summary
-    from mercato.sources.tables import from_frames
-
     store = incremental.order_summary_store(spark, os.path.join(workdir, "store"))
     b1 = {"customers": spark.createDataFrame([customer("c1", "p1")], SCHEMAS["customers"]),
           "shop_orders": spark.createDataFrame([order("o1", "c1", "2018-01-01 10:00:00")], SCHEMAS["shop_orders"])}
@@ -60,3 +60,62 @@ def test_incremental_store_takes_the_latest_version(spark, workdir):
     store.apply("first", first)
     row = store.apply("changed", changed).collect()
     assert [(r["order_status"], r["total_items"], float(r["total_order_value"])) for r in row] == [("delivered", 1, 20.0)]
+
+
+def test_only_affected_rows_are_rewritten(spark, workdir):
+    """A late order changes its person, its state and, through the person, an order in another state."""
+    store = incremental.order_summary_store(spark, os.path.join(workdir, "store"))
+    people = [customer("a1", "anna", state="SP"), customer("a2", "anna", state="RJ"), customer("b1", "bert", state="SP"),
+              customer("c1", "cleo", state="MG"), customer("d1", "dora", state=None)]
+    placed = [order("o1", "a1", "2018-01-02 10:00:00", delivered="2018-01-09"), order("o2", "a2", "2018-01-03 10:00:00"),
+              order("o3", "b1", "2018-01-04 10:00:00", delivered="2018-01-06"), order("o4", "c1", "2018-01-05 10:00:00"),
+              order("o5", "d1", "2018-01-05 10:00:00")]
+    sold = [item(o, 1, "x", "s", price) for o, price in [("o1", 10), ("o2", 20), ("o3", 30), ("o4", 40), ("o5", 50)]]
+    late = {"shop_orders": [order("o0", "a1", "2018-01-01 10:00:00", delivered="2018-01-02")],
+            "order_items": [item("o0", 1, "x", "s", 25)]}
+    moved = {"customers": [customer("b1", "cleo", state="MG")]}
+    renamed = {"products": [product("x", category="cat_b")]}
+    batches = [{"customers": people, "shop_orders": placed, "order_items": sold, "products": [product("x")]},
+               late, moved, renamed]
+    stamps, seen = [], {t: {} for t in incremental.INPUT_TABLES}
+    for n, rows in enumerate(batches):
+        stored = store.apply(f"b{n}", {t: spark.createDataFrame(r, SCHEMAS[t]) for t, r in rows.items()})
+        stamps.append({r["order_id"]: r["etl_timestamp"] for r in stored.collect()})
+        for t, r in rows.items():
+            seen[t] |= {tuple(x[: 2 if t == "order_items" else 1]): x for x in r}
+        full = order_summary(marketplace(spark, **{t: list(r.values()) for t, r in seen.items()}))
+        got, want = stored.drop("etl_timestamp"), full.drop("etl_timestamp")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    rewritten = [{o for o in after if after[o] != before.get(o)} for before, after in zip(stamps, stamps[1:])]
+    # o2 is the second order of its person now; o1 and o3 share a state with the late order.
+    assert rewritten == [{"o0", "o1", "o2", "o3"}, {"o0", "o1", "o3", "o4"}, {"o0", "o1", "o2", "o3", "o4", "o5"}]
+
+
+def test_a_stopped_batch_can_be_applied_again(spark, workdir):
+    store = incremental.customer_summary_store(spark, os.path.join(workdir, "store"))
+    people = [customer(f"c{i}", f"p{i}") for i in range(7)]
+    placed = [order(f"o{i}", f"c{i}", f"2018-01-0{i + 1} 10:00:00") for i in range(7)]
+    first = {"customers": spark.createDataFrame(people[:4], SCHEMAS["customers"]),
+             "shop_orders": spark.createDataFrame(placed[:4], SCHEMAS["shop_orders"])}
+    second = {"customers": spark.createDataFrame(people[4:], SCHEMAS["customers"]),
+              "shop_orders": spark.createDataFrame(placed[4:], SCHEMAS["shop_orders"])}
+    before = sorted(map(str, store.apply("first", first).collect()))
+    build, store.build = store.build, lambda m, now: build(m, now).withColumn(
+        "total_orders", F.raise_error(F.lit("stopped on purpose")).cast("long"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        store.apply("second", second)
+    assert sorted(map(str, store.current().collect())) == before
+    store.build = build
+    got = store.apply("second", second).drop("etl_timestamp")
+    want = customer_summary(marketplace(spark, customers=people, shop_orders=placed)).drop("etl_timestamp")
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_batch_without_rows_changes_nothing(spark, workdir):
+    store = incremental.order_summary_store(spark, os.path.join(workdir, "store"))
+    assert store.current() is None
+    assert store.apply("nothing", {}).count() == 0
+    rows = {"customers": spark.createDataFrame([customer("c1", "p1")], SCHEMAS["customers"]),
+            "shop_orders": spark.createDataFrame([order("o1", "c1", "2018-01-01 10:00:00")], SCHEMAS["shop_orders"])}
+    first = store.apply("rows", rows).collect()
+    assert len(first) == 1 and store.apply("nothing more", {}).collect() == first
