@@ -6,12 +6,17 @@ These operators avoid that:
 * :func:`rank_counts` compacts rows to distinct ``(group, value)`` pairs and
   ranks them over a range-partitioned layout, so a hot group is split across
   tasks instead of landing in one window partition.
+* :func:`ntile_by_limits` finds the few rows at which NTILE's buckets begin,
+  from counts per value, and compares every row with them: no sort of all rows.
 * :func:`exact_ntile` numbers rows globally through a range-partitioned
   sort plus per-partition offsets, then applies ``NTILE``'s bucket rule.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,3 +150,56 @@ def exact_ntile(df: DataFrame, order: list[Column], k: int, name: str) -> DataFr
     numbered = global_row_number(df, order, "_rn")
     total = numbered.agg(F.count(F.lit(1)).alias("_total"))
     return numbered.withColumn(name, ntile_bucket(F.col("_rn"), total.scalar(), k)).drop("_rn")
+
+
+def rows_at(df: DataFrame, columns: list[str], positions: list[int]) -> list[tuple]:
+    """Values of ``columns`` in the rows at ``positions`` (from 0, below the row count) of the sorted ``df``.
+
+    Rows are counted by the first column, then only those that share a value
+    found there by the next, and so on. Where a position is the first of its
+    value, the later columns are not needed and left out. The columns have no
+    nulls. ``positions`` are few: each adds a condition to the plan.
+    """
+    found, pending = {}, {p: ((), p) for p in positions}
+    for depth, column in enumerate(columns):
+        shared = [F.lit(True) if not values else _equal(columns, values) for values, _ in pending.values()]
+        rows = df.where(_any(shared)).select(*columns[: depth + 1])
+        counts = rank_counts(rows, columns[:depth], column)
+        end = F.col("_n") - F.col("_greater")
+        here = [_equal(columns, values) & (F.col("_less") <= offset) & (end > offset) for values, offset in pending.values()]
+        hits = counts.where(_any(here)).collect()  # at most one row per position
+        for position, (values, offset) in list(pending.items()):
+            hit = next(h for h in hits if tuple(h[:depth]) == values and h["_less"] <= offset < h["_n"] - h["_greater"])
+            pending[position] = ((*values, hit[column]), offset - hit["_less"])
+            if offset == hit["_less"] or depth == len(columns) - 1:
+                found[position] = pending.pop(position)[0]
+        if not pending:
+            break
+    return [found[p] for p in positions]
+
+
+def _equal(columns: list[str], values: tuple) -> Column:
+    return reduce(and_, (F.col(c) == F.lit(v) for c, v in zip(columns, values)), F.lit(True))
+
+
+def _any(conditions: list[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def ntile_by_limits(df: DataFrame, value: Column, key: str, k: int, name: str) -> DataFrame:
+    """Add ``name`` = NTILE(``k``) over the whole table in ascending order of ``value``, ties by the text ``key``.
+
+    Only keys tied at a limit between two buckets are looked at, and of these
+    only the ones that begin like the key at the limit are ranked. ``value``
+    is never null; a null key comes first. ``df`` is read several times.
+    """
+    keyed = df.select(value.alias("_value"), F.coalesce(F.col(key), F.lit("")).alias("_key"))
+    keyed = keyed.withColumn("_start", F.substring("_key", 1, 3))
+    n = df.count()
+    starts = [b * (n // k) + min(b, n % k) for b in range(1, k)]
+    starts = [s for s in starts if s < n]
+    bucket = F.lit(1)
+    for limit in rows_at(keyed, ["_value", "_start", "_key"], starts) if starts else []:
+        tied = F.coalesce(F.col(key), F.lit("")) >= F.lit(limit[-1] if len(limit) > 1 else "")
+        bucket += F.when((value > F.lit(limit[0])) | ((value == F.lit(limit[0])) & tied), 1).otherwise(0)
+    return df.withColumn(name, bucket)

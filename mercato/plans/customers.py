@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import calendar_days
-from mercato.operators.ranking import exact_ntile, group_ntile
+from mercato.operators.ranking import group_ntile, ntile_by_limits
 from mercato.plans.orders import join_customers, order_item_values, person_orders
 from mercato.plans.business import order_payment_totals
+from mercato.session import reliable_checkpoint
 from mercato.sources.tables import Marketplace
 from mercato.sources.versions import replace_table
 
@@ -268,12 +269,8 @@ def rfm_values(m: Marketplace, as_of: dt.date = AS_OF) -> DataFrame:
     )
 
 
-def _scored(values: DataFrame, ntile) -> DataFrame:
-    """``values`` with the three scores by ``ntile(df, order, name)`` and their digits as ``rfm_score``."""
-    key = F.col(PERSON).asc()
-    scored = ntile(values, [F.col("recency_days").desc(), key], "recency_score")
-    scored = ntile(scored, [F.col("frequency").asc(), key], "frequency_score")
-    scored = ntile(scored, [F.col("monetary").asc(), key], "monetary_score")
+def with_rfm_score(scored: DataFrame) -> DataFrame:
+    """``scored`` with the digits of the three scores as ``rfm_score``."""
     digits = [F.col(c).cast("string") for c in ("recency_score", "frequency_score", "monetary_score")]
     return scored.withColumn("rfm_score", F.concat(*digits))
 
@@ -284,9 +281,12 @@ def rfm_scores(m: Marketplace, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
 
 
 def score_values(values: DataFrame, k: int = 5) -> DataFrame:
-    """The RFM values of all persons with their scores."""
-    scored = _scored(values, lambda df, order, name: exact_ntile(df, order, k, name))
-    return scored.select(
+    """The RFM values of all persons with their scores; a person without a last order counts as the most recent."""
+    scored = reliable_checkpoint(values)
+    recency = F.coalesce(-F.col("recency_days"), F.lit(2**31 - 1))
+    for value, name in [(recency, "recency_score"), (F.col("frequency"), "frequency_score"), (F.col("monetary"), "monetary_score")]:
+        scored = ntile_by_limits(scored, value, PERSON, k, name)
+    return with_rfm_score(scored).select(
         PERSON, "recency_days", "frequency", "monetary",
         "recency_score", "frequency_score", "monetary_score", "rfm_score",
     )
@@ -350,9 +350,12 @@ def segment_migration(
         F.sum("_orders").alias("frequency"),
         F.coalesce(F.sum("_paid"), F.lit(0)).cast(MONEY_SUM).alias("monetary"),
     )
-    scored = _scored(values, lambda df, order, name: group_ntile(df, "as_of", order, 5, name))
+    scored, key = values, F.col(PERSON).asc()
+    for order, name in [(F.col("recency_days").desc(), "recency_score"), (F.col("frequency").asc(), "frequency_score"),
+                        (F.col("monetary").asc(), "monetary_score")]:
+        scored = group_ntile(scored, "as_of", [order, key], 5, name)
     before = F.lag("customer_segment").over(Window.partitionBy(PERSON).orderBy("as_of"))  # one row per month
-    moves = with_rfm_segment(scored).select(
+    moves = with_rfm_segment(with_rfm_score(scored)).select(
         "as_of", F.coalesce(before, F.lit("New")).alias("from_segment"), F.col("customer_segment").alias("to_segment"))
     counts = moves.groupBy("as_of", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("persons"))
     everyone = F.sum("persons").over(Window.partitionBy("as_of", "from_segment"))

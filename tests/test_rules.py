@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from mercato.operators.ranking import exact_ntile
+from mercato.operators.ranking import exact_ntile, ntile_by_limits
 from mercato.plans import business, customers, orders, products
 from tests.frames import customer, item, marketplace, order, payment, product, review, seller
 
@@ -143,6 +143,19 @@ def test_exact_ntile_buckets(spark):
         assert got == want
 
 
+def test_ntile_by_limits_equals_window_ntile(spark):
+    """Ties across limits, keys with a common beginning, fewer rows than buckets, one row, none."""
+    from pyspark.sql import Window
+
+    for n, spread in [(997, 3), (500, 1), (100, 100), (3, 2), (1, 1), (0, 1)]:
+        df = spark.range(n).select(
+            (F.xxhash64("id") % spread).alias("v"),
+            F.when(F.col("id") > 0, F.concat(F.lit("ab") if spread == 3 else F.lit(""), F.sha1(F.col("id").cast("string")))).alias("key"))
+        ours = ntile_by_limits(df, F.col("v"), "key", 5, "ours")
+        ref = ours.withColumn("ref", F.ntile(5).over(Window.orderBy("v", "key")))
+        assert ref.count() == n and ref.where("ours <> ref").count() == 0
+
+
 def test_exact_ntile_equals_window_ntile(spark):
     from pyspark.sql import Window
 
