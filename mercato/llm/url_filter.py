@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host of a URL; null without one."""
-    host = F.regexp_extract(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    """Lower-case host of a URL, an IPv6 address in its brackets; null without one."""
+    host = F.regexp_extract(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^\[/?#:]+)", 1)
     return F.when(host != "", F.rtrim(F.lower(host), F.lit(".")))
 
 

@@ -294,3 +294,10 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     listed = {(r[0], r[1]): r[2] for r in got if r[2]}
     assert len(got) == 7 and listed == {
         ("http://www.bad.example", "2024-01-10"): ["ads"], ("https://evil.example:80/x", "2024-03-05"): ["spam"]}
+
+
+def test_hosts_of_urls(spark):
+    urls = {"http://[2001:DB8::1]:8080/x": "[2001:db8::1]", "http://[::1]/": "[::1]", "https://user@Shop.example.:443/": "shop.example",
+            "http://[::1": None, "http:///path": None, "": None}
+    got = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_filter.host_of(F.col("url"))).collect()
+    assert {r[0]: r[1] for r in got} == urls
