@@ -1,8 +1,10 @@
 """Delivery regressors and sentiment classifiers against brute force and laws."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,6 +290,35 @@ def test_most_distances_are_never_computed():
     assert visited < 0.1 * len(x) * len(asked)
 
 
+def one_cell(rows):
+    """A block whose rows all lie in one cell."""
+    cells = neighbors.Cells(rows[:1])
+    cells.bound([{"cell": 0, "rows": len(rows), "low": rows.min(0), "high": rows.max(0)}], len(rows))
+    names = pa.array([f"r{i:05d}" for i in range(len(rows))])
+    ones = pa.array(np.ones(len(rows), np.int32))
+    return neighbors.Block([pa.RecordBatch.from_arrays(
+        [names, ones, pa.array(rows.tolist()), pa.array(np.arange(len(rows)) * 1.0), pa.array(np.zeros(len(rows), np.int32))],
+        names=["order_id", "order_item_id", "features", "target", "cell"])], cells)
+
+
+@pytest.mark.parametrize("copies", [1, 4000])
+def test_memory_of_a_search_does_not_grow_with_the_rows_of_a_cell(copies, monkeypatch):
+    monkeypatch.setattr(neighbors, "TABLE_SIZE", 100_000)
+    monkeypatch.setattr(neighbors, "MAX_PAIRS", 100_000)
+    rng = np.random.default_rng(8)
+    rows, asked = np.repeat(rng.normal(size=(8000 // copies, 6)), copies, axis=0), rng.normal(size=(1000, 6))
+    block = one_cell(rows)
+    tracemalloc.start()
+    q, r, dist = block.nearest(asked, np.full(len(asked), np.inf), 10, 0.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6  # all 8 million pairs take 192 MB
+    for i in range(0, len(asked), 50):
+        apart = np.sqrt(((rows - asked[i]) ** 2).sum(1))
+        best = np.lexsort((np.arange(len(rows)), apart))[:10]
+        assert r[q == i].tolist() == best.tolist() and np.allclose(dist[q == i], apart[best])
+
+
 def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
     fit = delivery.fit_forest
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
@@ -309,8 +340,7 @@ def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir,
 
 
 def test_coefficient_rankings(spark):
-    from types import SimpleNamespace
-
+    
     from pyspark.ml.linalg import DenseMatrix
 
     weights = [[0.5, -2.0, 1.0], [0.0, 0.35, -0.25], [3.0, 0.0, -4.0]]
