@@ -2,6 +2,7 @@
 
 import math
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -319,6 +320,17 @@ def test_memory_of_a_search_does_not_grow_with_the_rows_of_a_cell(copies, monkey
         assert r[q == i].tolist() == best.tolist() and np.allclose(dist[q == i], apart[best])
 
 
+def test_queries_that_reach_many_blocks_are_sent_on_in_small_batches(monkeypatch):
+    monkeypatch.setattr(neighbors, "VISITS", 50)
+    x = np.linspace(0, 1, 640)[:, None]
+    cells = neighbors.Cells(x, max_cells=10)
+    cell = cells.cell_of(x)
+    cells.bound([{"cell": c, "rows": 64, "low": x[cell == c].min(0), "high": x[cell == c].max(0)} for c in set(cell)], 1)
+    asked = pa.RecordBatch.from_arrays([pa.array(x[:100].tolist()), pa.array(np.full(100, 9.0))], names=["features", "reach"])
+    sent = list(neighbors._visits(SimpleNamespace(value=cells), 0.0, home=False)(iter([asked])))
+    assert max(map(len, sent)) == 50 and sum(map(len, sent)) == 100 * (cells.count - 1)
+
+
 def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
     fit = delivery.fit_forest
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
@@ -340,7 +352,8 @@ def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir,
 
 
 def test_coefficient_rankings(spark):
-    
+    from types import SimpleNamespace
+
     from pyspark.ml.linalg import DenseMatrix
 
     weights = [[0.5, -2.0, 1.0], [0.0, 0.35, -0.25], [3.0, 0.0, -4.0]]
