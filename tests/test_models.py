@@ -416,3 +416,18 @@ def test_forests_use_a_bounded_number_of_rows(spark):
     assert sampling.about_n(df, ["id"], 10000, 10000).count() == 10000
     some = sampling.about_n(df, ["id"], 1000, 10000)
     assert 850 < some.count() < 1150 and some.exceptAll(sampling.about_n(df.repartition(3), ["id"], 1000, 10000)).isEmpty()
+
+
+def test_logistic_fit_sums_one_gradient_per_core(spark, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    rows = spark.createDataFrame(
+        [(f"r{i}", f"o{i}", [("ruim", "medio", "bom")[i % 3], f"w{i % 7}"], sentiment.CLASSES[i % 3], "train") for i in range(90)],
+        "review_id string, order_id string, tokens array<string>, label string, split string").repartition(40)
+    td = sentiment.TextData(rows, sentiment.vocabulary(rows), 90)
+    parts, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    features, _ = sentiment.feature_pipeline(td)
+    model = sentiment.fit_logistic(td, features)
+    assert parts == [min(40, spark.sparkContext.defaultParallelism)]
+    assert sentiment.model_predictions(model.transform(features.transform(rows))).where("label != prediction").count() == 0
