@@ -4,6 +4,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,22 @@ def test_corpora_without_finds_and_empty_tables(spark):
     assert pd.personal_data(df.limit(0)).count() == 0
 
 
+def test_trees_learn_from_every_find_and_proposal(spark, monkeypatch):
+    kept, store = {}, pd.stored
+    monkeypatch.setattr(pd, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    number, address = F.concat(F.lit("item "), F.col("id") + 1_000_000), F.concat(F.lit("ask jo"), "id", F.lit("@mail.example.com"))
+    pd.personal_data(spark.range(26_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 21_000, number).otherwise(address).alias("text")))
+    counts = {tuple(r)[:2]: r["n"] for r in kept["proposal-examples"].groupBy("natural", "label").agg(F.sum("copies").alias("n")).collect()}
+    assert counts[True, 0] == 21_000 and counts[False, 1] == 4 * 5_000  # an address has four other spellings
+
+
+def test_threshold_counts_equal_examples():
+    levels, rows, real = np.array([9000, 5000, 7000, 1000]), np.array([60, 2, 40, 50]), np.array([60, 0, 39, 0])
+    assert pd.threshold_for(levels, rows, real, 0.98) == 0.7
+    assert pd.threshold_for(levels, rows, real, 0.97) == 0.5
+    assert pd.threshold_for(levels, rows, 0 * real, 0.98) > 1
+
+
 def test_redaction_replaces_spans(spark):
     text = "é jo@mail.example.com, 10.0.0.1 and +1 (555) 555-0100."
     spans = [(pd.KINDS[k], s, e, 1.0) for s, e, k in pd.plain_spans(text)]
