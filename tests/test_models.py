@@ -331,6 +331,32 @@ def test_queries_that_reach_many_blocks_are_sent_on_in_small_batches(monkeypatch
     assert max(map(len, sent)) == 50 and sum(map(len, sent)) == 100 * (cells.count - 1)
 
 
+def test_distance_to_a_box_counts_flags_and_amounts():
+    rng = np.random.default_rng(9)
+    x = np.column_stack([rng.normal(size=(3000, 2)), np.eye(5)[rng.integers(0, 5, 3000)]])
+    cells = neighbors.Cells(x)
+    cell = cells.cell_of(x)
+    cells.bound([{"cell": c, "rows": int((cell == c).sum()), "low": x[cell == c].min(0), "high": x[cell == c].max(0)} for c in set(cell)], 1000)
+    asked = np.vstack([x[:50], x[50:100] * 0.5, np.zeros((1, 7))])  # flags, others than flags, and none
+    for some in (asked, asked[:50]):
+        outside = np.maximum(np.maximum(cells.low - some[:, None], some[:, None] - cells.high), 0)
+        want = np.sqrt((outside ** 2).sum(2))
+        got = cells.gaps(some, np.arange(len(cells.cells)))
+        assert np.allclose(got, want) and (got <= want).all() and ((got == 0) == (want == 0)).all()
+
+
+def test_searches_in_few_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "QUERY_ROWS", 10)
+    x = np.linspace(0, 1, 640)[:, None]
+    cells = neighbors.Cells(x)
+    cells.bound([{"cell": c, "rows": 64, "low": [c / 10], "high": [c / 10 + 0.1]} for c in range(cells.count)], 10_000)
+    rows = spark.createDataFrame([(f"r{i:03d}", 1, v.tolist(), 1.0, int(c), 0) for i, (v, c) in enumerate(zip(x, cells.cell_of(x)))],
+                                 "order_id string, order_item_id int, features array<double>, target double, cell int, block int")
+    asked = rows.select(*neighbors.KEY, "features", F.lit(float("inf")).alias("reach"))
+    found = neighbors._candidates(rows, asked, spark.sparkContext.broadcast(cells), 3, 0.0, home=True)
+    assert found.rdd.getNumPartitions() == 64
+
+
 def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
     fit = delivery.fit_forest
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
