@@ -359,9 +359,11 @@ def test_searches_in_few_rows_are_spread_over_tasks(spark, monkeypatch):
 
 def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
     fit = delivery.fit_forest
-    monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
+    monkeypatch.setattr(delivery, "fit_forest", lambda train: fitted_on.extend(train.inputFiles()) or fit(train, num_trees=3, max_depth=4))
+    fitted_on = []
     m = load_marketplace(spark, tiny)
     reported = {r["model"]: r for r in delivery.train_delivery_time(m, workdir).collect()}
+    assert fitted_on and all("/neighbors/" in file for file in fitted_on)  # rows encoded once are used by all
     scored = delivery.score_items(delivery.delivery_features(m), delivery.kept_models(m, workdir))
     held_out = delivery.prepare(m).test.select(*delivery.KEY, "target")
     got = scored.join(held_out, delivery.KEY).toPandas()
