@@ -357,6 +357,14 @@ def test_searches_in_few_rows_are_spread_over_tasks(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 64
 
 
+def test_items_are_split_once_for_fitting_and_testing(spark, tiny, workdir, monkeypatch):
+    fit, split, calls = delivery.fit_forest, delivery.split_orders, []
+    monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
+    monkeypatch.setattr(delivery, "split_orders", lambda *args: calls.append(args) or split(*args))
+    assert delivery.regression_metrics(load_marketplace(spark, tiny), workdir).count() == 3
+    assert len(calls) == 1
+
+
 def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
     fit = delivery.fit_forest
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fitted_on.extend(train.inputFiles()) or fit(train, num_trees=3, max_depth=4))
