@@ -357,6 +357,19 @@ def test_searches_in_few_rows_are_spread_over_tasks(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 64
 
 
+def test_no_task_has_two_searches_while_another_has_none(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "QUERY_ROWS", 20)
+    x = np.linspace(0, 1, 640)[:, None]
+    cells = neighbors.Cells(x)
+    cells.bound([{"cell": c, "rows": 64, "low": [c / 10], "high": [c / 10 + 0.1]} for c in range(cells.count)], 10_000)
+    rows = spark.createDataFrame([(f"r{i:03d}", 1, v.tolist(), 1.0, int(c), 0) for i, (v, c) in enumerate(zip(x, cells.cell_of(x)))],
+                                 "order_id string, order_item_id int, features array<double>, target double, cell int, block int")
+    asked = rows.select(*neighbors.KEY, "features", F.lit(float("inf")).alias("reach"))
+    found = neighbors._candidates(rows, asked, spark.sparkContext.broadcast(cells), 3, 0.0, home=True)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == found.rdd.getNumPartitions() == 32 and sum(sizes) == 3 * 640
+
+
 def test_items_are_split_once_for_fitting_and_testing(spark, tiny, workdir, monkeypatch):
     fit, split, calls = delivery.fit_forest, delivery.split_orders, []
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fit(train, num_trees=3, max_depth=4))
