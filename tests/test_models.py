@@ -378,6 +378,14 @@ def test_items_are_split_once_for_fitting_and_testing(spark, tiny, workdir, monk
     assert len(calls) == 1
 
 
+def test_reviews_are_cleaned_once_for_all_classifiers(spark, tiny, monkeypatch):
+    eligible, calls = sentiment.eligible_reviews, []
+    monkeypatch.setattr(sentiment, "eligible_reviews", lambda m: calls.append(m) or eligible(m))
+    m = load_marketplace(spark, tiny)
+    assert sentiment.text_data(m).n_train == sentiment.text_data(m).n_train > 0
+    assert len(calls) == 1
+
+
 def test_saved_delivery_models_score_like_the_fitted_ones(spark, tiny, workdir, monkeypatch):
     fit = delivery.fit_forest
     monkeypatch.setattr(delivery, "fit_forest", lambda train: fitted_on.extend(train.inputFiles()) or fit(train, num_trees=3, max_depth=4))
